@@ -62,7 +62,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
     key, key_asc = order[0]
     probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
 
-    aggs = [F.count(F.lit(1)).alias("__n")]
+    aggs = [F.count(F.lit(1)).alias("__rt_n")]
     aggs += [F.sum(F.col(v)).alias(f"__tot_{v}") for v in value_cols]
     aggs.append(F.percentile_approx(F.col(key).cast("double"), probs, 10_000).alias("__cuts"))
     if group_cols:
@@ -75,7 +75,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
     stat_records = []
     any_buckets = False
     for r in stats_rows:
-        n = r["__n"]
+        n = r["__rt_n"]
         nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
         cuts: list[float] = []
         if nb > 1 and r["__cuts"]:
@@ -98,7 +98,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
         [df.schema[g] for g in group_cols]
         + [T.StructField("__cuts", T.ArrayType(T.DoubleType()))]
         + [T.StructField(f"__tot_{v}", _sum_type(df.schema[v].dataType)) for v in value_cols]
-        + [T.StructField("__n", T.LongType())])
+        + [T.StructField("__rt_n", T.LongType())])
     fixed = []
     for rec in stat_records:
         vals = list(rec)
@@ -115,7 +115,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
         rec = fixed[0] if fixed else [[]] + [None] * len(value_cols) + [0]
         with_stats = df.select("*", F.lit(rec[0]).cast("array<double>").alias("__cuts"),
                                *[F.lit(rec[1 + i]).alias(f"__tot_{v}") for i, v in enumerate(value_cols)],
-                               F.lit(rec[-1]).cast("long").alias("__n"))
+                               F.lit(rec[-1]).cast("long").alias("__rt_n"))
     bucketed = with_stats.withColumn("__bucket", bucket_of(F.col("__cuts")))
 
     part = group_cols + ["__bucket"]
@@ -158,8 +158,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
         out = out.withColumn(f"{prefix}{v}", F.sum(F.col(v)).over(w) + off[v])
         out = out.withColumn(f"{totals_prefix}{v}", F.col(f"__tot_{v}"))
     if row_count_col:
-        out = out.withColumn(row_count_col, F.col("__n"))
-    drop = ["__cuts", "__bucket", "__n"] + [f"__tot_{v}" for v in value_cols]
+        out = out.withColumn(row_count_col, F.col("__rt_n"))
+    drop = ["__cuts", "__bucket", "__rt_n"] + [f"__tot_{v}" for v in value_cols]
     if any_buckets:
         drop += [f"__off_{v}" for v in value_cols]
     return out.drop(*drop)

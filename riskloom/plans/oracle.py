@@ -16,6 +16,13 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 DEPENDS = {
     "ecl_stage_summary": ["loan_ecl"],
     "ecl_portfolio_totals": ["loan_ecl"],
+    "score_ladder": ["labelled_scores"],
+    "auc_gini": ["labelled_scores"],
+    "ks_statistic": ["score_ladder"],
+    "average_precision": ["score_ladder"],
+    "brier_score": ["labelled_scores"],
+    "confusion_matrix": ["labelled_scores"],
+    "threshold_for_recall": ["labelled_scores", "score_ladder"],
 }
 
 
@@ -28,13 +35,23 @@ def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
+def _closure(name: str) -> list[str]:
+    """Views ``name`` reads, directly or not, dependencies first."""
+    out: list[str] = []
+    for d in DEPENDS.get(name, []):
+        for x in _closure(d) + [d]:
+            if x not in out:
+                out.append(x)
+    return out
+
+
 def with_views(name: str) -> str:
     """The SQL of report ``name`` with the reports it reads inlined as CTEs."""
     body = _strip_comments(read_sql(name))
-    deps = DEPENDS.get(name, [])
+    deps = _closure(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_strip_comments(with_views(d))}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_strip_comments(read_sql(d))}\n)" for d in deps)
     if body.lstrip().upper().startswith("WITH "):
         return f"WITH {ctes},\n{body.lstrip()[5:]}"
     return f"WITH {ctes}\n{body}"
