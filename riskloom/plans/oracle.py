@@ -23,6 +23,9 @@ DEPENDS = {
     "brier_score": ["labelled_scores"],
     "confusion_matrix": ["labelled_scores"],
     "threshold_for_recall": ["labelled_scores", "score_ladder"],
+    "numeric_bins": ["numeric_loan_values"],
+    "quantile_bins": ["numeric_bins"],
+    "woe_numeric": ["numeric_bins"],
 }
 
 

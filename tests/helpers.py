@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, (datetime.date, datetime.datetime, pd.Timestamp)):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
@@ -47,5 +50,7 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, key: list[str], rel: f
                 assert a is None and b is None, f"{c}[{i}]: {a!r} != {b!r}"
             elif isinstance(a, float) or isinstance(b, float):
                 assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol), f"{c}[{i}]: {a} != {b}"
+            elif isinstance(a, int) and isinstance(b, int):
+                assert a == b, f"{c}[{i}]: {a!r} != {b!r}"
             else:
-                assert str(a) == str(b) if not isinstance(a, (int,)) else int(a) == int(b), f"{c}[{i}]: {a!r} != {b!r}"
+                assert a == b or str(a) == str(b), f"{c}[{i}]: {a!r} != {b!r}"
