@@ -26,6 +26,9 @@ DEPENDS = {
     "numeric_bins": ["numeric_loan_values"],
     "quantile_bins": ["numeric_bins"],
     "woe_numeric": ["numeric_bins"],
+    "connected_components": ["shared_attribute_edges"],
+    "account_graph_features": ["connected_components"],
+    "suspicious_rings": ["connected_components"],
 }
 
 
@@ -55,8 +58,11 @@ def with_views(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_strip_comments(read_sql(d))}\n)" for d in deps)
-    if body.lstrip().upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body.lstrip()[5:]}"
+    head = body.lstrip()
+    if head.upper().startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes},\n{head[15:]}"
+    if head.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{head[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
