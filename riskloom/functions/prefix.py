@@ -44,6 +44,16 @@ def _sum_type(dt: T.DataType) -> T.DataType:
     return T.DoubleType()
 
 
+def _numeric_key(df: DataFrame, key: str):
+    """The ordering key as a double (timestamps as microseconds, dates as days)."""
+    dt = df.schema[key].dataType
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(key).cast("timestamp")).cast("double")
+    if isinstance(dt, T.DateType):
+        return F.unix_date(F.col(key)).cast("double")
+    return F.col(key).cast("double")
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[str, bool]],
                    value_cols: Sequence[str], *, prefix: str = "cum_", totals_prefix: str = "total_",
                    rows_per_bucket: int = ROWS_PER_BUCKET, max_groups: int = 10_000,
@@ -64,7 +74,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
 
     aggs = [F.count(F.lit(1)).alias("__rt_n")]
     aggs += [F.sum(F.col(v)).alias(f"__tot_{v}") for v in value_cols]
-    aggs.append(F.percentile_approx(F.col(key).cast("double"), probs, 10_000).alias("__cuts"))
+    keyx = _numeric_key(df, key)
+    aggs.append(F.percentile_approx(keyx, probs, 10_000).alias("__cuts"))
     if group_cols:
         stats_rows = collect_small(df.groupBy(*group_cols).agg(*aggs), max_groups)
     else:
@@ -86,7 +97,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tup
         rec = [r[g] for g in group_cols] + [cuts] + [r[f"__tot_{v}"] for v in value_cols] + [n]
         stat_records.append(rec)
 
-    x = F.col(key).cast("double")
+    x = keyx
 
     def bucket_of(cuts_col):
         # Number of cuts strictly before x in the ordering direction.
