@@ -60,3 +60,37 @@ def psi(values: DataFrame, value_col: str, side_col: str, group_cols: Sequence[s
     if not group_cols:
         out = out.drop("__g")
     return out
+
+
+def psi_against_baseline(values: DataFrame, value_col: str, group_col: str, baseline_group, q: int = 10) -> DataFrame:
+    """(group, n_baseline, n_current, psi) of every group's values against one baseline group.
+
+    Edges come once from the baseline group's values; every group is then counted into
+    those bins in one aggregate, so the baseline rows are never copied per group.
+    """
+    vals = values.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
+    base = vals.where(F.col(group_col) == F.lit(baseline_group))
+    edges_rows = quantile_edges(base.withColumn("__g", F.lit(1)), value_col, q, ["__g"], open_ends=True).collect()
+    if not edges_rows:
+        return vals.select(group_col).distinct().select(
+            group_col, F.lit(0).cast("long").alias("n_baseline"), F.lit(0).cast("long").alias("n_current"),
+            F.lit(None).cast("double").alias("psi"))
+    edges = F.array(*[F.lit(float(e)) for e in edges_rows[0]["edges"]])
+    counts = (vals.select(group_col, left_closed_bin(F.col(value_col).cast("double"), edges).alias("bin"))
+              .groupBy(group_col, "bin").agg(F.count(F.lit(1)).alias("a_n")))
+    base_counts = counts.where(F.col(group_col) == F.lit(baseline_group)).select("bin", F.col("a_n").alias("e_n"))
+    n_base = sum(r["e_n"] for r in base_counts.collect())
+    nb = len(edges_rows[0]["edges"]) - 1
+    grid = (vals.select(group_col).distinct()
+            .select(group_col, F.explode(F.sequence(F.lit(0), F.lit(max(nb - 1, 0)))).alias("bin")))
+    j = (grid.join(counts, on=[group_col, "bin"], how="left").join(F.broadcast(base_counts), on="bin", how="left")
+         .fillna(0, subset=["a_n", "e_n"]))
+    totals = j.groupBy(group_col).agg(F.sum("a_n").alias("n_current"))
+    j = j.join(totals, on=group_col)
+    e = F.col("e_n") / F.lit(max(n_base, 1))
+    a = F.col("a_n") / F.col("n_current")
+    e = F.when(e == 0, F.lit(1e-6)).otherwise(e)
+    a = F.when(a == 0, F.lit(1e-6)).otherwise(a)
+    return (j.groupBy(group_col).agg(F.first("n_current").cast("long").alias("n_current"),
+                                     F.sum((a - e) * F.log(a / e)).alias("psi"))
+            .withColumn("n_baseline", F.lit(int(n_base)).cast("long")))
