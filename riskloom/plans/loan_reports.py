@@ -51,7 +51,8 @@ def oot_split_days(spark: SparkSession, base_dir: str, days: int = 14) -> DataFr
 def stratified_split(spark: SparkSession, base_dir: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded holdout of the loan book keeping the default share."""
     loans = _loans(spark, base_dir).select("loan_id", "default_flag")
-    return S.stratified_split(loans, "loan_id", "default_flag", test_fraction, seed)
+    return S.stratified_split(loans, "loan_id", "default_flag", test_fraction, seed) \
+        .select("loan_id", "default_flag", "split")
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
