@@ -23,6 +23,15 @@ DEPENDS = {
     "brier_score": ["labelled_scores"],
     "confusion_matrix": ["labelled_scores"],
     "threshold_for_recall": ["labelled_scores", "score_ladder"],
+    "roc_curve": ["labelled_scores", "score_ladder"],
+    "pr_curve": ["score_ladder"],
+    "classifier_report": ["labelled_scores", "auc_gini", "ks_statistic", "average_precision"],
+    "calibration_table": ["labelled_scores"],
+    "decile_lift": ["labelled_scores"],
+    "rank_lift": ["labelled_scores"],
+    "precision_at_k": ["labelled_scores"],
+    "review_queue": ["labelled_scores"],
+    "histogram": ["labelled_scores"],
     "numeric_bins": ["numeric_loan_values"],
     "quantile_bins": ["numeric_bins"],
     "woe_numeric": ["numeric_bins"],

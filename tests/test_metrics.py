@@ -79,7 +79,12 @@ def test_histogram_edges(spark):
 @pytest.mark.parametrize("name,key", [
     ("auc_gini", ["model_name"]), ("ks_statistic", ["model_name"]), ("average_precision", ["model_name"]),
     ("brier_score", ["model_name"]), ("confusion_matrix", ["model_name", "actual", "predicted"]),
-    ("threshold_for_recall", ["model_name", "target_recall"]), ("regression_metrics", ["n"])])
+    ("threshold_for_recall", ["model_name", "target_recall"]), ("regression_metrics", ["n"]),
+    ("roc_curve", ["model_name", "threshold"]), ("pr_curve", ["model_name", "threshold"]),
+    ("classifier_report", ["model_name"]), ("calibration_table", ["model_name", "bin"]),
+    ("decile_lift", ["model_name", "decile"]), ("rank_lift", ["model_name", "group"]),
+    ("precision_at_k", ["model_name", "k"]), ("review_queue", ["pct"]), ("histogram", ["series", "bin"]),
+    ("lgd_calibration", ["decile"])])
 def test_matches_reference_sql(spark, mid_dir, name, key):
     expected = duck(mid_dir, oracle.with_views(name))
     got = getattr(model_reports, name)(spark, mid_dir)
