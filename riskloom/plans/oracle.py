@@ -32,6 +32,11 @@ DEPENDS = {
     "precision_at_k": ["labelled_scores"],
     "review_queue": ["labelled_scores"],
     "histogram": ["labelled_scores"],
+    "woe_tables": ["numeric_loan_values"],
+    "iv_selection": ["woe_tables"],
+    "iv_ranking": ["woe_numeric", "woe_categorical"],
+    "woe_transform": ["woe_tables"],
+    "feature_psi": ["numeric_loan_values"],
     "numeric_bins": ["numeric_loan_values"],
     "quantile_bins": ["numeric_bins"],
     "woe_numeric": ["numeric_bins"],

@@ -14,6 +14,10 @@ SQL_CHECKED = [
     ("application_features", ["application_id"]), ("transaction_features", ["transaction_id"]),
     ("velocity_features", ["transaction_id"]), ("quantile_bins", ["feature", "bin"]),
     ("woe_numeric", ["feature", "bin"]), ("woe_categorical", ["feature", "level"]),
+    ("woe_tables", ["feature", "bin_label"]), ("iv_ranking", ["feature"]), ("iv_selection", ["feature"]),
+    ("woe_transform", ["loan_id", "feature"]), ("psi", ["model_name"]), ("feature_psi", ["feature"]),
+    ("oot_split_days", ["transaction_id"]), ("standardize", ["loan_id", "feature"]),
+    ("one_hot", ["loan_id", "indicator"]),
 ]
 
 
