@@ -37,6 +37,10 @@ DEPENDS = {
     "iv_ranking": ["woe_numeric", "woe_categorical"],
     "woe_transform": ["woe_tables"],
     "feature_psi": ["numeric_loan_values"],
+    "component_scores": ["connected_components"],
+    "graph_summary": ["account_graph_features"],
+    "ring_features_leave_one_out": ["account_graph_features"],
+    "fraud_ring_job": ["connected_components"],
     "numeric_bins": ["numeric_loan_values"],
     "quantile_bins": ["numeric_bins"],
     "woe_numeric": ["numeric_bins"],

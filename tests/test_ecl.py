@@ -51,7 +51,8 @@ def test_stage_edge_cases(spark):
 
 
 @pytest.mark.parametrize("name,key", [("loan_ecl", ["loan_id"]), ("ecl_stage_summary", ["stage"]),
-                                      ("ecl_portfolio_totals", ["stage"])])
+                                      ("ecl_portfolio_totals", ["stage"]), ("segment_lgd", ["loan_id"]),
+                                      ("ifrs9_stage", ["loan_id"])])
 def test_matches_reference_sql(spark, mid_dir, name, key):
     expected = duck(mid_dir, oracle.with_views(name))
     got = getattr(ecl_reports, name)(spark, mid_dir)
