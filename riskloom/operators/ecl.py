@@ -1,8 +1,10 @@
 """IFRS 9 expected credit loss: staging, PD term structure, exposure and discounting.
 
-Everything per loan is a projection: the month-by-month sums run inside one row
-with ``aggregate(sequence(1, n))``, so computing the provision needs no shuffle
-beyond the join of scores to loans and the final tiny group-by stage.
+Everything per loan is a projection: the discounted month-by-month sums have closed
+forms (geometric series), so computing the provision needs no month expansion and no
+shuffle beyond the join of scores to loans and the final tiny group-by stage. The
+month-level curves (marginal PD, cumulative PD, balance) expand each loan with
+``sequence`` because their output has one row per month.
 """
 
 from __future__ import annotations
@@ -122,28 +124,62 @@ def ead_schedule(loans: DataFrame) -> DataFrame:
                                 F.col("month")).alias("ead"))
 
 
+def _geometric(x, T):
+    """sum_{j=0}^{T-1} x^j, with a series form where x is within 1e-7 of 1."""
+    near = T * (1 + (T - 1) / 2.0 * (x - 1))
+    return F.when(F.abs(1 - x) < 1e-7, near).otherwise((1 - F.pow(x, T)) / (1 - x))
+
+
+def _geometric_weighted(x, T):
+    """sum_{j=0}^{T-1} j x^j, with a second-order series where x is within 1e-5 of 1."""
+    e = x - 1
+    s1 = T * (T - 1) / 2.0
+    s2 = (T - 1) * T * (2 * T - 1) / 6.0
+    s3 = s1 * s1
+    near = s1 + e * s2 + e * e / 2.0 * (s3 - s2)
+    exact = x * (1 - T * F.pow(x, T - 1) + (T - 1) * F.pow(x, T)) / ((1 - x) * (1 - x))
+    return F.when(F.abs(e) < 1e-5, near).otherwise(exact)
+
+
+def discounted_loss_sum(pd_12m, amount, rate_pct, term, months, discount_rate: float):
+    """sum_{t=1}^{months} m_t * B_t * (1 + d)^(-t/12) in closed form.
+
+    With q = (1 - pd)^(1/12) (so m_t = (1 - q) q^(t-1)), g = 1 + r, G = g^n and the monthly
+    discount w = (1 + d)^(-1/12), the level-payment balance B_t = A (G - g^(t-1)) / (G - 1)
+    turns the sum into two geometric series:
+    (1 - q) A w / (G - 1) * [G * S(q w) - S(q g w)], S(x) = sum_{j<months} x^j.
+    A zero rate has the straight-line balance A (1 - (t-1)/n) instead. Everything is plain
+    arithmetic, so it stays inside generated code (no per-month lambda).
+    """
+    q = F.pow(1 - pd_12m, F.lit(1.0 / 12.0))
+    h = 1 - q
+    w = F.lit((1.0 + discount_rate) ** (-1.0 / 12.0))
+    r = rate_pct / 1200.0
+    g = 1 + r
+    G = F.pow(g, term)
+    T = months.cast("double")
+    amortised = h * amount * w / (G - 1) * (G * _geometric(q * w, T) - _geometric(q * g * w, T))
+    straight = h * amount * w * (_geometric(q * w, T) - _geometric_weighted(q * w, T) / term)
+    return F.when(r == 0, straight).otherwise(amortised)
+
+
 def loan_ecl(staged: DataFrame, discount_rate: float = 0.05) -> DataFrame:
     """Per-loan expected credit loss.
 
     ``staged`` needs loan_id, stage, pd_12m, lgd, loan_amount, interest_rate and term_months.
     ecl_12m and ecl_lifetime discount m_t * B_t at (1 + d)^(-t/12) over min(12, n) and n
-    months; stage 1 takes ecl_12m, stage 2 ecl_lifetime, stage 3 lgd * amount.
+    months; stage 1 takes ecl_12m, stage 2 ecl_lifetime, stage 3 lgd * amount. The month
+    sums are closed forms (``discounted_loss_sum``), so each loan costs a few arithmetic
+    operations whatever its term.
     """
-    h = _hazard(F.col("pd_12m"))
-    amount, rate, term = F.col("loan_amount"), F.col("interest_rate"), F.col("term_months")
-    v = 1.0 / (1.0 + discount_rate)
-
-    def step(acc, t):
-        term_t = h * F.pow(1 - h, t - 1) * _balance(amount, rate, term, t) * F.pow(F.lit(v), t / 12.0)
-        return F.struct((acc["s12"] + F.when(t <= 12, term_t).otherwise(F.lit(0.0))).alias("s12"),
-                        (acc["sl"] + term_t).alias("sl"))
-
-    sums = F.aggregate(F.sequence(F.lit(1), term),
-                       F.struct(F.lit(0.0).alias("s12"), F.lit(0.0).alias("sl")), step)
+    pd_12m, amount, rate = F.col("pd_12m"), F.col("loan_amount"), F.col("interest_rate")
+    term = F.col("term_months")
+    s12 = discounted_loss_sum(pd_12m, amount, rate, term, F.least(term, F.lit(12)), discount_rate)
+    sl = discounted_loss_sum(pd_12m, amount, rate, term, term, discount_rate)
     out = staged.select("loan_id", "stage", "pd_12m", "lgd", F.col("loan_amount").alias("exposure"),
-                        sums.alias("__s"))
-    ecl_12m = F.col("lgd") * F.col("__s.s12")
-    ecl_life = F.col("lgd") * F.col("__s.sl")
+                        s12.alias("__s12"), sl.alias("__sl"))
+    ecl_12m = F.col("lgd") * F.col("__s12")
+    ecl_life = F.col("lgd") * F.col("__sl")
     return out.select(
         "loan_id", "stage", "pd_12m", "lgd", "exposure",
         ecl_12m.alias("ecl_12m"), ecl_life.alias("ecl_lifetime"),

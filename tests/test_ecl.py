@@ -57,3 +57,35 @@ def test_matches_reference_sql(spark, mid_dir, name, key):
     expected = duck(mid_dir, oracle.with_views(name))
     got = getattr(ecl_reports, name)(spark, mid_dir)
     assert_frames_match(got, expected, key)
+
+
+def _month_by_month(pd_12m, amount, rate_pct, term, months, d=0.05):
+    """Direct summation with the balance carried forward month by month."""
+    h = 1 - (1 - pd_12m) ** (1 / 12)
+    r = rate_pct / 1200
+    pay = amount / term if r == 0 else amount * r / (1 - (1 + r) ** -term)
+    bal, total = amount, 0.0
+    for t in range(1, months + 1):
+        total += h * (1 - h) ** (t - 1) * bal * (1 + d) ** (-t / 12)
+        bal = bal - (pay - bal * r)
+    return total
+
+
+def test_closed_form_sums_match_direct_summation(spark):
+    # Rates include zero and a rate whose growth nearly cancels survival and discount.
+    near_one_rate = 1200 * ((1 / ((1 - 0.0005) ** (1 / 12) * 1.05 ** (-1 / 12))) - 1)
+    cases = [(pd_, a, r, n) for pd_ in (0.0, 1e-9, 0.0005, 0.03, 0.4, 0.999999, 1.0)
+             for a, r, n in ((10_000.0, 0.0, 12), (25_000.0, 6.5, 36), (150_000.0, 29.9, 84),
+                             (5_000.0, near_one_rate, 60), (1_000.0, 2.0, 1))]
+    df = spark.createDataFrame(cases, "pd_12m double, loan_amount double, interest_rate double, term_months int")
+    term = F.col("term_months")
+    got = df.select("*", E.discounted_loss_sum(F.col("pd_12m"), F.col("loan_amount"), F.col("interest_rate"),
+                                               term, F.least(term, F.lit(12)), 0.05).alias("s12"),
+                    E.discounted_loss_sum(F.col("pd_12m"), F.col("loan_amount"), F.col("interest_rate"),
+                                          term, term, 0.05).alias("sl")).collect()
+    for row in got:
+        args = (row.pd_12m, row.loan_amount, row.interest_rate, row.term_months)
+        want12 = _month_by_month(*args, min(12, row.term_months))
+        wantl = _month_by_month(*args, row.term_months)
+        assert row.s12 == pytest.approx(want12, rel=1e-9, abs=1e-6)
+        assert row.sl == pytest.approx(wantl, rel=1e-9, abs=1e-6)
