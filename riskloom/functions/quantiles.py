@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import collect_small, freeze
+from ..session import collect_small, freeze, materialize
 from .prefix import running_totals
 
 
@@ -26,16 +26,25 @@ def _is_value(c: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), max_groups: int = 10_000) -> DataFrame:
+                    group_cols: Sequence[str] = (), max_groups: int = 10_000,
+                    count_col: str | None = None) -> DataFrame:
     """Frozen relation (group..., prob, quantile, n) of linearly interpolated quantiles.
 
-    NULL and NaN values are ignored; a group with no values has no rows.
+    NULL and NaN values are ignored; a group with no values has no rows. With
+    ``count_col`` the input is already counted: one row per (group, value) carrying the
+    number of occurrences, so callers that aggregate anyway pass their counts once.
+    Otherwise the values are counted here and the counts materialized, because the
+    running total reads them several times.
     """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     vals = df.where(_is_value(F.col(value_col)))
-    counts = (vals.groupBy(*group_cols, F.col(value_col).cast("double").alias("__v"))
-              .agg(F.count(F.lit(1)).alias("__c")))
+    if count_col is None:
+        counts = materialize(vals.groupBy(*group_cols, F.col(value_col).cast("double").alias("__v"))
+                             .agg(F.count(F.lit(1)).alias("__c")))
+    else:
+        counts = vals.select(*group_cols, F.col(value_col).cast("double").alias("__v"),
+                             F.col(count_col).cast("long").alias("__c"))
     ladder = running_totals(counts, group_cols, [("__v", True)], ["__c"], max_groups=max_groups)
     n = F.col("total___c")
     start = F.col("cum___c") - F.col("__c")
@@ -76,7 +85,8 @@ def quantile_levels(q: int) -> list[float]:
 
 
 def quantile_edges(df: DataFrame, value_col: str, q: int, group_cols: Sequence[str] = (),
-                   open_ends: bool = False, max_groups: int = 10_000) -> DataFrame:
+                   open_ends: bool = False, max_groups: int = 10_000,
+                   count_col: str | None = None) -> DataFrame:
     """Frozen relation (group..., edges array<double>, n) of de-duplicated quantile edges.
 
     Edges are the interpolated quantiles at 0, 1/q, ..., 1 with repeats removed. With
@@ -84,7 +94,7 @@ def quantile_edges(df: DataFrame, value_col: str, q: int, group_cols: Sequence[s
     repeats (the drift-monitoring convention).
     """
     group_cols = list(group_cols)
-    qs = exact_quantiles(df, value_col, quantile_levels(q), group_cols, max_groups)
+    qs = exact_quantiles(df, value_col, quantile_levels(q), group_cols, max_groups, count_col)
     rows = collect_small(qs, max_groups * (q + 1))
     by_group: dict[tuple, list] = {}
     counts: dict[tuple, int] = {}

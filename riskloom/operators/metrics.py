@@ -171,14 +171,28 @@ def threshold_for_recall(ladder: DataFrame, targets: Sequence[float] = (0.8, 0.9
         F.coalesce(F.col("b.f"), F.col("f0")).cast("long").alias("flagged"))
 
 
+def _score_counts(labelled: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Materialized (group..., score, n, pos): rows and positives per distinct score.
+
+    Quantile edges, binning and the bin totals all read this table, so the scored rows
+    (a join of the score log to the outcomes) are computed once.
+    """
+    return materialize(labelled.where(F.col("score").isNotNull() & ~F.isnan("score"))
+                       .groupBy(*group_cols, "score")
+                       .agg(F.count(F.lit(1)).cast("long").alias("n"),
+                            F.sum("label").cast("long").alias("pos")))
+
+
 def calibration_table(labelled: DataFrame, q: int = 10, group_cols: Sequence[str] = GROUP) -> DataFrame:
     """(group..., bin, n, actual_rate, predicted_rate, abs_error) in score-quantile bins."""
     group_cols = list(group_cols)
-    edges = quantile_edges(labelled, "score", q, group_cols)
-    j = labelled.join(F.broadcast(edges), on=group_cols, how="inner")
+    counts = _score_counts(labelled, group_cols)
+    edges = quantile_edges(counts, "score", q, group_cols, count_col="n").select(*group_cols, "edges")
+    j = counts.join(F.broadcast(edges), on=group_cols, how="inner")
     binned = j.withColumn("bin", right_closed_bin(F.col("score"), F.col("edges")))
     agg = binned.groupBy(*group_cols, "bin").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("label").alias("actual_rate"), F.avg("score").alias("predicted_rate"))
+        F.sum("n").alias("n"), (F.sum("pos") / F.sum("n")).alias("actual_rate"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("predicted_rate"))
     return agg.select(*group_cols, F.col("bin").cast("int"), "n", "actual_rate", "predicted_rate",
                       F.abs(F.col("actual_rate") - F.col("predicted_rate")).alias("abs_error"))
 
@@ -186,11 +200,12 @@ def calibration_table(labelled: DataFrame, q: int = 10, group_cols: Sequence[str
 def decile_lift(labelled: DataFrame, q: int = 10, group_cols: Sequence[str] = GROUP) -> DataFrame:
     """(group..., decile, n, bads, bad_rate, lift, cum_bads_pct, cum_pop_pct); decile 0 is riskiest."""
     group_cols = list(group_cols)
-    edges = quantile_edges(labelled, "score", q, group_cols)
-    j = labelled.join(F.broadcast(edges), on=group_cols, how="inner")
+    counts = _score_counts(labelled, group_cols)
+    edges = quantile_edges(counts, "score", q, group_cols, count_col="n").select(*group_cols, "edges")
+    j = counts.join(F.broadcast(edges), on=group_cols, how="inner")
     binned = j.withColumn("decile", (F.size("edges") - 2) - right_closed_bin(F.col("score"), F.col("edges")))
-    agg = binned.groupBy(*group_cols, "decile").agg(F.count(F.lit(1)).alias("n"),
-                                                    F.sum("label").cast("long").alias("bads"))
+    agg = binned.groupBy(*group_cols, "decile").agg(F.sum("n").cast("long").alias("n"),
+                                                    F.sum("pos").cast("long").alias("bads"))
     # At most q rows per group reach these windows.
     g = Window.partitionBy(*group_cols)
     run = g.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
