@@ -72,17 +72,33 @@ def fit_boosted_pd(train: DataFrame, trees: int = PD_TREES, depth: int = 4) -> P
     return model
 
 
-def logistic_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """PD of every loan from a class-balanced logistic model fitted on the pre-holdout loans."""
+def _saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Write a fitted pipeline and load it back, so what scores the book is the saved model."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def logistic_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """PD of every loan from a class-balanced logistic model fitted on the pre-holdout loans.
+
+    The fitted pipeline (frozen preprocessing and coefficients) is saved under ``out_dir``
+    and the book is scored with the saved copy.
+    """
+    out_dir = out_dir or output_dir(spark, "logistic_model")
     loans = _dev_loans(tables.loan_book(spark, base_dir))
-    model = fit_logistic_pd(loans.where(F.col("split") == "dev"))
+    model = _saved(fit_logistic_pd(loans.where(F.col("split") == "dev")), f"{out_dir}/model")
     return MD.positive_probability(model, loans).select("loan_id", "pd")
 
 
-def boosted_classifier(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES) -> DataFrame:
-    """PD of every loan from ratio-weighted boosted trees fitted on the pre-holdout loans."""
+def boosted_classifier(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES,
+                       out_dir: str | None = None) -> DataFrame:
+    """PD of every loan from ratio-weighted boosted trees fitted on the pre-holdout loans.
+
+    The fitted pipeline is saved under ``out_dir`` and the book is scored with the saved copy.
+    """
+    out_dir = out_dir or output_dir(spark, "boosted_classifier")
     loans = _dev_loans(tables.loan_book(spark, base_dir))
-    model = fit_boosted_pd(loans.where(F.col("split") == "dev"), trees)
+    model = _saved(fit_boosted_pd(loans.where(F.col("split") == "dev"), trees), f"{out_dir}/model")
     return MD.positive_probability(model, loans).select("loan_id", "pd")
 
 
