@@ -41,6 +41,9 @@ DEPENDS = {
     "graph_summary": ["account_graph_features"],
     "ring_features_leave_one_out": ["account_graph_features"],
     "fraud_ring_job": ["connected_components"],
+    "validation_suite": ["pd_scored_loans"],
+    "model_comparison": ["validation_suite"],
+    "vintage_monitoring": ["pd_scored_loans"],
     "numeric_bins": ["numeric_loan_values"],
     "quantile_bins": ["numeric_bins"],
     "woe_numeric": ["numeric_bins"],
