@@ -40,3 +40,16 @@ def test_planted_outliers_rank_first(spark):
     # Refitting with the same seed gives the same forest, whatever the partitioning.
     again = A.fit_forest(df.repartition(5), "id", ["a", "b", "c"], trees=50, sample_size=128, seed=3)
     assert again["trees"] == forest["trees"]
+
+
+def test_forest_scores_fraud_higher_on_the_holdout(spark, data_root):
+    # The larger tables: the holdout needs enough frauds for the class means to separate.
+    from riskloom.sources import tables
+    folder = os.path.join(data_root, "sf0.1")
+    got = fraud_jobs.isolation_forest(spark, folder)
+    labels = tables.distinct_transactions(tables.card_transactions(spark, folder).select("transaction_id", "is_fraud"))
+    j = got.join(labels, "transaction_id").toPandas()
+    assert j.anomaly_score.between(0, 1, inclusive="neither").all()
+    assert len(j) == got.count() == j.transaction_id.nunique()
+    means = j.groupby("is_fraud").anomaly_score.mean()
+    assert means[1] > means[0]

@@ -91,3 +91,44 @@ def test_origination_pd_properties(spark, mid_dir):
     same = loans[(loans.num_delinquencies_2y == 0) & (loans.revolving_utilization == med)].loan_id
     j = rows.set_index("loan_id").loc[same]
     assert np.allclose(j.pd_12m, j.pd_origination, rtol=1e-12)
+
+
+def _oot_auc(spark, mid_dir, scores, score_col="pd"):
+    loans = MJ._dev_loans(MJ.tables.loan_book(spark, mid_dir)).select("loan_id", "split", "default_flag")
+    oot = scores.join(loans, "loan_id").where(F.col("split") == "oot").select(
+        F.lit("m").alias("m"), F.col(score_col).alias("score"), F.col("default_flag").alias("label"))
+    return M.ranking_summary(M.score_ladder(oot, ["m"]), ["m"]).first()["auc_roc"]
+
+
+def test_boosted_pd_ranks_oot_loans(spark, mid_dir, scratch_dir):
+    got = MJ.boosted_classifier(spark, mid_dir, trees=20, out_dir=scratch_dir)
+    assert got.where((F.col("pd") < 0) | (F.col("pd") > 1)).count() == 0
+    assert _oot_auc(spark, mid_dir, got) > 0.55
+    assert got.count() == got.select("loan_id").distinct().count()
+
+
+def test_feature_importances_are_normalised(spark, mid_dir):
+    rows = MJ.feature_importance(spark, mid_dir, trees=20).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(r.importance >= 0 for r in rows)
+    imps = [r.importance for r in rows]
+    assert imps == sorted(imps, reverse=True) and sum(imps) <= 1 + 1e-9
+
+
+def test_severity_beats_the_training_mean(spark, mid_dir):
+    sev = MJ.severity_model(spark, mid_dir, trees=20)
+    train = MJ._defaults(MJ.tables.loan_book(spark, mid_dir)).where(F.col("loss_given_default") > MJ.CURE_THRESHOLD)
+    j = sev.join(train.select("loan_id", "loss_given_default"), "loan_id").toPandas()
+    model_mae = (j.severity.clip(0, 1) - j.loss_given_default).abs().mean()
+    mean_mae = (j.loss_given_default.mean() - j.loss_given_default).abs().mean()
+    assert model_mae < mean_mae
+
+
+def test_recalibration_is_monotone_and_matches_dev_rate(spark, mid_dir):
+    got = MJ.score_recalibration(spark, mid_dir).toPandas().sort_values(["score", "calibrated_pd"])
+    assert got.calibrated_pd.between(0, 1).all()
+    assert (np.diff(got.calibrated_pd.values) >= -1e-15).all()
+    loans = MJ._dev_loans(MJ.tables.loan_book(spark, mid_dir)).select("loan_id", "split", "default_flag").toPandas()
+    dev = got.merge(loans, on="loan_id")
+    dev = dev[dev.split == "dev"]
+    assert dev.calibrated_pd.mean() == pytest.approx(dev.default_flag.mean(), abs=1e-9)
