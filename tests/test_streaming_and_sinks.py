@@ -3,11 +3,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import loan_reports, sink_jobs
+from riskloom.plans import loan_reports, oracle, sink_jobs
 from riskloom.sources import tables
 from riskloom.streaming import card_stream
 
-from .helpers import assert_frames_match
+from .helpers import assert_frames_match, duck
 
 
 def test_stream_velocity_equals_batch(spark, mid_dir, scratch_dir):
@@ -71,3 +71,11 @@ def test_run_summary_round_trip(spark, mid_dir, scratch_dir):
     assert [s.stage for s in row.stages] == sorted(s.stage for s in row.stages)
     assert row.total_loans == sum(s.n_loans for s in row.stages)
     assert abs(sum(s.share_of_ecl for s in row.stages) - 1) < 1e-9
+
+
+@pytest.mark.parametrize("name,key", [("upsert_current_scores", ["model_name", "entity_id"]),
+                                      ("export_transactions_csv", ["transaction_id"])])
+def test_sinks_match_reference_sql(spark, mid_dir, name, key):
+    expected = duck(mid_dir, oracle.with_views(name))
+    got = getattr(sink_jobs, name)(spark, mid_dir)
+    assert_frames_match(got, expected, key, rel=1e-12)
