@@ -6,7 +6,9 @@ held by more accounts (emulators, carrier NATs) are dropped *before* pairing, so
 pairing a value emits at most max_holders * (max_holders - 1) / 2 pairs and no hot
 value ever reaches the self-join.
 
-Connected components use the large-star / small-star iteration (Kiveris et al.,
+Connected components run on hub edges (each holder linked to the value's smallest
+holder: linear in the holders, same connectivity as the pairs) with the large-star /
+small-star iteration (Kiveris et al.,
 2014), which needs a logarithmic number of rounds rather than one per hop. Each
 round is checkpointed so the lineage stays short, and the loop raises rather than
 return a partial answer if it does not converge.
@@ -49,6 +51,24 @@ def shared_attribute_edges(accounts: DataFrame, attributes: Sequence[str] = LINK
     return pairs.groupBy("src", "dst").agg(F.countDistinct("attr").cast("int").alias("weight"))
 
 
+def hub_edges(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
+              min_holders: int = 2, max_holders: int = 100) -> DataFrame:
+    """(src, dst) linking every holder of a linking value to that value's smallest holder.
+
+    The same connectivity as ``shared_attribute_edges`` with holders - 1 edges per value
+    instead of holders * (holders - 1) / 2, so connected components iterate over a
+    linear-size edge set. Hot values are dropped by the same holder limit.
+    """
+    holders = attribute_holders(accounts, attributes)
+    hubs = (holders.groupBy("attr", "value")
+            .agg(F.count(F.lit(1)).alias("__k"), F.min("account_id").alias("__hub"))
+            .where((F.col("__k") >= min_holders) & (F.col("__k") <= max_holders))
+            .select("attr", "value", "__hub"))
+    return (holders.join(hubs, on=["attr", "value"], how="inner")
+            .where(F.col("account_id") != F.col("__hub"))
+            .select(F.col("__hub").alias("src"), F.col("account_id").alias("dst")).distinct())
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
     sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(

@@ -16,7 +16,8 @@ class AccountGraph:
     def __init__(self, accounts: DataFrame, max_holders: int = 100):
         self.accounts = accounts.select("account_id", "device_id", "ip_address", "phone", "is_fraud")
         self.edges = materialize(G.shared_attribute_edges(self.accounts, max_holders=max_holders))
-        self.components = materialize(G.connected_components(self.accounts, self.edges))
+        hubs = G.hub_edges(self.accounts, max_holders=max_holders)
+        self.components = materialize(G.connected_components(self.accounts, hubs))
 
     def table(self) -> DataFrame:
         return G.component_table(self.accounts, self.components)
