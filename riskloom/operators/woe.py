@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import quantile_edges, right_closed_bin
-from ..session import collect_small, freeze
+from ..session import collect_small, freeze, materialize
 
 STRENGTH_BANDS = [(0.02, "useless"), (0.10, "weak"), (0.30, "medium"), (0.50, "strong")]
 
@@ -47,14 +47,29 @@ def categorical_long(df: DataFrame, key_col: str, label_col: str, features: Sequ
     return out.where(F.col("level").isNotNull())
 
 
-def feature_edges(long_numeric: DataFrame, q: int) -> DataFrame:
-    """Frozen (feature, edges, n): de-duplicated interpolated quantile edges per feature."""
-    return quantile_edges(long_numeric, "value", q, ["feature"])
+def value_counts(long_numeric: DataFrame) -> DataFrame:
+    """Materialized (feature, value, n, n_bad, n_good): rows and bads per distinct value.
+
+    Quantile edges, binning and the bin totals all read these counts, so the long
+    input is scanned once; the table has one row per distinct value, never more rows
+    than the input.
+    """
+    has_label = "label" in long_numeric.columns
+    aggs = [F.count(F.lit(1)).cast("long").alias("n")]
+    if has_label:
+        aggs += [F.sum("label").cast("long").alias("n_bad"), F.sum(1 - F.col("label")).cast("long").alias("n_good")]
+    return materialize(long_numeric.groupBy("feature", "value").agg(*aggs))
+
+
+def feature_edges(counts: DataFrame, q: int) -> DataFrame:
+    """Frozen (feature, edges, n): de-duplicated interpolated quantile edges per feature,
+    from the per-value counts of ``value_counts``."""
+    return quantile_edges(counts, "value", q, ["feature"], count_col="n")
 
 
-def binned(long_numeric: DataFrame, edges: DataFrame) -> DataFrame:
-    """Numeric long rows with ``bin`` (NULL for features without bins), lower and upper edges."""
-    j = long_numeric.join(F.broadcast(edges.select("feature", "edges")), on="feature", how="inner")
+def binned(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Numeric rows with ``bin`` (NULL for features without bins), lower and upper edges."""
+    j = rows.join(F.broadcast(edges.select("feature", "edges")), on="feature", how="inner")
     b = right_closed_bin(F.col("value"), F.col("edges"))
     return (j.withColumn("bin", b)
             .withColumn("lower", F.element_at("edges", b + 1))
@@ -64,9 +79,10 @@ def binned(long_numeric: DataFrame, edges: DataFrame) -> DataFrame:
 
 def quantile_bin_counts(long_numeric: DataFrame, q: int = 10) -> DataFrame:
     """(feature, bin, lower, upper, n) for the non-empty bins of every feature."""
-    b = binned(long_numeric, feature_edges(long_numeric, q)).where(F.col("bin").isNotNull())
+    counts = value_counts(long_numeric.select("feature", "value"))
+    b = binned(counts, feature_edges(counts, q)).where(F.col("bin").isNotNull())
     return b.groupBy("feature", "bin").agg(F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                                           F.count(F.lit(1)).alias("n"))
+                                           F.sum("n").cast("long").alias("n"))
 
 
 def _woe_columns(counts: DataFrame, group: str = "feature") -> DataFrame:
@@ -90,13 +106,16 @@ def _class_counts():
 
 
 def woe_numeric(df: DataFrame, key_col: str, label_col: str, features: Sequence[str], q: int = 10,
-                edges: DataFrame | None = None) -> DataFrame:
+                edges: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """(feature, bin, lower, upper, n, n_bad, n_good, dist_good, dist_bad, woe, iv_bin)."""
-    long = numeric_long(df, key_col, label_col, features).withColumnRenamed(label_col, "label")
-    edges = edges if edges is not None else feature_edges(long, q)
-    b = binned(long, edges).where(F.col("bin").isNotNull())
+    if counts is None:
+        counts = value_counts(numeric_long(df, key_col, label_col, features).withColumnRenamed(label_col, "label"))
+    edges = edges if edges is not None else feature_edges(counts, q)
+    b = binned(counts, edges).where(F.col("bin").isNotNull())
     counts = b.groupBy("feature", "bin").agg(F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                                             *_class_counts())
+                                             F.sum("n").cast("long").alias("n"),
+                                             F.sum("n_bad").cast("long").alias("n_bad"),
+                                             F.sum("n_good").cast("long").alias("n_good"))
     return _woe_columns(counts).select("feature", F.col("bin").cast("int"), "lower", "upper", "n", "n_bad",
                                        "n_good", "dist_good", "dist_bad", "woe", "iv_bin")
 
@@ -116,9 +135,9 @@ def woe_tables(df: DataFrame, key_col: str, label_col: str, numeric: Sequence[st
     The bin table has feature, kind, bin_label, lower, upper, n, n_bad, woe, iv_bin; numeric
     bin labels are the bin numbers as text, categorical ones the levels.
     """
-    long = numeric_long(df, key_col, label_col, numeric).withColumnRenamed(label_col, "label")
-    edges = feature_edges(long, q)
-    num = woe_numeric(df, key_col, label_col, numeric, q, edges=edges).select(
+    counts = value_counts(numeric_long(df, key_col, label_col, numeric).withColumnRenamed(label_col, "label"))
+    edges = feature_edges(counts, q)
+    num = woe_numeric(df, key_col, label_col, numeric, q, edges=edges, counts=counts).select(
         "feature", F.lit("numeric").alias("kind"), F.col("bin").cast("string").alias("bin_label"),
         "lower", "upper", "n", "n_bad", "woe", "iv_bin")
     cat = woe_categorical(df, key_col, label_col, categorical).select(
