@@ -115,6 +115,34 @@ def sample_profile(spark: SparkSession, base_dir: str, months: int = 6) -> DataF
                       "first_date", "last_date", "exposure")
 
 
+def transaction_sample_profile(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
+    """Size, fraud rate, time range and payment volume of the card feed, overall and per
+    out-of-time split (the last ``days`` days before the latest payment); copies count once."""
+    txns = distinct_transactions(tables.card_transactions(spark, base_dir)).where(F.col("timestamp").isNotNull())
+    split = S.oot_split_days(txns, "timestamp", days)
+    agg = split.rollup("split").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_fraud").cast("long").alias("n_fraud"),
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.sum("amount").alias("amount"), F.grouping("split").alias("__all"))
+    return agg.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"),
+                      "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("fraud_rate"),
+                      "first_ts", "last_ts", "amount")
+
+
+def application_sample_profile(spark: SparkSession, base_dir: str, days: int = 60) -> DataFrame:
+    """Size, fraud rate and date range of credit applications, overall and per out-of-time
+    split (applications after the latest date minus ``days`` days are held out)."""
+    apps = tables.loan_applications(spark, base_dir)
+    split = S.oot_split_days_date(apps, "application_date", days)
+    agg = split.rollup("split").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fraud_flag").cast("long").alias("n_fraud"),
+        F.min("application_date").alias("first_date"), F.max("application_date").alias("last_date"),
+        F.grouping("split").alias("__all"))
+    return agg.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"),
+                      "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("fraud_rate"),
+                      "first_date", "last_date")
+
+
 def monthly_default_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default rate per origination month, with every month of the range listed."""
     loans = _loans(spark, base_dir).select(F.last_day("origination_date").alias("month_end"), "default_flag")

@@ -17,7 +17,8 @@ SQL_CHECKED = [
     ("woe_tables", ["feature", "bin_label"]), ("iv_ranking", ["feature"]), ("iv_selection", ["feature"]),
     ("woe_transform", ["loan_id", "feature"]), ("psi", ["model_name"]), ("feature_psi", ["feature"]),
     ("oot_split_days", ["transaction_id"]), ("standardize", ["loan_id", "feature"]),
-    ("one_hot", ["loan_id", "indicator"]),
+    ("one_hot", ["loan_id", "indicator"]), ("transaction_sample_profile", ["split"]),
+    ("application_sample_profile", ["split"]),
 ]
 
 
