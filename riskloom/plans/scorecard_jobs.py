@@ -187,10 +187,14 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     return band_table(scored(loans, card))
 
 
-def decline_reasons(spark: SparkSession, base_dir: str, cutoff: int = DECLINE_CUTOFF, top: int = 3) -> DataFrame:
-    """Top reasons of each declined loan: features with the largest points shortfall against
-    the feature's best bin (ties by feature name)."""
-    loans, card = _card(spark, base_dir)
+def declined_reasons(loans: DataFrame, card: Scorecard, cutoff: int = DECLINE_CUTOFF, top: int = 3) -> DataFrame:
+    """(loan_id, reason_rank, feature, shortfall) for loans scoring at or below ``cutoff``.
+
+    shortfall is the feature's best bin points minus the loan's points for that feature; the
+    ``top`` largest positive shortfalls are the reasons (ties by feature name). Everything is
+    a per-row expression over the loan; only the best points per feature (one number per
+    feature) are collected.
+    """
     factor, _ = scaling()
     best = {r["feature"]: r["m"] for r in collect_small(
         points_frame(card).groupBy("feature").agg(F.max("points").alias("m")), 10_000)}
@@ -211,6 +215,13 @@ def decline_reasons(spark: SparkSession, base_dir: str, cutoff: int = DECLINE_CU
                     F.col("r.shortfall").cast("long").alias("shortfall")))
 
 
+def decline_reasons(spark: SparkSession, base_dir: str, cutoff: int = DECLINE_CUTOFF, top: int = 3) -> DataFrame:
+    """Top reasons of each declined loan: features with the largest points shortfall against
+    the feature's best bin (ties by feature name)."""
+    loans, card = _card(spark, base_dir)
+    return declined_reasons(loans, card, cutoff, top)
+
+
 def scorecard_job(spark: SparkSession, base_dir: str, test_fraction: float = 0.25, seed: int = 42,
                   out_dir: str | None = None) -> DataFrame:
     """End-to-end scorecard fitted on a stratified 75% of loans and banded over the whole book.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import splits as S
 from riskloom.plans import loan_reports, oracle
+from riskloom.sources import tables as tables_mod
 
 from .helpers import assert_frames_match, duck
 
@@ -90,3 +91,15 @@ def test_known_woe(spark):
     assert out["B"].woe == pytest.approx(-1.504077, abs=1e-6)
     assert out["C"].woe == pytest.approx(12.716898, abs=1e-6)
     assert sum(r.iv_bin for r in out.values()) == pytest.approx(4.979214, abs=1e-6)
+
+
+def test_approx_quantile_bins_rank_error_and_exact_counts(spark, mid_dir):
+    got = loan_reports.approx_quantile_bins(spark, mid_dir).toPandas()
+    amounts = (tables_mod.distinct_transactions(tables_mod.card_transactions(spark, mid_dir))
+               .select("amount").toPandas().amount.to_numpy())
+    n = len(amounts)
+    assert list(got.level) == pytest.approx([i / 10 for i in range(1, 10)])
+    for row in got.itertuples():
+        below = int((amounts <= row.edge).sum())
+        assert row.n_below == below
+        assert abs(below - row.level * n) <= 0.001 * n

@@ -94,3 +94,25 @@ def test_band_edges_are_right_closed(spark):
     got = {r.band: (r.lower, r.upper, r.n) for r in SC.band_table(df).collect()}
     assert got == {"<540": (None, 540.0, 1), "540-579": (540.0, 580.0, 1), "660-699": (660.0, 700.0, 1),
                    "700+": (700.0, None, 1)}
+
+
+def test_decline_reasons_match_brute_force(spark, mid_dir, given):
+    loans, card = given
+    factor, wide, scores, bins = _brute(mid_dir, card)
+    k = len(card.features)
+    best = bins.groupby("feature").points.max()
+    declined = scores[scores.score <= 580].loan_id
+    want = {}
+    for loan in declined:
+        gaps = []
+        for f in card.features:
+            pts = np.round(-(card.coefficients[f] * wide.loc[loan, f] + card.intercept / k) * factor)
+            gap = int(best[f] - pts)
+            if gap > 0:
+                gaps.append((-gap, f))
+        for i, (g, f) in enumerate(sorted(gaps)[:3]):
+            want[(loan, i + 1)] = (f, -g)
+    got = {(r.loan_id, r.reason_rank): (r.feature, r.shortfall)
+           for r in SC.declined_reasons(loans, card).collect()}
+    assert got == want
+    assert len(got) > 0
