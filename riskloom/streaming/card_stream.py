@@ -105,43 +105,59 @@ def _window_features(ts: np.ndarray, amounts: np.ndarray, at: np.ndarray):
 
 
 def velocity_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful velocity per card: merge new payments, re-emit every payment whose windows changed."""
+    """Stateful velocity per card: merge new payments, re-emit every payment whose windows changed.
+
+    Works on NumPy arrays: a micro-batch touches many cards, so the per-card cost is kept to
+    a few array operations.
+    """
     if state.hasTimedOut:
         state.remove()
         return
     if state.exists:
         ids, ts, amts, version = state.get
-        old = pd.DataFrame({"transaction_id": list(ids), "t_us": list(ts), "amount": list(amts)})
+        o_id = np.asarray(list(ids), dtype=object)
+        o_t = np.asarray(list(ts), dtype="int64")
+        o_a = np.asarray(list(amts), dtype="float64")
         version = int(version)
     else:
-        old = pd.DataFrame({"transaction_id": pd.Series([], dtype=object), "t_us": pd.Series([], dtype="int64"),
-                            "amount": pd.Series([], dtype="float64")})
+        o_id, o_t, o_a = np.empty(0, dtype=object), np.empty(0, dtype="int64"), np.empty(0, dtype="float64")
         version = 0
-    new = pd.concat([b[["transaction_id", "t_us", "amount"]] for b in batches], ignore_index=True)
+    frames = [b for b in batches if len(b)]
+    new = frames[0] if len(frames) == 1 else (pd.concat(frames, ignore_index=True) if frames else None)
     watermark = state.getCurrentWatermarkMs() * 1000
-    new = new[new["t_us"] >= watermark - DAY_US]
-    new = new.drop_duplicates("transaction_id")
-    new = new[~new["transaction_id"].isin(set(old["transaction_id"]))]
+    if new is not None:
+        n_id = new["transaction_id"].to_numpy(dtype=object)
+        n_t = new["t_us"].to_numpy(dtype="int64")
+        n_a = new["amount"].to_numpy(dtype="float64")
+        fresh = n_t >= watermark - DAY_US
+        if len(o_id):
+            seen = set(o_id.tolist())
+            fresh &= np.fromiter((i not in seen for i in n_id), dtype=bool, count=len(n_id))
+        n_id, n_t, n_a = n_id[fresh], n_t[fresh], n_a[fresh]
+        _, first = np.unique(n_id.astype(str), return_index=True)
+        first.sort()
+        n_id, n_t, n_a = n_id[first], n_t[first], n_a[first]
+    else:
+        n_id, n_t, n_a = np.empty(0, dtype=object), np.empty(0, dtype="int64"), np.empty(0, dtype="float64")
     version += 1
-    allrows = pd.concat([old, new], ignore_index=True).sort_values(["t_us", "transaction_id"], kind="mergesort")
-    ts_all = allrows["t_us"].to_numpy(dtype="int64")
-    amt_all = allrows["amount"].to_numpy(dtype=float)
-    if len(new):
-        lo = new["t_us"].min()
-        hi = new["t_us"].max() + DAY_US
-        touched = allrows[(allrows["t_us"] >= lo) & (allrows["t_us"] <= hi)]
-        c1, c24, s24 = _window_features(ts_all, amt_all, touched["t_us"].to_numpy(dtype="int64"))
-        yield pd.DataFrame({"transaction_id": touched["transaction_id"].to_numpy(),
-                            "customer_id": np.full(len(touched), int(key[0]), dtype="int64"),
-                            "t_us": touched["t_us"].to_numpy(dtype="int64"),
-                            "txn_count_1h": c1.astype("int64"), "txn_count_24h": c24.astype("int64"),
-                            "amount_sum_24h": s24.astype(float),
-                            "version": np.full(len(touched), version, dtype="int64")})
-    keep = allrows[allrows["t_us"] >= watermark - DAY_US]
-    state.update((keep["transaction_id"].tolist(), keep["t_us"].astype("int64").tolist(),
-                  keep["amount"].astype(float).tolist(), version))
-    if len(keep):
-        state.setTimeoutTimestamp(int(keep["t_us"].max() // 1000) + 24 * 3600 * 1000 + 1)
+    all_id = np.concatenate([o_id, n_id])
+    all_t = np.concatenate([o_t, n_t])
+    all_a = np.concatenate([o_a, n_a])
+    order = np.lexsort((all_id.astype(str), all_t))
+    all_id, all_t, all_a = all_id[order], all_t[order], all_a[order]
+    if len(n_id):
+        touched = (all_t >= n_t.min()) & (all_t <= n_t.max() + DAY_US)
+        at = all_t[touched]
+        c1, c24, s24 = _window_features(all_t, all_a, at)
+        yield pd.DataFrame({"transaction_id": all_id[touched],
+                            "customer_id": np.full(len(at), int(key[0]), dtype="int64"),
+                            "t_us": at, "txn_count_1h": c1.astype("int64"), "txn_count_24h": c24.astype("int64"),
+                            "amount_sum_24h": s24.astype("float64"),
+                            "version": np.full(len(at), version, dtype="int64")})
+    keep = all_t >= watermark - DAY_US
+    state.update((all_id[keep].tolist(), all_t[keep].tolist(), all_a[keep].tolist(), version))
+    if keep.any():
+        state.setTimeoutTimestamp(int(all_t[keep].max() // 1000) + 24 * 3600 * 1000 + 1)
 
 
 def velocity_stream(stream: DataFrame) -> DataFrame:
