@@ -29,9 +29,15 @@ def current_scores(scores: DataFrame, models: list[str] | None = None) -> DataFr
 
     Columns: model_name, entity_id, score_id, score, baseline_score, scored_at.
     """
+    latest = F.max(F.struct("scored_at", "score_id", "score", "baseline_score")).alias("w")
+    if models is not None and len(models) == 1:
+        # One model: key by entity alone, so the result is hash-partitioned by entity_id and a
+        # following join on the entity key reuses that partitioning instead of shuffling again.
+        return (scores.where(F.col("model_name") == F.lit(models[0])).groupBy("entity_id").agg(latest)
+                .select(F.lit(models[0]).alias("model_name"), "entity_id", "w.score_id", "w.score",
+                        "w.baseline_score", "w.scored_at"))
     if models is not None:
         scores = scores.where(F.col("model_name").isin(models))
-    latest = F.max(F.struct("scored_at", "score_id", "score", "baseline_score")).alias("w")
     return (scores.groupBy("model_name", "entity_id").agg(latest)
             .select("model_name", "entity_id", "w.score_id", "w.score",
                     "w.baseline_score", "w.scored_at"))
