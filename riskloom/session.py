@@ -3,8 +3,8 @@
 Two rules keep every job safe at cluster scale:
 
 * Only results with a proven size bound reach the Spark driver. ``freeze`` collects
-  at most ``max_rows`` rows and raises otherwise, then hands the rows back as a
-  local relation that Spark broadcasts on its own (its size is known exactly).
+  at most ``max_rows`` rows and raises otherwise, then hands the rows back as a small
+  relation that callers join with an explicit broadcast (its row count is checked).
 * Long lineages are cut with a reliable ``checkpoint()`` into the shared folder the
   cluster names in ``spark.checkpoint.dir``. When no checkpoint folder is set the
   result is persisted instead, which survives executor loss by recomputation.
@@ -56,7 +56,8 @@ def freeze(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     The bound is checked: more than ``max_rows`` rows raises ``TooLargeToFreeze``
     instead of flooding the Spark driver. A frozen relation is evaluated once, so
     every branch of a plan that uses it sees the same values (quantile cuts,
-    offsets, edges), and Spark broadcasts it because its size is known.
+    offsets, edges); joins against it use ``broadcast`` (see ``small_join``), which is
+    safe because its row count is bounded here.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
