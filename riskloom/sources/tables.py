@@ -1,7 +1,7 @@
 """Declared schemas of the risk book tables and typed readers.
 
 Every table is read with an explicit schema, so a file that drifts from the
-contract fails loudly at the scan instead of changing types downstream. Parquet
+declared schema fails loudly at the scan instead of changing types downstream. Parquet
 scans keep predicate pushdown and column pruning; CSV uses the same schemas.
 """
 

@@ -1,4 +1,4 @@
-"""Models: the logistic mapping against an independent Newton solve, contract properties of the
+"""Models: the logistic mapping against an independent Newton solve, the required properties of the
 PD, LGD and batch-scoring reports, and saved models that score the same after loading."""
 
 import numpy as np
