@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.prefix import row_ranks
-from ..session import materialize
+from ..session import TooLargeToFreeze, freeze, materialize
 
 LINK_ATTRIBUTES = ["device_id", "ip_address", "phone"]
 
@@ -38,13 +38,35 @@ def attribute_holders(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTR
             .select("account_id", "p.attr", "p.value").where(F.col("value").isNotNull()))
 
 
+def linking_holders(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
+                    min_holders: int = 2, max_holders: int = 100, max_hot_values: int = 100_000) -> DataFrame:
+    """(account_id, attr, value) rows of values held by ``min_holders`` to ``max_holders`` accounts.
+
+    Holder counts are a partial aggregate, so a value held by a third of all accounts costs
+    nothing extra there. Hot values (more than ``max_holders`` holders) are then removed with
+    a broadcast anti-join when at most ``max_hot_values`` of them exist, so their rows are never
+    shuffled by value; beyond that bound a shuffled semi-join keeps the linking values (AQE
+    splits a skewed partition). Either way every value left carries at most ``max_holders`` rows.
+    """
+    holders = attribute_holders(accounts, attributes)
+    counts = holders.groupBy("attr", "value").agg(F.count(F.lit(1)).alias("__k"))
+    try:
+        hot = freeze(counts.where(F.col("__k") > max_holders).select("attr", "value"), max_hot_values)
+    except TooLargeToFreeze:
+        linking = counts.where((F.col("__k") >= min_holders) & (F.col("__k") <= max_holders))
+        return holders.join(linking.select("attr", "value"), on=["attr", "value"], how="left_semi")
+    kept = holders.join(F.broadcast(hot), on=["attr", "value"], how="left_anti")
+    if min_holders <= 2:
+        # A value held once cannot link two accounts; it drops out when pairs or hubs are formed.
+        return kept
+    small = counts.where(F.col("__k") < min_holders).select("attr", "value")
+    return kept.join(small, on=["attr", "value"], how="left_anti")
+
+
 def shared_attribute_edges(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
                            min_holders: int = 2, max_holders: int = 100) -> DataFrame:
     """(src, dst, weight) for every linked pair, src < dst; weight = attributes shared."""
-    holders = attribute_holders(accounts, attributes)
-    counts = holders.groupBy("attr", "value").agg(F.count(F.lit(1)).alias("__k"))
-    linking = counts.where((F.col("__k") >= min_holders) & (F.col("__k") <= max_holders)).select("attr", "value")
-    members = holders.join(linking, on=["attr", "value"], how="left_semi")
+    members = linking_holders(accounts, attributes, min_holders, max_holders)
     a = members.select("attr", "value", F.col("account_id").alias("src"))
     b = members.select("attr", "value", F.col("account_id").alias("dst"))
     pairs = a.join(b, on=["attr", "value"], how="inner").where(F.col("src") < F.col("dst"))
@@ -59,10 +81,10 @@ def hub_edges(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
     instead of holders * (holders - 1) / 2, so connected components iterate over a
     linear-size edge set. Hot values are dropped by the same holder limit.
     """
-    holders = attribute_holders(accounts, attributes)
+    holders = linking_holders(accounts, attributes, min_holders, max_holders)
     hubs = (holders.groupBy("attr", "value")
             .agg(F.count(F.lit(1)).alias("__k"), F.min("account_id").alias("__hub"))
-            .where((F.col("__k") >= min_holders) & (F.col("__k") <= max_holders))
+            .where(F.col("__k") >= min_holders)
             .select("attr", "value", "__hub"))
     return (holders.join(hubs, on=["attr", "value"], how="inner")
             .where(F.col("account_id") != F.col("__hub"))
