@@ -28,7 +28,12 @@ def _reasons(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _split_valid(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
-    tagged = materialize(df.withColumn("__reason", _reasons(checks)))
+    """(rows passing every check, failing rows with their reasons).
+
+    Both sides are lazy filters of the same deterministic scan: writing the two tables
+    scans the source twice (pruned, with pushed filters) instead of staging a full copy.
+    """
+    tagged = df.withColumn("__reason", _reasons(checks))
     good = tagged.where(F.col("__reason").isNull()).drop("__reason")
     bad = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     return good, bad
