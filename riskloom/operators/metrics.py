@@ -140,7 +140,12 @@ def classifier_report(ladder: DataFrame, threshold: float = 0.5, group_cols: Seq
     group_cols = list(group_cols)
     summ = ranking_summary(ladder, group_cols)
     conf = confusion_counts(ladder, threshold, group_cols)
-    j = summ.join(conf, on=group_cols, how="inner") if group_cols else summ.crossJoin(conf)
+    if group_cols:
+        j = summ.join(conf, on=group_cols, how="inner")
+    else:
+        # Both sides are single whole-input aggregates; join them on a constant key.
+        j = (summ.withColumn("__one", F.lit(1)).join(conf.withColumn("__one", F.lit(1)), on="__one")
+             .drop("__one"))
     precision = _zero_div(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = _zero_div(F.col("tp"), F.col("tp") + F.col("fn"))
     f1 = F.when(precision + recall == 0, F.lit(0.0)).otherwise(2 * precision * recall / (precision + recall))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
-from ..session import materialize, scalar
+from ..session import collect_small, freeze, materialize, scalar
 from ..sources import tables
 
 
@@ -105,3 +105,43 @@ def fraud_ring_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         G.account_features(g.accounts, g.edges, g.components).write.mode("overwrite").parquet(
             f"{out_dir}/account_features")
     return out
+
+
+GRAPH_HISTOGRAM_FEATURES = ["degree", "weighted_degree", "component_size"]
+
+
+def graph_feature_histogram(spark: SparkSession, base_dir: str, bins: int = 15) -> DataFrame:
+    """Equal-width histograms of degree, weighted degree and group size, split by label.
+
+    Each feature's range (min to max over all accounts) is shared by fraud and legitimate
+    accounts, so the two label histograms line up bin for bin; the last bin holds the
+    maximum and a constant feature puts every account in bin 0. One row per (feature,
+    is_fraud, bin) for every bin, with lower and upper edges and the count.
+    """
+    g = _graph(spark, base_dir)
+    feats = G.account_features(g.accounts, g.edges, g.components)
+    long = feats.select("is_fraud", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        for f in GRAPH_HISTOGRAM_FEATURES])).alias("p")).select("is_fraud", "p.feature", "p.value")
+    long = materialize(long.where(F.col("value").isNotNull()))
+    ranges = freeze(long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")), 100)
+    width = (F.col("hi") - F.col("lo")) / bins
+    x = F.col("value")
+
+    def edge(i):
+        return F.when(i >= bins, F.col("hi")).otherwise(F.col("lo") + i * width)
+
+    # The bin is the number of inner edges at or below the value (edges lo + i * width).
+    inner = F.sequence(F.lit(1), F.lit(bins - 1))
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
+        F.size(F.filter(inner, lambda i: edge(i) <= x)))
+    counted = (long.join(F.broadcast(ranges), on="feature")
+               .groupBy("feature", "is_fraud", b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
+    labels = sorted(r["is_fraud"] for r in collect_small(long.select("is_fraud").distinct(), 100))
+    grid = (ranges.select("feature", "lo", "hi",
+                          F.explode(F.array(*[F.lit(v) for v in labels])).alias("is_fraud"))
+            .select("feature", "is_fraud", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
+    j = grid.join(counted, on=["feature", "is_fraud", "bin"], how="left")
+    return j.select("feature", F.col("is_fraud").cast("int"), F.col("bin").cast("int"),
+                    edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
+                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))

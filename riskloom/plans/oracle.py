@@ -41,6 +41,7 @@ DEPENDS = {
     "graph_summary": ["account_graph_features"],
     "ring_features_leave_one_out": ["account_graph_features"],
     "fraud_ring_job": ["connected_components"],
+    "graph_feature_histogram": ["account_graph_features"],
     "validation_suite": ["pd_scored_loans"],
     "model_comparison": ["validation_suite"],
     "vintage_monitoring": ["pd_scored_loans"],

@@ -76,7 +76,8 @@ def test_no_edges(spark):
     ("shared_attribute_edges", ["src", "dst"]), ("connected_components", ["account_id"]),
     ("account_graph_features", ["account_id"]), ("suspicious_rings", ["n_rings"]),
     ("component_scores", ["component_id"]), ("graph_summary", ["is_fraud"]),
-    ("ring_features_leave_one_out", ["account_id"]), ("fraud_ring_job", ["component_id"])])
+    ("ring_features_leave_one_out", ["account_id"]), ("fraud_ring_job", ["component_id"]),
+    ("graph_feature_histogram", ["feature", "is_fraud", "bin"])])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, key, folder):
     path = os.path.join(data_root, folder)
