@@ -91,23 +91,31 @@ def hub_edges(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
             .select(F.col("__hub").alias("src"), F.col("account_id").alias("dst")).distinct())
 
 
+def _closest(edges: DataFrame) -> DataFrame:
+    """(u, v, low) for (u, v) edges: low is the smallest v of u.
+
+    The minimum is checkpointed before the join. Both sides are then plain shuffles, so Spark
+    splits the partition of a node with very many neighbours; with an aggregate below the join
+    it could not.
+    """
+    lowest = materialize(edges.groupBy("u").agg(F.min("v").alias("low")))
+    return edges.join(lowest, on="u")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's closed neighbourhood."""
-    sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    mins = sym.groupBy("u").agg(F.min("v").alias("__m"))
-    j = sym.join(mins, on="u").withColumn("__m", F.least(F.col("u"), F.col("__m")))
-    return j.where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("__m").alias("b")).distinct()
+    return (_closest(both).where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.least("u", "low").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    mins = oriented.groupBy("u").agg(F.min("v").alias("__m"))
-    j = oriented.join(mins, on="u")
-    moved = j.where(F.col("v") != F.col("__m")).select(F.col("v").alias("a"), F.col("__m").alias("b"))
-    own = j.select(F.col("u").alias("a"), F.col("__m").alias("b"))
-    return moved.unionByName(own).distinct()
+    # Every edge (a, b) has a > b, so u's own link is the row where v is the lowest.
+    j = _closest(edges.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    return j.select(F.when(F.col("v") == F.col("low"), F.col("u")).otherwise(F.col("v")).alias("a"),
+                    F.col("low").alias("b")).distinct()
 
 
 def component_parents(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -118,13 +126,11 @@ def component_parents(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     cur = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                       .where(F.col("a") != F.col("b")).distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur))
-        nxt = materialize(nxt.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
-            # Converged: every edge points a node at its component's smallest node.
+        # Settled: each node has one edge, to a node that has none of its own.
+        twice = cur.groupBy("a").count().where("count > 1").select("a")
+        if cur.select("b").join(cur.select(F.col("a").alias("b")), "b", "left_semi").unionAll(twice).isEmpty():
             return cur.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        cur = materialize(_small_star(materialize(_large_star(cur))))
     raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
 
 

@@ -12,38 +12,36 @@ Two rules keep every job safe at cluster scale:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, or None when unset."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir``. Where that is unset, a session in local mode gets a
+    temporary folder of its own; on a cluster it is an error, since executors share no local disk.
+    """
+    context = spark.sparkContext
+    found = context.getCheckpointDir()
     if found:
         return found
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    return None
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="riskloom-checkpoints-")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
-
-    Uses a reliable checkpoint when the session has a checkpoint folder, else
-    persists to memory and disk. Either way the result is computed eagerly.
-    """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """Compute ``df`` once and cut its lineage with a checkpoint in the shared folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class TooLargeToFreeze(ValueError):
@@ -87,16 +85,7 @@ def small_join(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for the outputs of one run of job ``name`` on shared storage.
 
-    Uses the session's ``riskloom.output.dir`` when set, else a run folder beside the
-    shared checkpoints, else the warehouse folder (shared storage on a cluster).
+    Below the session's ``riskloom.output.dir`` when set, else below the shared checkpoint folder.
     """
-    import uuid
-
-    base = spark.conf.get("riskloom.output.dir", None)
-    if not base:
-        ck = checkpoint_dir(spark)
-        if ck:
-            base = ck.rstrip("/") + "/riskloom-runs"
-        else:
-            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/riskloom-runs"
+    base = spark.conf.get("riskloom.output.dir", None) or checkpoint_dir(spark) + "/riskloom-runs"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
