@@ -184,11 +184,12 @@ def repeats_removed(docs: DataFrame, length: int = 400, shard_bytes: int = 1 <<
 
     def stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                body = text.encode()
-                name, content, start, strings, again = stretches(body, length)
-                yield pd.DataFrame({"digest": hashlib.md5(body).digest(), "name": name, "content": content,
-                                    "start": start, "strings": strings, "again": again})
+            bodies = [text.encode() for text in batch["text"]]
+            found = [stretches(body, length) for body in bodies]
+            digests = np.array([hashlib.md5(body).digest() for body in bodies], object)
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 5
+            yield pd.DataFrame({"digest": np.repeat(digests, [len(f[0]) for f in found]),
+                                **dict(zip(["name", "content", "start", "strings", "again"], columns))})
 
     every = written(texts.mapInPandas(
         stretch, "digest binary, name long, content long, start int, strings int, again boolean"), "stretches")
