@@ -18,11 +18,13 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .columns import computed
+
 WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -124,13 +126,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, s
     for items in blocks(benchmark, shortest):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def run(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame([(doc, *hit) for doc, text in zip(batch["doc_id"], batch["text"])
-                                    for hit in shared.value.found_in(text, coverage)],
-                                   columns=["doc_id", "item_id", "coverage", "n_tiles"])
+        def run(texts: list, shared: Broadcast = shared) -> list[tuple]:
+            return [([dict(zip(("item_id", "coverage", "n_tiles"), hit)) for hit in shared.value.found_in(t, coverage)],)
+                    for t in texts]
 
-        own = docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, item_id {kind}, coverage double, n_tiles int")
+        own = computed(docs.select("doc_id", "text"), "text",
+                       f"hits array<struct<item_id: {kind}, coverage: double, n_tiles: int>>", run)
+        own = own.select("doc_id", F.inline("hits"))
         found = own if found is None else found.unionByName(own)
     return found
 
@@ -140,7 +142,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
     for items in blocks(benchmark, shortest):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array([not shared.value.found_in(t, coverage) for t in batch["text"].to_pylist()],
                                             pa.bool_()))

@@ -16,12 +16,12 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import collect_small
+from .columns import computed
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BITS = 17
@@ -175,13 +175,8 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; only ``text`` is looked at."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = label_all(batch["text"], shared.value)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [f[0] for f in found],
-                                "score": [f[1] for f in found]})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return computed(docs.select("doc_id", "text"), "text", "lang_pred string, score double",
+                    lambda texts: label_all(texts, shared.value))
 
 
 def identified(docs: DataFrame, model: dict) -> DataFrame:

@@ -20,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .columns import computed
 from .storage import written
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,14 +38,12 @@ def tokenized(docs: DataFrame, ranks: bytes, end: int = 1) -> DataFrame:
 
     ``ranks`` is the content of a vocabulary file with a base64 token and its rank in each line.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(texts: list) -> list[tuple]:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        for batch in batches:
-            ids = [np.array([*encode(t or ""), end], "<u2").tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+        return [(np.array([*encode(t or ""), end], "<u2").tobytes(),) for t in texts]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, ids binary")
+    return computed(docs.select(F.col("doc_id").cast("long"), "text"), "text", "ids binary", run)
 
 
 def document_frequencies(tokens: DataFrame) -> np.ndarray:
@@ -143,10 +143,10 @@ def packed(docs: DataFrame, ranks: bytes, window: int = 2048, query_terms: int =
     total = max(1, int(frequency.max()))  # the end token is in every document
     idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
 
-        def close(names: list, texts: list[np.ndarray]) -> pd.DataFrame:
+        def close(names: list, texts: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal number
             rows = []
             for sequence in pack_shard(texts, idf, window, query_terms):
@@ -156,12 +156,13 @@ def packed(docs: DataFrame, ranks: bytes, window: int = 2048, query_terms: int =
                     rows.append((names[i], start, length, crc, len(texts[i]), number, offset))
                     offset += length
                 number += 1
-            return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+                                              [c.split()[0] for c in PIECES.split(", ")])
 
         names, texts, size = [], [], 0
         for batch in batches:
-            for name, ids in zip(batch["doc_id"], batch["ids"]):
-                names.append(None if pd.isna(name) else int(name))
+            for name, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
+                names.append(name)
                 texts.append(np.frombuffer(ids, "<u2"))
                 size += len(texts[-1])
                 if size >= shard_tokens:
@@ -170,7 +171,7 @@ def packed(docs: DataFrame, ranks: bytes, window: int = 2048, query_terms: int =
         if texts:
             yield close(names, texts)
 
-    return tokens.mapInPandas(run, PIECES)
+    return tokens.mapInArrow(run, PIECES)
 
 
 def vocabulary(folder: str | None = None) -> bytes:

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from .columns import computed
+
 WINDOW = 3
 LEAST = 80
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|$)
@@ -97,9 +97,5 @@ def main_text(page: str | None) -> str:
 
 def extracted(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"],
-                                "text": [main_text(p) for p in batch["html"]]})
-
-    return pages.select("page_id", "url", "html").mapInPandas(run, "page_id long, url string, text string")
+    return computed(pages.select("page_id", "url", "html"), "html", "text string",
+                    lambda found: [(main_text(p),) for p in found])

@@ -14,13 +14,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import collect_small
+from .columns import computed
 
 SYMBOLS = "#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
@@ -59,13 +58,8 @@ def counts(text: str | None) -> tuple[int, ...]:
 
 def measured(docs: DataFrame, stratum: str) -> DataFrame:
     """(doc_id, stratum), the counts, the rules' values and ``base_failed`` for every row."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = pd.DataFrame([counts(t) for t in batch["text"]], columns=COUNTS)
-            yield pd.concat([batch[["doc_id", "stratum"]].reset_index(drop=True), found], axis=1)
-
     rows = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "text")
-    found = rows.mapInPandas(run, "doc_id long, stratum string, " + ", ".join(f"{c} long" for c in COUNTS))
+    found = computed(rows, "text", ", ".join(f"{c} long" for c in COUNTS), lambda texts: [counts(t) for t in texts])
     values = {name: F.when(F.col("n_words") > 0, F.expr(rule)).otherwise(0.0) for name, rule in RULES.items()}
     return found.withColumns(values).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))

@@ -16,16 +16,14 @@ takes part, and gets the smallest ``doc_id`` of its group (null if there is none
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_parents
 from ..session import materialize
+from .columns import computed
 from .storage import written
 
 BITS = 64
@@ -48,12 +46,10 @@ def simhash(text: str | None, width: int = 3, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
     """(doc_id, fingerprint) for every row; the fingerprint's bits are held in a signed long."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([simhash(t, width) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found.view(np.int64)})
+    def run(texts: list) -> list[tuple]:
+        return [(f - (f >> (BITS - 1) << BITS),) for f in (simhash(t, width) for t in texts)]
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return computed(docs.select(F.col("doc_id").cast("long"), "text"), "text", "fingerprint long", run)
 
 
 def covering_masks(radius: int) -> list[int]:

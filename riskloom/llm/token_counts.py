@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
 from os.path import commonprefix
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from .columns import computed
+
 SPACE = "▁"
 
 
@@ -52,11 +52,9 @@ def token_counts(docs: DataFrame, pieces: list[str]) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row of ``docs`` (doc_id, text)."""
     scores = piece_scores(pieces)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [Counter((t or "").split(" ")) if t else Counter() for t in batch["text"]]
-            counts = count_all([SPACE + w for w in set().union(*texts)], scores)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [t.total() for t in texts],
-                                "n_tokens": [sum(n * counts[SPACE + w] for w, n in t.items()) for t in texts]})
+    def run(texts: list) -> list[tuple]:
+        words = [Counter(t.split(" ")) if t else Counter() for t in texts]
+        counts = count_all([SPACE + w for w in set().union(*words)], scores)
+        return [(own.total(), sum(n * counts[SPACE + w] for w, n in own.items())) for own in words]
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_words long, n_tokens long")
+    return computed(docs.select("doc_id", "text"), "text", "n_words long, n_tokens long", run)

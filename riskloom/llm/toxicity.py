@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import collect_small
+from .columns import computed
 from .storage import written
 
 WORD = re.compile(r"\w+")
@@ -67,8 +68,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 3.0
         return {"": 0.0, "K": 1.0}
     bad, good = total["bad"], total["good"]
     alpha = prior * (F.col("bad") + F.col("good")) / (bad + good)
-    in_bad, in_good = (F.col("bad") + alpha) / (bad + prior), (F.col("good") + alpha) / (good + prior)
-    odds = F.log(in_bad / (1 - in_bad)) - F.log(in_good / (1 - in_good))
+    odds = (F.log((F.col("bad") + alpha) / (bad + prior - F.col("bad") - alpha + 1))
+            - F.log((F.col("good") + alpha) / (good + prior - F.col("good") - alpha + 1)))
     error = F.sqrt(1 / (F.col("bad") + alpha) + 1 / (F.col("good") + alpha))
     ratio = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     marked = counts.where("term != ''").where((odds / error > z) & (ratio >= least))
@@ -129,19 +130,16 @@ def score(docs: DataFrame, ratios: dict[str, float]) -> DataFrame:
     """(doc_id, score, segments): segments has (first, last, score, expected) for each toxic passage."""
     k = ratios["K"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(texts: list) -> list[tuple]:
         known: dict[str, float] = {}
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                n, found = toxic_segments(text, ratios, known)
-                passages = [(first, last, s, k * n * math.exp(-s)) for first, last, s in found]
-                # Independent passages: the sum of their scores beyond what length explains.
-                expected = k * n * math.exp(-sum(s for _, _, s in found)) if found else math.inf
-                rows.append((math.exp(-expected), [dict(zip(("first", "last", "score", "expected"), p)) for p in passages]))
-            if len(known) > 1_000_000:  # a cache: forgetting only costs time
-                known.clear()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [r[0] for r in rows], "segments": [r[1] for r in rows]})
-
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, score double, segments array<struct<first: int, last: int, score: double, expected: double>>")
+        rows = []
+        for text in texts:
+            n, found = toxic_segments(text, ratios, known)
+            # Passages add up: together they are as unlikely as one with the sum of their scores.
+            expected = k * n * math.exp(-sum(s for _, _, s in found)) if found else math.inf
+            rows.append((math.exp(-expected), [{"first": first, "last": last, "score": s, "expected": k * n * math.exp(-s)}
+                                               for first, last, s in found]))
+        return rows
+
+    return computed(docs.select("doc_id", "text"), "text", "score double, "
+                    "segments array<struct<first: int, last: int, score: double, expected: double>>", run)
