@@ -1,185 +1,62 @@
-"""Exact running totals without a single-task window.
+"""Exact running totals and ranks without a single-task window.
 
-A window ordered over a whole table (or over one large group) runs in one task
-and holds every row of that group. ``running_totals`` keeps the answer exact but
-spreads the work:
+A window ordered over a whole table (or over one large group) runs in one task and holds every
+row of that group. ``running_totals`` gives the same answer in three distributed steps:
 
-1. One aggregate pass finds, per group, the row count, the column totals and
-   approximate quantile cuts of the first ordering key.
-2. Rows are assigned to order-preserving buckets by those cuts (ties on the key
-   always share a bucket). A second aggregate gives per-bucket totals, whose
-   exclusive running sums (bucket offsets) are tiny and computed on the frozen
-   result.
-3. The running window runs within (group, bucket) and the bucket offset is added.
-
-The cuts only affect balance, never the result. Small groups skip the bucketing.
+1. Rows are range-partitioned by the group and the *full* sort key. Rows that tie on the first
+   key still spread over partitions by the next one. Spark sizes the partitions from the data.
+2. Each (group, partition) is summed. There are about as many of these sums as partitions and
+   groups, and their exclusive running totals are the partitions' offsets.
+3. The running window works within (group, partition), and the offset is added.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..session import collect_small
-
-MAX_BUCKETS = 256
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _order_exprs(order: Sequence[tuple[str, bool]]):
-    out = []
-    for name, ascending in order:
-        out.append(F.col(name).asc() if ascending else F.col(name).desc())
-    return out
-
-
-def _sum_type(dt: T.DataType) -> T.DataType:
-    """Type of ``sum`` over a column: long for integers, double otherwise."""
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return T.LongType()
-    return T.DoubleType()
 
-
-def _numeric_key(df: DataFrame, key: str):
-    """The ordering key as a double (timestamps as microseconds, dates as days)."""
-    dt = df.schema[key].dataType
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(key).cast("timestamp")).cast("double")
-    if isinstance(dt, T.DateType):
-        return F.unix_date(F.col(key)).cast("double")
-    return F.col(key).cast("double")
+from ..session import materialize
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[str, bool]],
                    value_cols: Sequence[str], *, prefix: str = "cum_", totals_prefix: str = "total_",
-                   rows_per_bucket: int = ROWS_PER_BUCKET, max_groups: int = 10_000,
                    row_count_col: str | None = None) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` within ``group_cols`` in ``order``.
 
-    ``order`` is a list of (column, ascending). The first key must be numeric, date or
-    timestamp and non-NULL; the full key should be unique within a group (ties are
-    summed in an arbitrary order otherwise). Adds ``cum_<v>`` and ``total_<v>`` for each
-    value column, and ``row_count_col`` (the group's row count) when named.
-
-    The input is scanned three times; pass an aggregated or materialized frame.
+    ``order`` is a list of (column, ascending). The full key should be unique within a group (ties
+    are summed in an arbitrary order otherwise). Adds ``cum_<v>`` and ``total_<v>`` for each value
+    column, and ``row_count_col`` (the group's row count) when named.
     """
-    group_cols = list(group_cols)
-    value_cols = list(value_cols)
-    key, key_asc = order[0]
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-
-    aggs = [F.count(F.lit(1)).alias("__rt_n")]
-    aggs += [F.sum(F.col(v)).alias(f"__tot_{v}") for v in value_cols]
-    keyx = _numeric_key(df, key)
-    aggs.append(F.percentile_approx(keyx, probs, 10_000).alias("__cuts"))
-    if group_cols:
-        stats_rows = collect_small(df.groupBy(*group_cols).agg(*aggs), max_groups)
-    else:
-        stats_rows = collect_small(df.agg(*aggs), 1)
-
-    spark = df.sparkSession
-    # Choose per-group cuts: enough buckets to keep each under rows_per_bucket.
-    stat_records = []
-    any_buckets = False
-    for r in stats_rows:
-        n = r["__rt_n"]
-        nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-        cuts: list[float] = []
-        if nb > 1 and r["__cuts"]:
-            all_cuts = r["__cuts"]
-            picked = [all_cuts[round(i * MAX_BUCKETS / nb) - 1] for i in range(1, nb)]
-            cuts = sorted(set(c for c in picked if c is not None))
-            any_buckets = any_buckets or bool(cuts)
-        rec = [r[g] for g in group_cols] + [cuts] + [r[f"__tot_{v}"] for v in value_cols] + [n]
-        stat_records.append(rec)
-
-    x = keyx
-
-    def bucket_of(cuts_col):
-        # Number of cuts strictly before x in the ordering direction.
-        if key_asc:
-            return F.size(F.filter(cuts_col, lambda c: c < x))
-        return F.size(F.filter(cuts_col, lambda c: c > x))
-
-    stat_schema = T.StructType(
-        [df.schema[g] for g in group_cols]
-        + [T.StructField("__cuts", T.ArrayType(T.DoubleType()))]
-        + [T.StructField(f"__tot_{v}", _sum_type(df.schema[v].dataType)) for v in value_cols]
-        + [T.StructField("__rt_n", T.LongType())])
-    fixed = []
-    for rec in stat_records:
-        vals = list(rec)
-        for i, v in enumerate(value_cols):
-            pos = len(group_cols) + 1 + i
-            if vals[pos] is not None:
-                vals[pos] = float(vals[pos]) if isinstance(stat_schema[pos].dataType, T.DoubleType) else int(vals[pos])
-        fixed.append(vals)
-
-    if group_cols:
-        stats = spark.createDataFrame(fixed, stat_schema)
-        with_stats = df.join(F.broadcast(stats), on=group_cols, how="inner")
-    else:
-        rec = fixed[0] if fixed else [[]] + [None] * len(value_cols) + [0]
-        with_stats = df.select("*", F.lit(rec[0]).cast("array<double>").alias("__cuts"),
-                               *[F.lit(rec[1 + i]).alias(f"__tot_{v}") for i, v in enumerate(value_cols)],
-                               F.lit(rec[-1]).cast("long").alias("__rt_n"))
-    bucketed = with_stats.withColumn("__bucket", bucket_of(F.col("__cuts")))
-
-    part = group_cols + ["__bucket"]
-    w = (Window.partitionBy(*part).orderBy(*_order_exprs(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    if any_buckets:
-        bucket_tot = (bucketed.groupBy(*part)
-                      .agg(*[F.sum(F.col(v)).alias(f"__b_{v}") for v in value_cols]))
-        brows = collect_small(bucket_tot, max_groups * MAX_BUCKETS)
-        by_group: dict[tuple, list] = {}
-        for r in brows:
-            by_group.setdefault(tuple(r[g] for g in group_cols), []).append(r)
-        off_records = []
-        for gkey, rows in by_group.items():
-            rows.sort(key=lambda r: r["__bucket"])
-            running = [0] * len(value_cols)
-            for r in rows:
-                off_records.append(list(gkey) + [r["__bucket"]] + list(running))
-                running = [a + (r[f"__b_{v}"] or 0) for a, v in zip(running, value_cols)]
-        off_schema = T.StructType(
-            [df.schema[g] for g in group_cols]
-            + [T.StructField("__bucket", T.IntegerType())]
-            + [T.StructField(f"__off_{v}", stat_schema[f"__tot_{v}"].dataType) for v in value_cols])
-        off_fixed = []
-        for rec in off_records:
-            vals = list(rec)
-            for i in range(len(value_cols)):
-                pos = len(group_cols) + 1 + i
-                vals[pos] = float(vals[pos]) if isinstance(off_schema[pos].dataType, T.DoubleType) else int(vals[pos])
-            off_fixed.append(vals)
-        offsets = spark.createDataFrame(off_fixed, off_schema)
-        bucketed = bucketed.join(F.broadcast(offsets), on=part, how="left")
-        off = {v: F.coalesce(F.col(f"__off_{v}"), F.lit(0)) for v in value_cols}
-    else:
-        off = {v: F.lit(0) for v in value_cols}
-
-    out = bucketed
-    for v in value_cols:
-        out = out.withColumn(f"{prefix}{v}", F.sum(F.col(v)).over(w) + off[v])
-        out = out.withColumn(f"{totals_prefix}{v}", F.col(f"__tot_{v}"))
-    if row_count_col:
-        out = out.withColumn(row_count_col, F.col("__rt_n"))
-    drop = ["__cuts", "__bucket", "__rt_n"] + [f"__tot_{v}" for v in value_cols]
-    if any_buckets:
-        drop += [f"__off_{v}" for v in value_cols]
-    return out.drop(*drop)
+    group_cols, value_cols = list(group_cols), list(value_cols)
+    keys = [F.col(c).asc() if ascending else F.col(c).desc() for c, ascending in order]
+    # Checkpointed, so that every use below sees the same partition numbers.
+    ranged = materialize(df.repartitionByRange(*[F.col(g).asc() for g in group_cols], *keys)
+                         .withColumn("__part", F.spark_partition_id()))
+    sums = ranged.groupBy(*group_cols, "__part").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(v).alias(f"__sum_{v}") for v in value_cols])
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(sums.select(
+        *[F.col(g).alias(f"__g_{g}") for g in group_cols], F.col("__part").alias("__p"), F.sum("__n").over(group).alias("__n"),
+        *[F.coalesce(F.sum(f"__sum_{v}").over(before), F.lit(0)).alias(f"__before_{v}") for v in value_cols],
+        *[F.sum(f"__sum_{v}").over(group).alias(f"{totals_prefix}{v}") for v in value_cols]))
+
+    same = F.col("__part") == F.col("__p")
+    for g in group_cols:
+        same &= F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    inside = Window.partitionBy(*group_cols, "__part").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(offsets, same).select(
+        *df.columns, *[(F.sum(v).over(inside) + F.col(f"__before_{v}")).alias(f"{prefix}{v}") for v in value_cols],
+        *[F.col(f"{totals_prefix}{v}") for v in value_cols], *([F.col("__n").alias(row_count_col)] if row_count_col else []))
+    return out
 
 
 def row_ranks(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[str, bool]],
-              rank_col: str = "rank", count_col: str | None = None, **kw) -> DataFrame:
+              rank_col: str = "rank", count_col: str | None = None) -> DataFrame:
     """1-based row number within each group in ``order`` (the full key should be unique),
     computed with ``running_totals`` so no group is ranked in one task."""
     one = df.withColumn("__one", F.lit(1).cast("long"))
-    out = running_totals(one, group_cols, order, ["__one"], row_count_col=count_col, **kw)
+    out = running_totals(one, group_cols, order, ["__one"], row_count_col=count_col)
     return out.withColumnRenamed("cum___one", rank_col).drop("__one", "total___one")

@@ -45,7 +45,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     else:
         counts = vals.select(*group_cols, F.col(value_col).cast("double").alias("__v"),
                              F.col(count_col).cast("long").alias("__c"))
-    ladder = running_totals(counts, group_cols, [("__v", True)], ["__c"], max_groups=max_groups)
+    ladder = running_totals(counts, group_cols, [("__v", True)], ["__c"])
     n = F.col("total___c")
     start = F.col("cum___c") - F.col("__c")
     end = F.col("cum___c") - 1

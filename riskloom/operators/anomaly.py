@@ -1,9 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) fitted and applied with Spark.
 
-Fitting needs only ``trees * sample_size`` rows. A bounded sample is drawn and dealt to
-trees by a seeded hash; each tree keeps its ``sample_size`` rows with the smallest hash
-(the per-tree limit runs before the shuffle), and ``groupBy(tree).applyInPandas``
-grows one tree per group. The forest is a few hundred thousand numbers at most,
+Fitting needs at most ``trees * sample_size`` rows, chosen by a seeded hash of their key. That
+pool is broadcast, and tasks grow the trees from it. The forest is a few hundred thousand numbers at most,
 so it is collected and broadcast, and scoring is a vectorised ``mapInPandas`` pass
 with no shuffle.
 
@@ -14,13 +12,12 @@ c(2) = 1) to the depth at which the point reached it. Higher is stranger.
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,41 +106,32 @@ def path_lengths(x: np.ndarray, tree: dict, max_depth: int) -> np.ndarray:
     return depth + average_path(size[at])
 
 
-def _dealt_sample(df: DataFrame, key_col: str, trees: int, sample_size: int, seed: int, n: int) -> DataFrame:
-    """(tree, key, features...) with at most ``sample_size`` rows per tree."""
-    target = int(1.25 * sample_size * trees)
-    if n >= target:
-        base = df.sample(withReplacement=False, fraction=min(1.0, 1.5 * target / max(n, 1)), seed=seed)
-        dealt = base.withColumn("tree", F.pmod(F.xxhash64(F.lit(seed), F.col(key_col)), F.lit(trees)).cast("int"))
-    else:
-        copies = min(trees, math.ceil(target / max(n, 1)))
-        dealt = (df.withColumn("__j", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-                 .withColumn("tree", F.pmod(F.xxhash64(F.lit(seed), F.col(key_col), F.col("__j")),
-                                            F.lit(trees)).cast("int"))
-                 .drop("__j").dropDuplicates(["tree", key_col]))
-    w = Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key_col), F.col("tree")), key_col)
-    return dealt.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= sample_size).drop("__r")
-
-
 def fit_forest(df: DataFrame, key_col: str, feature_cols: Sequence[str], trees: int = 200,
                sample_size: int = 256, max_depth: int = 8, seed: int = 42) -> dict:
-    """Fit an isolation forest on the rows of ``df``; returns a small, picklable forest."""
+    """Fit an isolation forest on the rows of ``df``; returns a small, picklable forest.
+
+    The pool is the ``trees * sample_size`` rows with the smallest seeded hash of their key (all
+    rows if there are fewer), so it doesn't depend on partitioning. Every tree draws
+    min(sample_size, pool) distinct rows from it.
+    """
     feature_cols = list(feature_cols)
-    n = df.count()
-    psi = min(sample_size, max(n, 1))
-    dealt = _dealt_sample(df.select(key_col, *[F.col(c).cast("double").alias(c) for c in feature_cols]),
-                          key_col, trees, sample_size, seed, n)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = int(pdf["tree"].iloc[0])
-        x = pdf.sort_values(key_col)[feature_cols].to_numpy(dtype=float)
-        tree = grow_tree(x, np.random.default_rng(seed * 100_003 + t), max_depth)
-        return pd.DataFrame({"tree": [t], **{k: [v] for k, v in tree.items()}})
-
-    rows = collect_small(dealt.groupBy("tree").applyInPandas(grow, TREE_SCHEMA), trees)
+    draw = F.xxhash64(F.lit(seed), F.col(key_col))
+    pool = (df.select(key_col, *[F.col(c).cast("double").alias(c) for c in feature_cols])
+            .orderBy(draw, key_col).limit(trees * sample_size).select(*feature_cols).toPandas().to_numpy(dtype=float))
+    size = min(sample_size, len(pool))
+    shared = df.sparkSession.sparkContext.broadcast(pool)
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for t in batch["id"]:
+                rng = np.random.default_rng(seed * 100_003 + int(t))
+                tree = grow_tree(shared.value[rng.choice(len(shared.value), size, replace=False)], rng, max_depth)
+                yield pd.DataFrame({"tree": [int(t)], **{k: [v] for k, v in tree.items()}})
+
+    rows = collect_small(df.sparkSession.range(trees).mapInPandas(grow, TREE_SCHEMA), trees) if size else []
     forest = [{k: list(r[k]) for k in ("feature", "threshold", "left", "right", "size")}
               for r in sorted(rows, key=lambda r: r["tree"])]
-    return {"trees": forest, "features": feature_cols, "sample_size": psi, "max_depth": max_depth}
+    return {"trees": forest, "features": feature_cols, "sample_size": max(size, 1), "max_depth": max_depth}
 
 
 def score_forest(df: DataFrame, forest: dict, key_col: str, out_col: str = "anomaly_score") -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import TooLargeToFreeze, freeze, scalar
+from ..session import freeze, materialize, scalar
 from ..sources.scores import current_scores
 
 STAGE_NAMES = {1: "Stage 1 - Performing", 2: "Stage 2 - Underperforming",
@@ -48,22 +48,16 @@ def ifrs9_stage(loans_with_pd: DataFrame, sicr_ratio: float = 2.0) -> DataFrame:
                                 stage_column(sicr_ratio=sicr_ratio).alias("stage"))
 
 
-def segment_lgd_lookup(loans: DataFrame, max_segments: int = 100_000):
+def segment_lgd_lookup(loans: DataFrame):
     """(per-purpose mean LGD relation, overall mean LGD) over defaults with a realised loss.
 
-    The per-purpose relation is frozen and broadcast when it has at most ``max_segments``
-    rows (purposes are a short list); otherwise it stays a regular, shuffled relation.
+    The relation is checkpointed: Spark broadcasts it by its measured size, and can split the join
+    of a frequent purpose otherwise.
     """
     defaults = loans.where((F.col("default_flag") == 1) & F.col("loss_given_default").isNotNull()
                            & ~F.isnan("loss_given_default"))
     overall = scalar(defaults.agg(F.avg("loss_given_default")))
-    seg = (defaults.groupBy("loan_purpose")
-           .agg(F.avg("loss_given_default").alias("__seg_lgd")))
-    try:
-        seg = F.broadcast(freeze(seg, max_segments))
-    except TooLargeToFreeze:
-        pass
-    return seg, overall
+    return materialize(defaults.groupBy("loan_purpose").agg(F.avg("loss_given_default").alias("__seg_lgd"))), overall
 
 
 def with_segment_lgd(df: DataFrame, seg: DataFrame, overall) -> DataFrame:
@@ -76,10 +70,10 @@ def with_segment_lgd(df: DataFrame, seg: DataFrame, overall) -> DataFrame:
             .drop("__seg_lgd"))
 
 
-def segment_lgd(loans: DataFrame, max_segments: int = 100_000) -> DataFrame:
+def segment_lgd(loans: DataFrame) -> DataFrame:
     """(loan_id, loan_purpose, lgd, source): mean realised LGD of the loan's purpose,
     else of all defaults ('segment' or 'overall')."""
-    seg, overall = segment_lgd_lookup(loans, max_segments)
+    seg, overall = segment_lgd_lookup(loans)
     out = with_segment_lgd(loans.select("loan_id", "loan_purpose"), seg, overall)
     return out.select("loan_id", "loan_purpose", "lgd", F.col("lgd_source").alias("source"))
 

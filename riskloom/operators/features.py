@@ -17,13 +17,14 @@ from ..functions.quantiles import exact_quantiles
 from ..session import collect_small
 from ..sources.tables import distinct_transactions
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def clean_ownership(c: Column) -> Column:
     """home_ownership as the models see it: trimmed and upper-cased."""
-    return F.upper(F.trim(c))
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

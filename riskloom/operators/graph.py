@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.prefix import row_ranks
-from ..session import TooLargeToFreeze, freeze, materialize
+from ..session import materialize
 
 LINK_ATTRIBUTES = ["device_id", "ip_address", "phone"]
 
@@ -39,28 +39,17 @@ def attribute_holders(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTR
 
 
 def linking_holders(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
-                    min_holders: int = 2, max_holders: int = 100, max_hot_values: int = 100_000) -> DataFrame:
+                    min_holders: int = 2, max_holders: int = 100) -> DataFrame:
     """(account_id, attr, value) rows of values held by ``min_holders`` to ``max_holders`` accounts.
 
-    Holder counts are a partial aggregate, so a value held by a third of all accounts costs
-    nothing extra there. Hot values (more than ``max_holders`` holders) are then removed with
-    a broadcast anti-join when at most ``max_hot_values`` of them exist, so their rows are never
-    shuffled by value; beyond that bound a shuffled semi-join keeps the linking values (AQE
-    splits a skewed partition). Either way every value left carries at most ``max_holders`` rows.
+    Holder counts are a partial aggregate. The linking values are checkpointed before the join, so
+    Spark broadcasts them if they are few, and else can split the partition of a value that a third
+    of all accounts hold.
     """
     holders = attribute_holders(accounts, attributes)
-    counts = holders.groupBy("attr", "value").agg(F.count(F.lit(1)).alias("__k"))
-    try:
-        hot = freeze(counts.where(F.col("__k") > max_holders).select("attr", "value"), max_hot_values)
-    except TooLargeToFreeze:
-        linking = counts.where((F.col("__k") >= min_holders) & (F.col("__k") <= max_holders))
-        return holders.join(linking.select("attr", "value"), on=["attr", "value"], how="left_semi")
-    kept = holders.join(F.broadcast(hot), on=["attr", "value"], how="left_anti")
-    if min_holders <= 2:
-        # A value held once cannot link two accounts; it drops out when pairs or hubs are formed.
-        return kept
-    small = counts.where(F.col("__k") < min_holders).select("attr", "value")
-    return kept.join(small, on=["attr", "value"], how="left_anti")
+    linking = materialize(holders.groupBy("attr", "value").agg(F.count(F.lit(1)).alias("__k"))
+                          .where(F.col("__k").between(min_holders, max_holders)).select("attr", "value"))
+    return holders.join(linking, on=["attr", "value"], how="left_semi")
 
 
 def shared_attribute_edges(accounts: DataFrame, attributes: Sequence[str] = LINK_ATTRIBUTES,
@@ -140,7 +129,9 @@ def connected_components(accounts: DataFrame, edges: DataFrame, max_rounds: int
     nodes = accounts.select("account_id")
     with_root = nodes.join(parents.withColumnRenamed("node", "account_id"), on="account_id", how="left")
     comp = with_root.select("account_id", F.coalesce("root", "account_id").alias("component_id"))
-    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    comp = materialize(comp)
+    # Checkpointed, as are the other aggregates below: Spark then splits the join of a giant component.
+    sizes = materialize(comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return comp.join(sizes, on="component_id").select("account_id", "component_id", "component_size")
 
 
@@ -186,7 +177,7 @@ def account_features(accounts: DataFrame, edges: DataFrame, components: DataFram
     deg = both_directions(edges).groupBy("account_id").agg(F.count(F.lit(1)).alias("degree"),
                                                            F.sum("weight").cast("long").alias("weighted_degree"))
     labelled = components.join(accounts.select("account_id", "is_fraud"), on="account_id")
-    rate = labelled.groupBy("component_id").agg(F.avg("is_fraud").alias("component_fraud_rate"))
+    rate = materialize(labelled.groupBy("component_id").agg(F.avg("is_fraud").alias("component_fraud_rate")))
     out = (labelled.join(deg, on="account_id", how="left").join(rate, on="component_id"))
     return out.select("account_id", F.col("is_fraud").cast("int"),
                       F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
@@ -198,7 +189,7 @@ def leave_one_out(accounts: DataFrame, edges: DataFrame, components: DataFrame)
     """(account_id, others, loo_fraud_rate, neighbour_fraud): group fraud rate without the
     account's own label, and the number of directly linked fraud accounts."""
     labelled = components.join(accounts.select("account_id", "is_fraud"), on="account_id")
-    frauds = labelled.groupBy("component_id").agg(F.sum("is_fraud").alias("__cf"))
+    frauds = materialize(labelled.groupBy("component_id").agg(F.sum("is_fraud").alias("__cf")))
     fraud_ids = accounts.where(F.col("is_fraud") == 1).select(F.col("account_id").alias("other"))
     nbr = (both_directions(edges).join(fraud_ids, on="other", how="left_semi")
            .groupBy("account_id").agg(F.count(F.lit(1)).alias("neighbour_fraud")))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from . import features as FE
 
-OWNERSHIP_SQL = "upper(trim(home_ownership))"
+OWNERSHIP_SQL = r"upper(btrim(home_ownership, ' \t\n\u000b\u000c\r'))"
 
 
 def _quote(v: str) -> str:

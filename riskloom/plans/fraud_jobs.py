@@ -27,7 +27,7 @@ APP_NUMERIC = ["age", "bureau_score", "months_at_address", "months_at_employer",
                "email_age_days", "phone_age_days", "device_seen_before", "ip_country_matches_address",
                "ssn_age_consistent", "new_email", "new_phone", "new_address", "new_employer", "high_inquiries",
                "income_age_ratio", "young_high_income", "log_income", "identity_mismatch_score"]
-REPORT_TREES = 40
+TREES = 400
 TOP_K = [50, 100, 500, 1000, 5000]
 QUEUE_PCTS = [0.5, 1.0, 2.0, 5.0, 10.0]
 
@@ -118,17 +118,18 @@ def _fit_gbt(train: DataFrame, label: str, numeric, categories, trees: int, dept
     return model
 
 
-def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES, forest_trees: int = 200,
+def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES, forest_trees: int = 200,
                           days: int = 14, target_recall: float = 0.80, seed: int = 42,
                           out_dir: str | None = None) -> DataFrame:
     """Card fraud: boosted classifier with a recall-targeted threshold plus an anomaly forest,
     evaluated as combined alerts on the last ``days`` of payments.
 
-    Writes scored holdout payments, precision at fixed queue sizes, the confusion matrix at
-    the threshold and the feature importances under ``out_dir``.
+    Writes scored holdout payments, precision at fixed queue sizes, the classifier report and
+    confusion matrix at the threshold and the feature importances under ``out_dir``.
     """
     out_dir = out_dir or output_dir(spark, "transaction_fraud_job")
-    feats = S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)), "timestamp", days)
+    feats = materialize(S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)),
+                                         "timestamp", days))
     oot = feats.where(F.col("split") == "oot").drop("split", "cutoff")
     dev = S.stratified_split(feats.where(F.col("split") == "dev").drop("split", "cutoff"), "transaction_id",
                              "is_fraud", 0.2, seed, test_name="validation", train_name="train")
@@ -150,6 +151,7 @@ def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = REPOR
     labelled = both.select(F.lit("txn_model").alias("model_name"), F.col("transaction_id").alias("entity_id"),
                            "score", F.col("is_fraud").alias("label"))
     M.precision_at_k(labelled, ["txn_model"], TOP_K).write.mode("overwrite").parquet(f"{out_dir}/precision_at_k")
+    M.classifier_report(ladder, threshold).write.mode("overwrite").parquet(f"{out_dir}/classifier_report")
     M.confusion_matrix(ladder, threshold).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     spark.createDataFrame(MD.importances(model, model.feature_names), "feature string, importance double") \
         .write.mode("overwrite").parquet(f"{out_dir}/feature_importance")
@@ -158,7 +160,7 @@ def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = REPOR
                          F.lit(auc["auc_roc"]).cast("double").alias("auc_roc"))
 
 
-def application_fraud_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES, days: int = 60,
+def application_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES, days: int = 60,
                           target_recall: float = 0.90, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Application fraud: identity features, boosted classifier, threshold at the target
     validation recall and review-queue yield on the last ``days`` of applications.

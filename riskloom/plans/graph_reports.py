@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
-from ..session import collect_small, freeze, materialize, scalar
+from ..session import collect_small, freeze, materialize, output_dir, scalar
 from ..sources import tables
 
 
@@ -44,18 +44,23 @@ def component_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                                                  "members_sample", F.col("rank").cast("long"))
 
 
-def suspicious_rings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of all fraud the suspicious groups (size >= 4, fraud rate >= 0.8) capture."""
-    g = _graph(spark, base_dir)
-    rings = G.suspicious(g.table()).agg(F.count(F.lit(1)).alias("n_rings"),
-                                        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("n_accounts"),
-                                        F.coalesce(F.sum("n_fraud"), F.lit(0)).cast("long").alias("fraud_captured"))
-    total = scalar(g.accounts.agg(F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("long"))) or 0
+def captured_fraud(accounts: DataFrame, table: DataFrame) -> DataFrame:
+    """One row: the suspicious groups, their accounts and the share of all fraud in them."""
+    rings = G.suspicious(table).agg(F.count(F.lit(1)).alias("n_rings"),
+                                    F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("n_accounts"),
+                                    F.coalesce(F.sum("n_fraud"), F.lit(0)).cast("long").alias("fraud_captured"))
+    total = scalar(accounts.agg(F.coalesce(F.sum("is_fraud"), F.lit(0)).cast("long"))) or 0
     j = rings.withColumn("total_fraud", F.lit(int(total)).cast("long"))
     return j.select("n_rings", "n_accounts", "fraud_captured", "total_fraud",
                     (F.col("fraud_captured") / F.greatest(F.col("total_fraud"), F.lit(1))).alias("capture_rate"))
 
 
+def suspicious_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of all fraud the suspicious groups (size >= 4, fraud rate >= 0.8) capture."""
+    g = _graph(spark, base_dir)
+    return captured_fraud(g.accounts, g.table())
+
+
 def account_graph_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Degree, weighted degree and group size and fraud rate of every account."""
     g = _graph(spark, base_dir)
@@ -86,11 +91,12 @@ def ring_features_leave_one_out(spark: SparkSession, base_dir: str) -> DataFrame
 def fraud_ring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """End-to-end ring detection: one row per suspicious ring with its edges and weight.
 
-    With ``out_dir`` the edge table, the account component table and per-account graph
-    features are written there as Parquet.
+    Writes the edge table, the account component table, per-account graph features and the
+    summary of captured fraud under ``out_dir`` (a fresh run folder by default).
     """
+    out_dir = out_dir or output_dir(spark, "fraud_ring_job")
     g = _graph(spark, base_dir)
-    table = g.table()
+    table = materialize(g.table())
     rings = G.suspicious(table)
     per_comp = (g.edges.join(g.components.select(F.col("account_id").alias("src"), "component_id"), on="src")
                 .groupBy("component_id").agg(F.count(F.lit(1)).alias("n_edges"),
@@ -99,11 +105,10 @@ def fraud_ring_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         "component_id", "size", "n_fraud", "fraud_rate",
         F.coalesce("n_edges", F.lit(0)).cast("long").alias("n_edges"),
         F.coalesce("total_weight", F.lit(0)).cast("long").alias("total_weight"), "members_sample")
-    if out_dir:
-        g.edges.write.mode("overwrite").parquet(f"{out_dir}/edges")
-        g.components.write.mode("overwrite").parquet(f"{out_dir}/components")
-        G.account_features(g.accounts, g.edges, g.components).write.mode("overwrite").parquet(
-            f"{out_dir}/account_features")
+    g.edges.write.mode("overwrite").parquet(f"{out_dir}/edges")
+    g.components.write.mode("overwrite").parquet(f"{out_dir}/components")
+    G.account_features(g.accounts, g.edges, g.components).write.mode("overwrite").parquet(f"{out_dir}/account_features")
+    captured_fraud(g.accounts, table).write.mode("overwrite").parquet(f"{out_dir}/captured_fraud")
     return out
 
 

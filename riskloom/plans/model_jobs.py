@@ -1,9 +1,8 @@
 """Fitted-model reports and the end-to-end PD, LGD and provision jobs.
 
 Models are MLlib pipelines fitted on the training rows named in each report;
-scoring is a per-row projection. Tree counts are parameters: the library keeps the
-full settings as defaults, and the registered reports pass a smaller count where
-noted so that they run in seconds on small tables.
+scoring is a per-row projection. Tree counts are parameters with the full
+settings as defaults.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ LOAN_CATEGORIES = {"home_ownership": MD.OWNERSHIP_SQL, "loan_purpose": "loan_pur
 LGD_NUMERIC = ["annual_income", "loan_amount", "interest_rate", "term_months", "dti_ratio",
                "credit_history_years", "revolving_utilization"]
 PD_TREES = 400
-REPORT_TREES = 40
 SEVERITY_TREES = 300
 CURE_THRESHOLD = 0.25
 
@@ -90,7 +88,7 @@ def logistic_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return MD.positive_probability(model, loans).select("loan_id", "pd")
 
 
-def boosted_classifier(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES,
+def boosted_classifier(spark: SparkSession, base_dir: str, trees: int = PD_TREES,
                        out_dir: str | None = None) -> DataFrame:
     """PD of every loan from ratio-weighted boosted trees fitted on the pre-holdout loans.
 
@@ -102,7 +100,7 @@ def boosted_classifier(spark: SparkSession, base_dir: str, trees: int = REPORT_T
     return MD.positive_probability(model, loans).select("loan_id", "pd")
 
 
-def feature_importance(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES, top: int = 10) -> DataFrame:
+def feature_importance(spark: SparkSession, base_dir: str, trees: int = PD_TREES, top: int = 10) -> DataFrame:
     """Top input features of the boosted PD model by normalised importance."""
     loans = _dev_loans(tables.loan_book(spark, base_dir))
     model = fit_boosted_pd(loans.where(F.col("split") == "dev"), trees)
@@ -127,7 +125,7 @@ def fit_cure(train: DataFrame, C: float = 1.0) -> PipelineModel:
     return MD.logistic_pipeline(design, "cured", C, n, None, 1000).fit(train)
 
 
-def severity_model(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES) -> DataFrame:
+def severity_model(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TREES) -> DataFrame:
     """Severity (LGD) of every defaulted loan from boosted regression on non-cured defaults."""
     d = _defaults(tables.loan_book(spark, base_dir))
     model = fit_severity(d.where(F.col("loss_given_default") > CURE_THRESHOLD), trees)
@@ -143,7 +141,7 @@ def _two_stage(d: DataFrame, cure: PipelineModel, sev: PipelineModel) -> DataFra
     return both.withColumn("lgd_pred", pred)
 
 
-def two_stage_lgd(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES) -> DataFrame:
+def two_stage_lgd(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TREES) -> DataFrame:
     """p_cure, severity and combined LGD of every defaulted loan."""
     d = _defaults(tables.loan_book(spark, base_dir)).withColumn(
         "cured", (F.col("loss_given_default") <= CURE_THRESHOLD).cast("int"))
@@ -166,22 +164,28 @@ def batch_score(spark: SparkSession, base_dir: str, intercept: float = BATCH_INT
     return loans.select("loan_id", MD.linear_probability(intercept, coefficients).alias("pd"))
 
 
-def with_origination_features(loans: DataFrame) -> DataFrame:
-    """Loans as at origination: no delinquencies and utilisation at the book's exact median."""
-    med = collect_small(exact_quantiles(loans, "revolving_utilization", [0.5]), 1)
+def with_origination_features(loans: DataFrame, book: DataFrame) -> DataFrame:
+    """Loans as at origination: no delinquencies and utilisation at the exact median of ``book``."""
+    med = collect_small(exact_quantiles(book.select("revolving_utilization"), "revolving_utilization", [0.5]), 1)
     median = med[0]["quantile"] if med else None
     return loans.withColumn("num_delinquencies_2y", F.lit(0)).withColumn(
         "revolving_utilization", F.lit(median).cast("double"))
 
 
+def with_both_pds(model: PipelineModel, loans: DataFrame) -> DataFrame:
+    """Loans with ``pd_12m`` and ``pd_origination``; the model scores both versions of the same row."""
+    changed = ["num_delinquencies_2y", "revolving_utilization"]
+    now = MD.positive_probability(model, loans, "pd_12m")
+    now = now.select("*", *[F.col(c).alias(f"__{c}") for c in changed])
+    both = MD.positive_probability(model, with_origination_features(now, loans), "pd_origination")
+    return both.select(*[F.col(f"__{c}").alias(c) if c in changed else c for c in loans.columns], "pd_12m", "pd_origination")
+
+
 def origination_pd(spark: SparkSession, base_dir: str) -> DataFrame:
     """PD of every loan now and at origination, from the logistic PD model."""
     loans = _dev_loans(tables.loan_book(spark, base_dir))
     model = fit_logistic_pd(loans.where(F.col("split") == "dev"))
-    now = MD.positive_probability(model, loans, "pd_12m").select("loan_id", "pd_12m")
-    orig = MD.positive_probability(model, with_origination_features(loans), "pd_origination") \
-        .select("loan_id", "pd_origination")
-    return now.join(orig, on="loan_id")
+    return with_both_pds(model, loans).select("loan_id", "pd_12m", "pd_origination")
 
 
 def score_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,9 +194,11 @@ def score_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = current_scores(tables.model_scores(spark, base_dir), ["pd_logistic"]).select(
         F.col("entity_id").alias("loan_id"), "score")
     j = materialize(loans.join(cur, on="loan_id"))
-    train = VectorAssembler(inputCols=["score"], outputCol="features").transform(
-        j.where(F.col("split") == "dev"))
-    iso = IsotonicRegression(featuresCol="features", labelCol="default_flag", isotonic=True).fit(train)
+    # One weighted row for each distinct score gives the same fit from fewer rows.
+    counts = j.where(F.col("split") == "dev").groupBy("score").agg(
+        F.avg("default_flag").alias("rate"), F.count(F.lit(1)).cast("double").alias("n"))
+    train = VectorAssembler(inputCols=["score"], outputCol="features").transform(counts)
+    iso = IsotonicRegression(featuresCol="features", labelCol="rate", weightCol="n", isotonic=True).fit(train)
     scored = iso.transform(VectorAssembler(inputCols=["score"], outputCol="features").transform(j))
     return scored.select("loan_id", "score",
                          F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)).alias("calibrated_pd"))
@@ -209,11 +215,11 @@ def _pd_splits(loans: DataFrame, seed: int = 42) -> DataFrame:
     return materialize(dev.unionByName(oot.withColumn("split", F.lit("oot"))))
 
 
-def pd_model_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES, out_dir: str | None = None) -> DataFrame:
+def pd_model_job(spark: SparkSession, base_dir: str, trees: int = PD_TREES, out_dir: str | None = None) -> DataFrame:
     """Time-split PD modelling: logistic and boosted models validated on train, validation and oot.
 
-    Writes both fitted models, the scored loans per split, the top ten boosted
-    importances and a JSON run summary under ``out_dir`` (a fresh run folder by default).
+    Writes both fitted models, the scored loans per split, out-of-time calibration and lift, the top
+    ten boosted importances and a JSON run summary under ``out_dir`` (a fresh run folder by default).
     """
     out_dir = out_dir or output_dir(spark, "pd_model_job")
     data = _pd_splits(tables.loan_book(spark, base_dir))
@@ -234,6 +240,9 @@ def pd_model_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES,
         "model", "split", "n", (F.col("n_pos") / F.col("n")).alias("positive_rate"), "auc_roc", "gini", "ks",
         "auc_pr", "brier", "psi")
     report = materialize(report)
+    oot = scored.where(F.col("split") == "oot").withColumnRenamed("default_flag", "label")
+    M.calibration_table(oot, group_cols=["model"]).write.mode("overwrite").parquet(f"{out_dir}/oot_calibration")
+    M.decile_lift(oot, group_cols=["model"]).write.mode("overwrite").parquet(f"{out_dir}/oot_lift")
     logit.write().overwrite().save(f"{out_dir}/models/logistic")
     boost.write().overwrite().save(f"{out_dir}/models/boosted")
     scored.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/scored_loans")
@@ -245,7 +254,7 @@ def pd_model_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES,
     return report
 
 
-def lgd_job(spark: SparkSession, base_dir: str, trees: int = REPORT_TREES, seed: int = 42,
+def lgd_job(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TREES, seed: int = 42,
             out_dir: str | None = None) -> DataFrame:
     """Two-stage LGD: cure logistic and severity trees, evaluated on train and test.
 
@@ -293,10 +302,7 @@ def ecl_job(spark: SparkSession, base_dir: str, discount_rate: float = 0.05, see
     loans = tables.loan_book(spark, base_dir)
     split = S.stratified_split(loans, "loan_id", "default_flag", 0.2, seed)
     model = fit_logistic_pd(split.where(F.col("split") == "train").drop("split"), C=1.0, max_iter=1000)
-    now = MD.positive_probability(model, loans, "pd_12m")
-    orig = MD.positive_probability(model, with_origination_features(loans), "pd_origination") \
-        .select("loan_id", "pd_origination")
-    staged = now.join(orig, on="loan_id").withColumn("stage", E.stage_column())
+    staged = with_both_pds(model, loans).withColumn("stage", E.stage_column())
     seg, overall = E.segment_lgd_lookup(loans)
     ecl = materialize(E.loan_ecl(E.with_segment_lgd(staged, seg, overall), discount_rate))
     ecl.write.mode("overwrite").parquet(f"{out_dir}/loan_ecl")

@@ -112,9 +112,16 @@ def fit_scorecard(loans: DataFrame, min_iv: float = 0.02, C: float = 1.0) -> Sco
     return card
 
 
-def _card(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Scorecard]:
+def _card(spark: SparkSession, base_dir: str, intercept: float | None = None,
+          coefficients: dict[str, float] | None = None) -> tuple[DataFrame, Scorecard]:
+    """The loans and a scorecard: with the given coefficients, or fitted on the loans."""
     loans = tables.loan_book(spark, base_dir)
-    return loans, fit_scorecard(loans)
+    if coefficients is None:
+        return loans, fit_scorecard(loans)
+    bins, edges = LR.scorecard_tables(loans)
+    features = list(coefficients)
+    return loans, Scorecard(features, float(intercept or 0.0), dict(coefficients),
+                            WoeEncoder.from_tables(bins, edges, features), bins)
 
 
 def scorecard_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,9 +144,10 @@ def points_frame(card: Scorecard, base_score: float = BASE_SCORE) -> DataFrame:
                     F.lit(offset).alias("offset"))
 
 
-def points_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Points per feature bin for the fitted scorecard coefficients."""
-    _, card = _card(spark, base_dir)
+def points_table(spark: SparkSession, base_dir: str, intercept: float | None = None,
+                 coefficients: dict[str, float] | None = None) -> DataFrame:
+    """Points per feature bin, for the given coefficients or fitted ones."""
+    _, card = _card(spark, base_dir, intercept, coefficients)
     return points_frame(card)
 
 
@@ -152,9 +160,10 @@ def scored(loans: DataFrame, card: Scorecard) -> DataFrame:
                     F.bround(F.lit(offset) - F.lit(factor) * logit).cast("long").alias("score"))
 
 
-def score_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_applicants(spark: SparkSession, base_dir: str, intercept: float | None = None,
+                     coefficients: dict[str, float] | None = None) -> DataFrame:
     """Scorecard score, logit and PD of every loan."""
-    loans, card = _card(spark, base_dir)
+    loans, card = _card(spark, base_dir, intercept, coefficients)
     return scored(loans, card).select("loan_id", "logit", "pd", "score")
 
 
@@ -181,9 +190,10 @@ def band_table(scored_loans: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg("default_flag").alias("default_rate")))
 
 
-def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_bands(spark: SparkSession, base_dir: str, intercept: float | None = None,
+                coefficients: dict[str, float] | None = None) -> DataFrame:
     """Loans and default rate per scorecard band."""
-    loans, card = _card(spark, base_dir)
+    loans, card = _card(spark, base_dir, intercept, coefficients)
     return band_table(scored(loans, card))
 
 
@@ -215,10 +225,11 @@ def declined_reasons(loans: DataFrame, card: Scorecard, cutoff: int = DECLINE_CU
                     F.col("r.shortfall").cast("long").alias("shortfall")))
 
 
-def decline_reasons(spark: SparkSession, base_dir: str, cutoff: int = DECLINE_CUTOFF, top: int = 3) -> DataFrame:
+def decline_reasons(spark: SparkSession, base_dir: str, cutoff: int = DECLINE_CUTOFF, top: int = 3,
+                    intercept: float | None = None, coefficients: dict[str, float] | None = None) -> DataFrame:
     """Top reasons of each declined loan: features with the largest points shortfall against
     the feature's best bin (ties by feature name)."""
-    loans, card = _card(spark, base_dir)
+    loans, card = _card(spark, base_dir, intercept, coefficients)
     return declined_reasons(loans, card, cutoff, top)
 
 

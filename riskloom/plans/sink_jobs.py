@@ -13,12 +13,11 @@ from pyspark.sql import types as T
 
 from ..functions.prefix import row_ranks
 from ..operators import ecl as E
-from ..session import collect_small, freeze, materialize, output_dir
+from ..operators.features import WHITE_SPACE, clean_ownership
+from ..session import collect_small, freeze, output_dir
 from ..sources import tables
 from ..sources.scores import current_scores
 
-CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
     """'; '-joined names of the failed checks, NULL when every check passes."""
@@ -79,7 +78,8 @@ def ingest_card_transactions(spark: SparkSession, base_dir: str, out_dir: str |
     out_dir = out_dir or output_dir(spark, "ingest_card_transactions")
     clean, bad = clean_transactions(tables.card_transactions(spark, base_dir))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("overwrite").partitionBy("txn_date").parquet(f"{out_dir}/transactions")
+    # Rebalanced by date, so that the number of files follows the data and not tasks times dates.
+    clean.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(f"{out_dir}/transactions")
     schema = T.StructType(tables.CARD_TRANSACTIONS.fields + [T.StructField("txn_date", T.DateType())])
     back = spark.read.schema(schema).parquet(f"{out_dir}/transactions")
     return back.select(*[f.name for f in schema.fields])
@@ -105,7 +105,7 @@ def ingest_loan_book(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Typed load of the loan book with normalised ownership, range checks and quarantine."""
     out_dir = out_dir or output_dir(spark, "ingest_loan_book")
     raw = _nan_to_null(tables.loan_book(spark, base_dir)).withColumn(
-        "home_ownership", F.upper(F.trim("home_ownership")))
+        "home_ownership", clean_ownership(F.col("home_ownership")))
     good, bad = _split_valid(raw, loan_checks())
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     good.write.mode("overwrite").parquet(f"{out_dir}/loan_book")
@@ -132,7 +132,7 @@ def ingest_loan_applications(spark: SparkSession, base_dir: str, out_dir: str |
     good, bad = _split_valid(raw, application_checks())
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     good = good.withColumn("application_month", F.trunc("application_date", "month"))
-    good.write.mode("overwrite").partitionBy("application_month").parquet(f"{out_dir}/applications")
+    good.hint("rebalance", "application_month").write.mode("overwrite").partitionBy("application_month").parquet(f"{out_dir}/applications")
     schema = T.StructType(tables.LOAN_APPLICATIONS.fields + [T.StructField("application_month", T.DateType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/applications").select(*[f.name for f in schema.fields])
 
@@ -145,7 +145,7 @@ def ingest_account_identities(spark: SparkSession, base_dir: str, out_dir: str |
     out_dir = out_dir or output_dir(spark, "ingest_account_identities")
     raw = tables.account_identities(spark, base_dir)
     for c in IDENTITY_ATTRIBUTES:
-        raw = raw.withColumn(c, F.when(F.trim(F.col(c)) == "", F.lit(None)).otherwise(F.col(c)))
+        raw = raw.withColumn(c, F.when(F.btrim(F.col(c), F.lit(WHITE_SPACE)) == "", F.lit(None)).otherwise(F.col(c)))
     checks = [(F.col("account_id").isNull(), "missing account_id"),
               (_bad(~F.col("is_fraud").isin(0, 1)) | F.col("is_fraud").isNull(), "is_fraud not 0/1")]
     good, bad = _split_valid(raw, checks)
@@ -196,14 +196,9 @@ def export_transactions_csv(spark: SparkSession, base_dir: str, out_dir: str | N
     txns = tables.distinct_transactions(tables.card_transactions(spark, base_dir)).where(
         F.col("timestamp").isNotNull())
     path = f"{out_dir}/transactions_csv"
-    (txns.orderBy("timestamp", "transaction_id").write.mode("overwrite")
-     .option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP)
-     .option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", '""')
-     .csv(path))
-    back = (spark.read.schema(tables.CARD_TRANSACTIONS).option("header", True)
-            .option("timestampNTZFormat", CSV_TIMESTAMP).option("quote", '"').option("escape", '"')
-            .option("mode", "FAILFAST").csv(path))
-    ranked = row_ranks(materialize(back), [], [("timestamp", True), ("transaction_id", True)], rank_col="pos")
+    tables.write_csv_table(txns.orderBy("timestamp", "transaction_id"), path)
+    back = tables.read_csv_table(spark, path, "card_transactions")
+    ranked = row_ranks(back, [], [("timestamp", True), ("transaction_id", True)], rank_col="pos")
     return ranked.select("pos", *[f.name for f in tables.CARD_TRANSACTIONS.fields])
 
 

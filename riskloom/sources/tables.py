@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAN_BOOK = T.StructType([
@@ -110,13 +111,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+#: NULL is an empty field and empty text two quotes; white space, backslashes and line breaks are kept.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write headered CSV files that ``read_csv_table`` reads back without loss."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of a risk-book table with its declared schema."""
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            .csv(path))
+    """Read headered CSV files of a risk-book table with its declared types.
+
+    Columns are found by their header name. A missing file, or a value that doesn't fit its type,
+    is an error. NaN becomes NULL.
+    """
+    options = CSV_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False,
+                             "nullValue": "\x00", "emptyValue": ""}  # no field holds the marker: unquoted empty ones are NULL
+    header = spark.read.options(**options).csv(path).columns
+    found = spark.read.schema(T.StructType([SCHEMAS[name][c] for c in header])).options(**options).csv(path)
+    return found.select(*[F.nanvl(f.name, F.lit(None).cast("double")).alias(f.name) if isinstance(f.dataType, T.DoubleType)
+                          else f.name for f in SCHEMAS[name].fields])
 
 
 def loan_book(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,6 +158,7 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
     """One row per transaction_id: delivery copies are identical, so any copy will do.
 
-    Hash aggregation with a map-side combine: copies collapse before the shuffle.
+    Copies collapse before the shuffle. Spark sorts for this aggregate, since it carries text
+    columns; select the columns needed before the call.
     """
     return transactions.dropDuplicates(["transaction_id"])

@@ -1,7 +1,7 @@
 """Structured Streaming over the card feed: ingest, per-card velocity and live scoring.
 
-The feed is read as a file stream in arrival order (``maxFilesPerTrigger`` files per
-micro-batch). Event time is the payment timestamp; the watermark trails the largest
+The feed is read as a file stream in arrival order (all
+files that have arrived, or a given number per micro-batch). Event time is the payment timestamp; the watermark trails the largest
 event time by ``lateness`` (4 days), so payments delivered up to three days late are
 still accepted. Every query writes through a checkpoint in the run folder, so a
 restart resumes from the last committed micro-batch without losing or repeating rows.
@@ -42,9 +42,13 @@ LATENESS = "4 days"
 
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str = "card_transactions",
-                files_per_trigger: int = 1) -> DataFrame:
-    """The raw table as a stream of its files in arrival order, with a declared schema."""
-    return (spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+                files_per_trigger: int | None = None) -> DataFrame:
+    """The raw table as a stream of its files in arrival order, with a declared schema.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_trigger``.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return (spark.readStream.schema(tables.SCHEMAS[name]).options(**limit)
             .option("basePath", base_dir).parquet(f"{base_dir.rstrip('/')}/{name}*.parquet"))
 
 
@@ -59,16 +63,16 @@ def _run(query) -> None:
 
 
 def stream_transaction_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                              files_per_trigger: int = 1) -> DataFrame:
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into a clean, de-duplicated transaction table plus a quarantine sink.
 
     Runs until the available input is consumed (``availableNow``); rerunning with the same
     ``out_dir`` resumes from the checkpoints. Returns the clean table read back.
     """
-    from ..plans.sink_jobs import _reasons, transaction_checks
+    from ..plans.sink_jobs import _nan_to_null, _reasons, transaction_checks
 
     out_dir = out_dir or output_dir(spark, "stream_transaction_ingest")
-    raw = _event_time(feed_stream(spark, base_dir, files_per_trigger=files_per_trigger))
+    raw = _event_time(_nan_to_null(feed_stream(spark, base_dir, files_per_trigger=files_per_trigger)))
     tagged = raw.withColumn("reason", _reasons(transaction_checks()))
     clean = (tagged.where(F.col("reason").isNull()).drop("reason")
              .withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["transaction_id"])
@@ -177,7 +181,7 @@ def latest_versions(emitted: DataFrame) -> DataFrame:
 
 
 def stream_velocity_features(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Per-card velocity computed over the transaction stream; late payments update later ones."""
     out_dir = out_dir or output_dir(spark, "stream_velocity_features")
     emitted = velocity_stream(feed_stream(spark, base_dir, files_per_trigger=files_per_trigger))

@@ -48,16 +48,14 @@ def test_holder_limit_keeps_100_drops_101(spark):
     assert all(r.src.startswith("A") for r in got)
 
 
-def test_hot_value_filter_paths_agree(spark):
+def test_values_with_too_many_holders_link_nobody(spark):
     # A hot device held by 150 accounts, a shared phone among 3 of them, a lone IP, and two
     # accounts holding the same phone and IP (weight 2).
     rows = [(f"H{i:03d}", "emu", None, None, None, 0) for i in range(150)]
     rows += [(f"H{i:03d}x", None, "ip-solo" if i == 0 else None, "p1", None, 1) for i in range(3)]
     rows += [("Q1", None, "ip2", "p2", None, 0), ("Q2", None, "ip2", "p2", None, 1)]
     acc = _accounts(spark, rows)
-    holders = G.linking_holders(acc)
-    fallback = G.linking_holders(acc, max_hot_values=0)
-    assert holders.where("value = 'emu'").count() == 0 and fallback.where("value = 'emu'").count() == 0
+    assert G.linking_holders(acc).where("value = 'emu'").count() == 0
     as_set = lambda df: sorted(map(tuple, df.collect()))
     assert as_set(G.shared_attribute_edges(acc)) == [("H000x", "H001x", 1), ("H000x", "H002x", 1),
                                                      ("H001x", "H002x", 1), ("Q1", "Q2", 2)]
