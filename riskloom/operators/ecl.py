@@ -101,6 +101,22 @@ def cumulative_pd_curve(loans_with_pd: DataFrame) -> DataFrame:
                        (1 - F.pow(1 - F.col("pd_12m"), F.col("month") / 12.0)).alias("cumulative_pd"))
 
 
+def lifetime_pd_by_stage(staged: DataFrame) -> DataFrame:
+    """(stage, month, n_loans, n_running, mean_cumulative_pd) from (stage, pd_12m, term_months).
+
+    Months run to the longest term. A loan keeps its last cumulative PD after its term.
+    """
+    last = scalar(staged.agg(F.max("term_months"))) or 0
+    month = F.explode(F.sequence(F.lit(1), F.lit(last))).alias("month")
+    if not last:
+        month = F.explode(F.array().cast("array<int>")).alias("month")
+    at = F.least("month", "term_months")
+    return (staged.select("stage", "pd_12m", "term_months", month)
+            .groupBy("stage", "month").agg(
+                F.count(F.lit(1)).alias("n_loans"), F.count_if(F.col("term_months") >= F.col("month")).alias("n_running"),
+                F.avg(1 - F.pow(1 - F.col("pd_12m"), at / 12.0)).alias("mean_cumulative_pd")))
+
+
 def _balance(amount, rate_pct, term, t):
     """Opening balance in month t of a level-payment loan (closed form of the amortisation)."""
     r = rate_pct / 1200.0

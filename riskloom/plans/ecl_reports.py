@@ -27,6 +27,11 @@ def ifrs9_stage(spark: SparkSession, base_dir: str, sicr_ratio: float = 2.0) ->
     return E.ifrs9_stage(_scored_loans(spark, base_dir), sicr_ratio)
 
 
+def lifetime_pd_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean cumulative default probability of each IFRS 9 stage, month by month."""
+    return E.lifetime_pd_by_stage(_scored_loans(spark, base_dir).withColumn("stage", E.stage_column()))
+
+
 def marginal_pd_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly marginal default probability of every scored loan over its term."""
     return E.marginal_pd_curve(_scored_loans(spark, base_dir))

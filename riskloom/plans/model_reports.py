@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.prefix import running_totals
 from ..operators import metrics as M
 from ..sources import tables
 from ..sources.scores import BINARY_MODELS, PROBABILITY_MODELS, current_scores, labelled_scores
@@ -137,3 +138,28 @@ def lgd_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     out = M.value_calibration(_lgd_predictions(spark, base_dir), "pred", "actual")
     return out.select("decile", "n", F.col("actual").alias("actual_lgd"),
                       F.col("predicted").alias("predicted_lgd"), "abs_error")
+
+
+APPROVAL_TARGETS = [0.05, 0.08, 0.10, 0.12]
+
+
+def approval_cutoffs(spark: SparkSession, base_dir: str, targets: list[float] = APPROVAL_TARGETS) -> DataFrame:
+    """How much of the book each PD model could approve at a target default rate.
+
+    A cutoff approves all loans that score at or below it. It is the highest score at which the
+    approved loans' default rate is at most the target; without one, nothing is approved.
+    """
+    loans = tables.loan_book(spark, base_dir).select(F.col("loan_id").alias("entity_id"), "loan_amount", "default_flag")
+    scores = current_scores(tables.model_scores(spark, base_dir), ["pd_logistic", "pd_boosted"])
+    counts = (scores.select("model_name", "entity_id", "score").join(loans, "entity_id").groupBy("model_name", "score")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("default_flag").alias("bad"), F.sum("loan_amount").alias("amount")))
+    ladder = running_totals(counts, ["model_name"], [("score", True)], ["n", "bad", "amount"])
+    target = F.explode(F.array(*[F.lit(float(t)) for t in targets])).alias("target_rate")
+    rate = F.col("cum_bad") / F.col("cum_n")
+    best = F.max(F.when(rate <= F.col("target_rate"), F.struct("score", "cum_n", "cum_bad", "cum_amount"))).alias("b")
+    found = ladder.select("*", target).groupBy("model_name", "target_rate").agg(best, F.max("total_n").alias("n"))
+    return found.select("model_name", "target_rate", F.col("b.score").alias("cutoff"),
+                        F.coalesce("b.cum_n", F.lit(0)).cast("long").alias("approved"),
+                        F.coalesce(F.col("b.cum_n") / F.col("n"), F.lit(0.0)).alias("approval_rate"),
+                        (F.col("b.cum_bad") / F.col("b.cum_n")).alias("default_rate"),
+                        F.coalesce("b.cum_amount", F.lit(0.0)).alias("approved_amount"))

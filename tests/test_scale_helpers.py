@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.prefix import running_totals
 from riskloom.operators import anomaly, ecl, graph
-from riskloom.plans import graph_reports, scorecard_jobs, sink_jobs
+from riskloom.plans import graph_reports, model_reports, scorecard_jobs, sink_jobs
 from riskloom.sources import tables
+from riskloom.sources.scores import current_scores
 
 
 def test_running_totals_spread_rows_that_tie_on_the_first_key(spark):
@@ -107,3 +108,23 @@ def test_exposure_follows_the_monthly_recurrence(spark):
         for month in range(1, months + 1):
             assert got[name, month] == pytest.approx(amount, abs=1e-6)
             amount = amount * (1 + rate) - payment
+
+
+def test_lifetime_pd_keeps_ended_loans(spark):
+    staged = spark.createDataFrame([(1, 0.1, 12), (1, 0.3, 24), (2, 0.5, 12)], "stage int, pd_12m double, term_months int")
+    got = {(r["stage"], r["month"]): r for r in ecl.lifetime_pd_by_stage(staged).collect()}
+    assert len(got) == 48
+    assert got[1, 24]["n_loans"] == 2 and got[1, 24]["n_running"] == 1
+    assert got[1, 24]["mean_cumulative_pd"] == pytest.approx((0.1 + 1 - 0.7 ** 2) / 2)
+    assert got[2, 24]["mean_cumulative_pd"] == pytest.approx(0.5)
+
+
+def test_approval_cutoffs_match_trying_every_score(spark, small_dir):
+    loans = {r["loan_id"]: r["default_flag"] for r in tables.loan_book(spark, small_dir).collect()}
+    scores = [(r["score"], loans[r["entity_id"]]) for r in current_scores(
+        tables.model_scores(spark, small_dir), ["pd_logistic"]).collect()]
+    for r in model_reports.approval_cutoffs(spark, small_dir).where("model_name = 'pd_logistic'").collect():
+        below = {cut: [bad for s, bad in scores if s <= cut] for cut, _ in scores}
+        allowed = [cut for cut, own in below.items() if sum(own) / len(own) <= r["target_rate"]]
+        assert r["cutoff"] == max(allowed, default=None)
+        assert r["approved"] == (len(below[r["cutoff"]]) if allowed else 0)
