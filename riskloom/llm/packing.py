@@ -30,6 +30,8 @@ from .columns import computed
 from .storage import written
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's special token and its id; it counts as one token where a text spells it out.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,8 +42,8 @@ def tokenized(docs: DataFrame, ranks: bytes, end: int = 1) -> DataFrame:
     """
     def run(texts: list) -> list[tuple]:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        return [(np.array([*encode(t or ""), end], "<u2").tobytes(),) for t in texts]
+        vocabulary = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens=SPECIAL)
+        return [(np.array([*vocabulary.encode(t or "", allowed_special="all"), end], "<u2").tobytes(),) for t in texts]
 
     return computed(docs.select(F.col("doc_id").cast("long"), "text"), "text", "ids binary", run)
 

@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskloom.llm import (contamination, language, licenses, packing, pages, quality, repeats, simhash, suffixes,
                           token_counts, toxicity)
@@ -109,6 +110,15 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 0, 1, 4, 6, 7, 8, 2**60 + 1]
 
 
+def test_token_ids_match_the_vocabulary_file(spark):
+    texts = ["", "a <|endoftext|> b", "  \n\n x\r\n\ty\u00a0z", "it's 123 Straße 汉字 \U0001f600!?", "x" * 3000]
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in packing.tokenized(docs, packing.vocabulary()).collect():
+        want = reference.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+        assert np.frombuffer(row["ids"], "<u2").tolist() == [*want, 1]
+
+
 def test_packing_holds_every_token_once(odd_docs):
     ranks = packing.vocabulary()
     tokens = {(r["doc_id"], len(r["ids"]) // 2): np.frombuffer(r["ids"], "<u2") for r in packing.tokenized(odd_docs, ranks).collect()}
