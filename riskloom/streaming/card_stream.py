@@ -1,22 +1,22 @@
 """Structured Streaming over the card feed: ingest, per-card velocity and live scoring.
 
-The feed is read as a file stream in arrival order (all
-files that have arrived, or a given number per micro-batch). Event time is the payment timestamp; the watermark trails the largest
-event time by ``lateness`` (4 days), so payments delivered up to three days late are
-still accepted. Every query writes through a checkpoint in the run folder, so a
+The feed is read as a file stream in arrival order (all files that have arrived, or a
+given number per micro-batch). Event time is the payment timestamp; the watermark trails
+the largest event time by ``LATENESS`` (4 days), so payments delivered up to three days
+late are still accepted. Every query writes through a checkpoint in the run folder, so a
 restart resumes from the last committed micro-batch without losing or repeating rows.
 
-Velocity is a custom stateful operator (``applyInPandasWithState`` keyed by card):
-the state holds the card's payments that can still fall in a 24-hour window of a
-payment at or after the watermark. A late payment updates the features of the later
-payments it belongs to, which are emitted again with a higher version; the final
-table keeps the latest version of every payment, which equals the batch result.
+Velocity is a custom stateful operator (``applyInPandasWithState`` keyed by day and shard
+of cards): the state holds the payments of that day and the day before, until the
+watermark has passed the day. A late payment updates the features of the later payments
+it belongs to, which are emitted again with a higher version; the final table keeps the
+latest version of every payment, which equals the batch result.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -89,87 +89,84 @@ def stream_transaction_ingest(spark: SparkSession, base_dir: str, out_dir: str |
 
 VELOCITY_OUT = T.StructType([
     T.StructField("transaction_id", T.StringType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("t_us", T.LongType()), T.StructField("txn_count_1h", T.LongType()),
+    T.StructField("t_us", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("carried", T.StringType()), T.StructField("txn_count_1h", T.LongType()),
     T.StructField("txn_count_24h", T.LongType()), T.StructField("amount_sum_24h", T.DoubleType()),
     T.StructField("version", T.LongType())])
 
+#: What the state holds of each payment; ``own`` marks those of the day itself.
+HELD = ["transaction_id", "customer_id", "t_us", "amount", "own", "carried"]
 VELOCITY_STATE = T.StructType([
-    T.StructField("ids", T.ArrayType(T.StringType())), T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("amounts", T.ArrayType(T.DoubleType())), T.StructField("version", T.LongType())])
-
-
-def _window_features(ts: np.ndarray, amounts: np.ndarray, at: np.ndarray):
-    """Counts over [t - 1 h, t) and [t - 24 h, t) and the amount sum over the day, for times ``at``
-    against the sorted payment times ``ts`` (payments at exactly t are not counted)."""
-    cum = np.concatenate([[0.0], np.cumsum(amounts)])
-    end = np.searchsorted(ts, at, side="left")
-    h = np.searchsorted(ts, at - HOUR_US, side="left")
-    d = np.searchsorted(ts, at - DAY_US, side="left")
-    return end - h, end - d, cum[end] - cum[d]
+    T.StructField("ids", T.ArrayType(T.StringType())), T.StructField("cards", T.ArrayType(T.LongType())),
+    T.StructField("ts", T.ArrayType(T.LongType())), T.StructField("amounts", T.ArrayType(T.DoubleType())),
+    T.StructField("own", T.ArrayType(T.BooleanType())), T.StructField("carried", T.ArrayType(T.StringType())),
+    T.StructField("version", T.LongType())])
 
 
 def velocity_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful velocity per card: merge new payments, re-emit every payment whose windows changed.
+    """Velocity of some cards on one day: merge new payments, emit every payment whose windows changed.
 
-    Works on NumPy arrays: a micro-batch touches many cards, so the per-card cost is kept to
-    a few array operations.
+    The state goes once the watermark has passed the day; payments that arrive later still are too
+    late to count.
     """
-    if state.hasTimedOut:
-        state.remove()
+    day = int(key[1])
+    day_ends_ms = (day + 1) * DAY_US // 1000
+    if state.hasTimedOut or day_ends_ms <= state.getCurrentWatermarkMs():
+        if state.exists:
+            state.remove()
         return
+    new = pd.concat(list(batches), ignore_index=True)
+    rows, known, version = [new[c].to_numpy() for c in HELD], 0, 1
     if state.exists:
-        ids, ts, amts, version = state.get
-        o_id = np.asarray(list(ids), dtype=object)
-        o_t = np.asarray(list(ts), dtype="int64")
-        o_a = np.asarray(list(amts), dtype="float64")
-        version = int(version)
-    else:
-        o_id, o_t, o_a = np.empty(0, dtype=object), np.empty(0, dtype="int64"), np.empty(0, dtype="float64")
-        version = 0
-    frames = [b for b in batches if len(b)]
-    new = frames[0] if len(frames) == 1 else (pd.concat(frames, ignore_index=True) if frames else None)
-    watermark = state.getCurrentWatermarkMs() * 1000
-    if new is not None:
-        n_id = new["transaction_id"].to_numpy(dtype=object)
-        n_t = new["t_us"].to_numpy(dtype="int64")
-        n_a = new["amount"].to_numpy(dtype="float64")
-        fresh = n_t >= watermark - DAY_US
-        if len(o_id):
-            seen = set(o_id.tolist())
-            fresh &= np.fromiter((i not in seen for i in n_id), dtype=bool, count=len(n_id))
-        n_id, n_t, n_a = n_id[fresh], n_t[fresh], n_a[fresh]
-        _, first = np.unique(n_id.astype(str), return_index=True)
-        first.sort()
-        n_id, n_t, n_a = n_id[first], n_t[first], n_a[first]
-    else:
-        n_id, n_t, n_a = np.empty(0, dtype=object), np.empty(0, dtype="int64"), np.empty(0, dtype="float64")
-    version += 1
-    all_id = np.concatenate([o_id, n_id])
-    all_t = np.concatenate([o_t, n_t])
-    all_a = np.concatenate([o_a, n_a])
-    order = np.lexsort((all_id.astype(str), all_t))
-    all_id, all_t, all_a = all_id[order], all_t[order], all_a[order]
-    if len(n_id):
-        touched = (all_t >= n_t.min()) & (all_t <= n_t.max() + DAY_US)
-        at = all_t[touched]
-        c1, c24, s24 = _window_features(all_t, all_a, at)
-        yield pd.DataFrame({"transaction_id": all_id[touched],
-                            "customer_id": np.full(len(at), int(key[0]), dtype="int64"),
-                            "t_us": at, "txn_count_1h": c1.astype("int64"), "txn_count_24h": c24.astype("int64"),
-                            "amount_sum_24h": s24.astype("float64"),
-                            "version": np.full(len(at), version, dtype="int64")})
-    keep = all_t >= watermark - DAY_US
-    state.update((all_id[keep].tolist(), all_t[keep].tolist(), all_a[keep].tolist(), version))
-    if keep.any():
-        state.setTimeoutTimestamp(int(all_t[keep].max() // 1000) + 24 * 3600 * 1000 + 1)
-
-
-def velocity_stream(stream: DataFrame) -> DataFrame:
-    """Per-card velocity emissions (with versions) from a stream of payments."""
-    src = (_event_time(stream).withWatermark("event_time", LATENESS)
-           .select("transaction_id", "customer_id", "event_time", F.unix_micros("event_time").alias("t_us"), "amount"))
-    return src.groupBy("customer_id").applyInPandasWithState(
+        *held, version = state.get
+        known, version = len(held[0]), version + 1
+        rows = [np.concatenate([np.array(h, dtype=r.dtype), r]) for h, r in zip(held, rows)]
+    # Of copies the first stays, so a payment that is held already is not new.
+    first = np.flatnonzero(~pd.Series(rows[0]).duplicated().to_numpy())
+    # One time line for all cards: each card's two days lie four days after those of the card before.
+    line = np.unique(rows[1], return_inverse=True)[1] * 4 * DAY_US + rows[2] - day * DAY_US
+    first = first[np.argsort(line[first], kind="stable")]
+    line, (ids, cards, ts, amounts, own, carried) = line[first], [r[first] for r in rows]
+    fresh = line[first >= known]
+    if not len(fresh):
+        return
+    changed = own & (np.searchsorted(fresh, line, "right") > np.searchsorted(fresh, line - DAY_US))
+    if changed.any():
+        at, total = line[changed], np.concatenate([[0.0], np.cumsum(amounts)])
+        now, hour_ago, day_ago = (np.searchsorted(line, at - back) for back in (0, HOUR_US, DAY_US))
+        yield pd.DataFrame({"transaction_id": ids[changed], "customer_id": cards[changed], "t_us": ts[changed],
+                            "amount": amounts[changed], "carried": carried[changed], "txn_count_1h": now - hour_ago,
+                            "txn_count_24h": now - day_ago, "amount_sum_24h": total[now] - total[day_ago],
+                            "version": version})
+    state.update((*(c.tolist() for c in (ids, cards, ts, amounts, own, carried)), version))
+    state.setTimeoutTimestamp(day_ends_ms)
+
+
+def velocity_stream(stream: DataFrame, carry: Sequence[str] = (), shards: int | None = None) -> DataFrame:
+    """Velocity emissions (with versions) from a stream of payments.
+
+    Each day has its own states, and a payment also goes to the next day, whose windows it may fall in; so
+    even a card with a large share of all payments is spread over tasks. The cards of a day are dealt over
+    ``shards`` states, by default as many as the session has shuffle partitions; a restarted stream needs
+    the same number. The columns ``carry`` of a payment come out again beside its features. Payments
+    without card or time have no history and are left out.
+    """
+    shards = shards or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = T.StructType([stream.schema[c] for c in carry])
+    carried = F.to_json(F.struct(*carry)) if carry else F.lit(None).cast("string")
+    t_us = F.unix_micros("event_time")
+    day = F.floor(t_us / F.lit(DAY_US))
+    days = F.array(*[F.struct((day + i).alias("day"), F.lit(i == 0).alias("own")) for i in (0, 1)])
+    payments = (_event_time(stream).where("customer_id IS NOT NULL AND event_time IS NOT NULL")
+                .withWatermark("event_time", LATENESS)
+                .select("transaction_id", "customer_id", "event_time", t_us.alias("t_us"), "amount",
+                        carried.alias("carried"), F.pmod(F.xxhash64("customer_id"), F.lit(shards)).alias("shard"),
+                        F.explode(days).alias("__d"))
+                .select("*", "__d.day", "__d.own").drop("__d"))
+    found = payments.groupBy("shard", "day").applyInPandasWithState(
         velocity_state, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    fields = F.from_json("carried", kept)
+    return found.select("*", *[fields[c].alias(c) for c in carry]).drop("carried")
 
 
 def latest_versions(emitted: DataFrame) -> DataFrame:
@@ -188,7 +185,7 @@ def stream_velocity_features(spark: SparkSession, base_dir: str, out_dir: str |
     q = (emitted.writeStream.format("parquet").option("path", f"{out_dir}/velocity")
          .option("checkpointLocation", f"{out_dir}/checkpoints/velocity").trigger(availableNow=True).start())
     _run(q)
-    final = latest_versions(spark.read.schema(VELOCITY_OUT).parquet(f"{out_dir}/velocity"))
+    final = latest_versions(spark.read.schema(emitted.schema).parquet(f"{out_dir}/velocity"))
     return final.select("transaction_id", "customer_id",
                         F.timestamp_micros("t_us").cast("timestamp_ntz").alias("timestamp"),
                         "txn_count_1h", "txn_count_24h", "amount_sum_24h")

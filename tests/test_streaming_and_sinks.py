@@ -1,11 +1,13 @@
 import os
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import loan_reports, oracle, sink_jobs
 from riskloom.sources import tables
-from riskloom.streaming import card_stream
+from riskloom.streaming import card_stream, scoring
 
 from .helpers import assert_frames_match, duck
 
@@ -23,6 +25,50 @@ def test_stream_velocity_equals_batch(spark, mid_dir, scratch_dir):
     assert bad.count() == 0
 
 
+def deliver(source: str, folder: str, parts: range, n: int = 6) -> None:
+    """Write some of ``n`` deliveries of the payments in ``source``, in the order of their arrival.
+
+    Made up for the test: every seventh payment comes up to three days late, every fiftieth twice.
+    """
+    rows = pq.read_table(os.path.join(source, "card_transactions.parquet"))
+    place, time = np.arange(len(rows)), rows["timestamp"].to_numpy().astype("datetime64[s]").astype("int64")
+    late = np.where(place % 7 == 0, place * 7919 % (3 * 86400), 0)
+    arrival = np.concatenate([time + late, time[::50] + 3 * 86400])
+    place = np.concatenate([place, place[::50]])
+    for part, own in enumerate(np.array_split(place[np.argsort(arrival, kind="stable")], n)):
+        if part in parts:
+            path = os.path.join(folder, f"card_transactions_{part}.parquet")
+            pq.write_table(rows.take(own), path)
+            os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+
+
+def test_velocity_over_late_deliveries_and_a_restart_equals_batch(spark, small_dir, scratch_dir):
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    os.mkdir(feed)
+    for parts in (range(4), range(4, 6)):
+        deliver(small_dir, feed, parts)
+        got = card_stream.stream_velocity_features(spark, feed, out_dir=out, files_per_trigger=1)
+    got = got.drop("customer_id", "timestamp")
+    batch = loan_reports.velocity_features(spark, small_dir).select(*got.columns)
+    assert_frames_match(got, batch.toPandas(), ["transaction_id"])
+
+
+def test_live_scores_cover_payments_that_no_table_holds(spark, small_dir, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed")
+    os.mkdir(feed)
+    deliver(small_dir, feed, range(6))
+    new = pq.read_table(os.path.join(feed, "card_transactions_5.parquet"))
+    new = new.slice(len(new) - 50)
+    ids = [f"new-{i}" for i in range(len(new))]
+    pq.write_table(new.set_column(new.column_names.index("transaction_id"), "transaction_id", [ids]),
+                   os.path.join(feed, "card_transactions_6.parquet"))
+    found = scoring.stream_fraud_scoring(spark, small_dir, out_dir=os.path.join(scratch_dir, "out"), trees=3,
+                                         files_per_trigger=2, feed_dir=feed).toPandas()
+    assert found["transaction_id"].is_unique and set(ids) <= set(found["transaction_id"])
+    assert len(found) == tables.distinct_transactions(tables.card_transactions(spark, small_dir)).count() + len(ids)
+    assert found["score"].between(0, 1).all() and (found["alert"] == (found["score"] >= found["threshold"])).all()
+
+
 def test_stream_ingest_matches_batch_and_restarts(spark, mid_dir, scratch_dir):
     first = card_stream.stream_transaction_ingest(spark, mid_dir, out_dir=scratch_dir)
     n1 = first.count()
