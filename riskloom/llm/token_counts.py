@@ -28,19 +28,25 @@ def piece_scores(pieces: list[str]) -> dict[str, float]:
     return {piece: -math.log(rank + 10) for rank, piece in enumerate(pieces)}
 
 
-def count_all(words: list[str], scores: dict[str, float]) -> dict[str, int]:
-    """The number of pieces in the best segmentation of each distinct word."""
-    longest = max(map(len, scores), default=1)
-    unknown = min(scores.values(), default=0.0) - 10
-    counts, before = {}, ""
+def endings(scores: dict[str, float]) -> dict[str, float | None]:
+    """The score of each piece, and None for every other string that a piece ends with."""
+    return dict.fromkeys(piece[at:] for piece in scores for at in range(len(piece))) | scores
+
+
+def count_all(words: list[str], tails: dict[str, float | None]) -> dict[str, int]:
+    """The number of pieces in the best segmentation of each distinct word; ``tails`` is from ``endings``."""
+    unknown = min((s for s in tails.values() if s is not None), default=0.0) - 10
+    counts, before, absent = {}, "", object()
     path = [(0.0, 0)]  # the best score and its number of pieces, for each prefix of the current word
     for word in sorted(words):
         del path[len(commonprefix([before, word])) + 1:]
         for end in range(len(path), len(word) + 1):
             size = len(word[end - 1].encode())
             best, pieces = path[end - 1][0] + unknown * size, path[end - 1][1] + size
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                score = tails.get(word[start:end], absent)
+                if score is absent:
+                    break  # no piece ends like this, so no longer one does
                 if score is not None and path[start][0] + score > best:
                     best, pieces = path[start][0] + score, path[start][1] + 1
             path.append((best, pieces))
@@ -50,11 +56,11 @@ def count_all(words: list[str], scores: dict[str, float]) -> dict[str, int]:
 
 def token_counts(docs: DataFrame, pieces: list[str]) -> DataFrame:
     """(doc_id, n_words, n_tokens) for every row of ``docs`` (doc_id, text)."""
-    scores = piece_scores(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(endings(piece_scores(pieces)))
 
     def run(texts: list) -> list[tuple]:
         words = [Counter(t.split(" ")) if t else Counter() for t in texts]
-        counts = count_all([SPACE + w for w in set().union(*words)], scores)
+        counts = count_all([SPACE + w for w in set().union(*words)], shared.value)
         return [(own.total(), sum(n * counts[SPACE + w] for w, n in own.items())) for own in words]
 
     return computed(docs.select("doc_id", "text"), "text", "n_words long, n_tokens long", run)

@@ -230,7 +230,7 @@ def test_token_counts_match_scoring_every_split(spark, odd_docs):
         return max(options, default=(0.0, 0) if not word else (-math.inf, 0))
 
     words = ["▁" + "".join(random.Random(i).choices("ab", k=i % 9)) for i in range(60)]
-    assert {w: n for w, n in token_counts.count_all(words, scores).items()} == {w: best(w)[1] for w in words}
+    assert {w: n for w, n in token_counts.count_all(words, token_counts.endings(scores)).items()} == {w: best(w)[1] for w in words}
     odd = {r["doc_id"]: r["n_tokens"] for r in token_counts.token_counts(odd_docs, pieces).collect()}
     assert odd[4] == odd[5] == 0 and odd[2**60 + 1] > 0
 
