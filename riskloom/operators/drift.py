@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import left_closed_bin, quantile_edges
+from ..session import materialize
 
 PSI_BANDS = [(0.10, "stable"), (0.25, "moderate drift")]
 
@@ -94,3 +95,44 @@ def psi_against_baseline(values: DataFrame, value_col: str, group_col: str, base
     return (j.groupBy(group_col).agg(F.first("n_current").cast("long").alias("n_current"),
                                      F.sum((a - e) * F.log(a / e)).alias("psi"))
             .withColumn("n_baseline", F.lit(int(n_base)).cast("long")))
+
+
+def psi_by_period(rows: DataFrame, period_col: str, periods: int, numeric: Sequence[str], categories: Sequence[str],
+                  q: int = 10) -> DataFrame:
+    """(period, feature, n, psi) of every period from 1 to ``periods`` against period 0.
+
+    Numeric features use the baseline's quantile bins and leave NULL and NaN out. Categories have one
+    bin for each value found on either side, NULL included. Rows are counted per distinct value
+    first. A period without values has NULL psi.
+    """
+    def named(cols: Sequence[str], kind: str) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(kind).alias("value")) for c in cols]))
+
+    def counted(cols: Sequence[str], kind: str) -> DataFrame:
+        return (rows.select(F.col(period_col).alias("period"), named(cols, kind).alias("f")).select("period", "f.*")
+                .groupBy("feature", "period", "value").agg(F.count(F.lit(1)).alias("n")))
+
+    numbers = materialize(counted(numeric, "double"))
+    edges = quantile_edges(numbers.where("period = 0"), "value", q, ["feature"], open_ends=True, count_col="n")
+    usable = F.col("value").isNotNull() & ~F.isnan("value") & F.col("edges").isNotNull()
+    binned = numbers.join(F.broadcast(edges.select("feature", "edges")), "feature", "left").select(
+        "feature", "period", F.when(usable, left_closed_bin(F.col("value"), F.col("edges"))).cast("string").alias("bin"),
+        usable.alias("usable"), "n")
+    every = binned.unionByName(counted(categories, "string").select(
+        "feature", "period", F.col("value").alias("bin"), F.lit(True).alias("usable"), "n"))
+
+    def in_period(i: int) -> Column:
+        return F.sum(F.when(F.col("period") == i, F.col("n")).otherwise(0))
+
+    bins = materialize(every.groupBy("feature", "bin", "usable").agg(F.array(*[in_period(i) for i in range(periods + 1)]).alias("n"))
+                       .select("feature", "usable", F.col("n")[0].alias("e_n"), F.posexplode("n").alias("period", "a_n"))
+                       .where("period > 0"))
+    # At most one row for each feature and period.
+    totals = bins.groupBy("feature", "period").agg(
+        F.sum("a_n").alias("n"), F.sum(F.when(F.col("usable"), F.col("e_n"))).alias("e_all"),
+        F.sum(F.when(F.col("usable"), F.col("a_n"))).alias("a_all"))
+    e, a = (F.when(F.col(f"{x}_n") == 0, 1e-6).otherwise(F.col(f"{x}_n") / F.nullif(F.col(f"{x}_all"), F.lit(0))) for x in "ea")
+    both = (F.col("e_all") > 0) & (F.col("a_all") > 0)
+    found = (bins.join(F.broadcast(totals), ["feature", "period"])
+             .groupBy("feature", "period").agg(F.first("n").alias("n"), F.sum(F.when(F.col("usable") & both, (a - e) * F.log(a / e))).alias("psi")))
+    return found.select("period", "feature", "n", "psi")

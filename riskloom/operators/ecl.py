@@ -9,7 +9,9 @@ month-level curves (marginal PD, cumulative PD, balance) expand each loan with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import freeze, materialize, scalar
@@ -173,37 +175,94 @@ def discounted_loss_sum(pd_12m, amount, rate_pct, term, months, discount_rate: f
     return F.when(r == 0, straight).otherwise(amortised)
 
 
+def ecl_columns(stage: Column, pd_12m: Column, discount_rate: float = 0.05) -> tuple[Column, Column, Column]:
+    """12-month, lifetime and own expected credit loss of a row with lgd, loan_amount, interest_rate
+    and term_months.
+
+    The first two discount m_t * B_t at (1 + d)^(-t/12) over min(12, n) and n months. A loan's own
+    loss is the 12-month one in stage 1, the lifetime one in stage 2, and lgd * amount in stage 3.
+    """
+    amount, rate, term, lgd = (F.col(c) for c in ("loan_amount", "interest_rate", "term_months", "lgd"))
+    year = lgd * discounted_loss_sum(pd_12m, amount, rate, term, F.least(term, F.lit(12)), discount_rate)
+    life = lgd * discounted_loss_sum(pd_12m, amount, rate, term, term, discount_rate)
+    return year, life, F.when(stage == 3, lgd * amount).when(stage == 2, life).otherwise(year)
+
+
 def loan_ecl(staged: DataFrame, discount_rate: float = 0.05) -> DataFrame:
     """Per-loan expected credit loss.
 
-    ``staged`` needs loan_id, stage, pd_12m, lgd, loan_amount, interest_rate and term_months.
-    ecl_12m and ecl_lifetime discount m_t * B_t at (1 + d)^(-t/12) over min(12, n) and n
-    months; stage 1 takes ecl_12m, stage 2 ecl_lifetime, stage 3 lgd * amount. The month
-    sums are closed forms (``discounted_loss_sum``), so each loan costs a few arithmetic
-    operations whatever its term.
+    ``staged`` needs loan_id, stage, pd_12m, lgd, loan_amount, interest_rate and term_months. The month
+    sums are closed forms (``discounted_loss_sum``), so each loan costs a few arithmetic operations
+    whatever its term.
     """
-    pd_12m, amount, rate = F.col("pd_12m"), F.col("loan_amount"), F.col("interest_rate")
-    term = F.col("term_months")
-    s12 = discounted_loss_sum(pd_12m, amount, rate, term, F.least(term, F.lit(12)), discount_rate)
-    sl = discounted_loss_sum(pd_12m, amount, rate, term, term, discount_rate)
-    out = staged.select("loan_id", "stage", "pd_12m", "lgd", F.col("loan_amount").alias("exposure"),
-                        s12.alias("__s12"), sl.alias("__sl"))
-    ecl_12m = F.col("lgd") * F.col("__s12")
-    ecl_life = F.col("lgd") * F.col("__sl")
-    return out.select(
-        "loan_id", "stage", "pd_12m", "lgd", "exposure",
-        ecl_12m.alias("ecl_12m"), ecl_life.alias("ecl_lifetime"),
-        F.when(F.col("stage") == 3, F.col("lgd") * F.col("exposure"))
-        .when(F.col("stage") == 2, ecl_life).otherwise(ecl_12m).alias("ecl"))
+    year, life, own = ecl_columns(F.col("stage"), F.col("pd_12m"), discount_rate)
+    return staged.select("loan_id", "stage", "pd_12m", "lgd", F.col("loan_amount").alias("exposure"),
+                         year.alias("ecl_12m"), life.alias("ecl_lifetime"), own.alias("ecl"))
+
+
+#: Weight and factor on the 12-month PD of each scenario.
+SCENARIOS = {"baseline": (0.4, 1.0), "upside": (0.3, 0.8), "downside": (0.3, 1.25)}
+
+
+def ecl_scenarios(staged: DataFrame, scenarios: dict[str, tuple[float, float]] = SCENARIOS,
+                  discount_rate: float = 0.05) -> DataFrame:
+    """Provision per scenario and stage, and the weighted total of all scenarios.
+
+    All scenarios are summed in one pass over the loans; their stage stays the same in each.
+    """
+    def loss(factor: float) -> Column:
+        changed = F.col("pd_12m") * factor
+        return ecl_columns(F.col("stage"), F.when(changed > 1, 1.0).otherwise(changed), discount_rate)[2]
+
+    per_stage = staged.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.sum("loan_amount").alias("exposure"),
+        *[F.sum(loss(factor)).alias(f"ecl_{name}") for name, (_, factor) in scenarios.items()])
+    found = [(name, weight, F.col(f"ecl_{name}")) for name, (weight, _) in scenarios.items()]
+    found.append(("weighted", 1.0, sum((weight * ecl for _, weight, ecl in found), F.lit(0.0))))
+    rows = F.array(*[F.struct(F.lit(name).alias("scenario"), F.lit(weight).alias("weight"), ecl.alias("ecl"))
+                     for name, weight, ecl in found])
+    return per_stage.select("stage", "n_loans", "exposure", F.inline(rows)).select(
+        "scenario", "stage", "weight", "n_loans", "exposure", "ecl",
+        F.try_divide("ecl", "exposure").alias("coverage_ratio"))
+
+
+def ecl_movement(loans: DataFrame, scores: DataFrame, opening: dt.date, closing: dt.date, model: str = "pd_logistic",
+                 discount_rate: float = 0.05) -> DataFrame:
+    """Loans and provision by stage on the opening and on the closing date.
+
+    On each date a loan has its latest score up to the end of that day. Loans without a score on the
+    closing date are left out; those without one on the opening date only are new, in stage 0.
+    """
+    latest = F.struct("scored_at", "score_id", "score", "baseline_score")
+
+    def until(day: dt.date) -> Column:
+        return F.col("scored_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+
+    both = scores.where((F.col("model_name") == model) & until(max(opening, closing))).groupBy("entity_id").agg(
+        F.max(F.when(until(opening), latest)).alias("before"), F.max(F.when(until(closing), latest)).alias("after"))
+    scored = loans.join(both.where("after IS NOT NULL").withColumnRenamed("entity_id", "loan_id"), "loan_id")
+    staged = with_segment_lgd(scored, *segment_lgd_lookup(loans)).withColumns({
+        f"{at}_stage": stage_column(f"{at}.score", f"{at}.baseline_score") for at in ("before", "after")})
+    ecl = {at: ecl_columns(F.col(f"{at}_stage"), F.col(f"{at}.score"), discount_rate)[2] for at in ("before", "after")}
+    new = F.col("before").isNull()
+    rows = staged.select(F.when(new, 0).otherwise(F.col("before_stage")).cast("int").alias("opening_stage"),
+                         F.col("after_stage").alias("closing_stage"), "loan_amount",
+                         F.when(new, 0.0).otherwise(ecl["before"]).alias("opening"), ecl["after"].alias("closing"))
+    return rows.groupBy("opening_stage", "closing_stage").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.sum("loan_amount").alias("exposure"), F.sum("opening").alias("opening_ecl"),
+        F.sum("closing").alias("closing_ecl"), F.sum(F.col("closing") - F.col("opening")).alias("change"))
+
+
+def staged_loans(loans: DataFrame, scores: DataFrame, sicr_ratio: float = 2.0, model: str = "pd_logistic") -> DataFrame:
+    """Every scored loan with its current PD, stage and LGD."""
+    staged = pd_from_scores(scores, loans, model).withColumn("stage", stage_column(sicr_ratio=sicr_ratio))
+    return with_segment_lgd(staged, *segment_lgd_lookup(loans))
 
 
 def provision(loans: DataFrame, scores: DataFrame, discount_rate: float = 0.05,
               sicr_ratio: float = 2.0, model: str = "pd_logistic") -> DataFrame:
     """Per-loan ECL of every scored loan from the score log and the loan book."""
-    with_pd = pd_from_scores(scores, loans, model)
-    staged = with_pd.withColumn("stage", stage_column(sicr_ratio=sicr_ratio))
-    seg, overall = segment_lgd_lookup(loans)
-    return loan_ecl(with_segment_lgd(staged, seg, overall), discount_rate)
+    return loan_ecl(staged_loans(loans, scores, sicr_ratio, model), discount_rate)
 
 
 def _stage_name():

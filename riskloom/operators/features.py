@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.prefix import running_totals
 from ..functions.quantiles import exact_quantiles
-from ..session import collect_small
+from ..session import collect_small, materialize
 from ..sources.tables import distinct_transactions
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -141,3 +142,27 @@ def velocity_features(txns: DataFrame, bucket_days: int = 1) -> DataFrame:
         F.coalesce(F.sum("amount").over(day), F.lit(0.0)).alias("amount_sum_24h"))
     return (out.where(F.col("__target")).drop("__target")
             .withColumn("velocity_score", 3 * F.col("txn_count_1h") + F.col("txn_count_24h")))
+
+
+def card_history(txns: DataFrame) -> DataFrame:
+    """Each payment against all earlier payments of its card (payments at the same instant excluded).
+
+    Payments are summed per card and instant, and running totals split busy cards over tasks. The
+    instant before is found by its number in the card's order, so no card needs a window of its own.
+    ``txns`` must be distinct transactions.
+    """
+    key = ["customer_id", "timestamp"]
+    moments = materialize(txns.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"),
+                                                 F.sum("is_fraud").alias("fraud"), F.lit(1).alias("moment")))
+    totals = materialize(running_totals(moments, ["customer_id"], [("timestamp", True)], ["n", "amount", "fraud", "moment"]))
+    last = totals.select("customer_id", (F.col("cum_moment") + 1).alias("cum_moment"), F.col("timestamp").alias("last"))
+    history = totals.join(last, ["customer_id", "cum_moment"], "left").select(
+        *key, "last", *[(F.col(f"cum_{c}") - F.col(c)).alias(f"past_{c}") for c in ("n", "amount", "fraud")])
+    first = materialize(txns.groupBy("customer_id", "merchant_id").agg(F.min("timestamp").alias("first_there")))
+    some = F.col("past_n") > 0
+    seconds = F.expr("timestampdiff(MICROSECOND, last, timestamp)") / 1e6
+    return (txns.select("transaction_id", *key, "merchant_id", "amount").join(history, key).join(first, ["customer_id", "merchant_id"])
+            .select("transaction_id", F.col("past_n").alias("prior_count"), seconds.alias("seconds_since_last"),
+                    F.when(some, F.try_divide("amount", F.col("past_amount") / F.col("past_n"))).alias("amount_ratio"),
+                    (F.col("timestamp") == F.col("first_there")).cast("int").alias("new_merchant"),
+                    F.when(some, F.col("past_fraud") / F.col("past_n")).alias("prior_fraud_rate")))

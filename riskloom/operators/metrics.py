@@ -204,13 +204,19 @@ def calibration_table(labelled: DataFrame, q: int = 10, group_cols: Sequence[str
 
 def decile_lift(labelled: DataFrame, q: int = 10, group_cols: Sequence[str] = GROUP) -> DataFrame:
     """(group..., decile, n, bads, bad_rate, lift, cum_bads_pct, cum_pop_pct); decile 0 is riskiest."""
+    return decile_report(labelled, q, group_cols).drop("predicted_rate")
+
+
+def decile_report(labelled: DataFrame, q: int = 10, group_cols: Sequence[str] = GROUP) -> DataFrame:
+    """The columns of ``decile_lift`` and the mean score of each bin as ``predicted_rate``."""
     group_cols = list(group_cols)
     counts = _score_counts(labelled, group_cols)
     edges = quantile_edges(counts, "score", q, group_cols, count_col="n").select(*group_cols, "edges")
     j = counts.join(F.broadcast(edges), on=group_cols, how="inner")
     binned = j.withColumn("decile", (F.size("edges") - 2) - right_closed_bin(F.col("score"), F.col("edges")))
     agg = binned.groupBy(*group_cols, "decile").agg(F.sum("n").cast("long").alias("n"),
-                                                    F.sum("pos").cast("long").alias("bads"))
+                                                    F.sum("pos").cast("long").alias("bads"),
+                                                    (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("predicted_rate"))
     # At most q rows per group reach these windows.
     g = Window.partitionBy(*group_cols)
     run = g.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -218,7 +224,7 @@ def decile_lift(labelled: DataFrame, q: int = 10, group_cols: Sequence[str] = GR
     total_b = F.sum("bads").over(g)
     rate = F.col("bads") / F.col("n")
     overall = total_b / total_n
-    return agg.select(*group_cols, F.col("decile").cast("int"), "n", "bads", rate.alias("bad_rate"),
+    return agg.select(*group_cols, F.col("decile").cast("int"), "n", "bads", rate.alias("bad_rate"), "predicted_rate",
                       _div(rate, overall).alias("lift"),
                       _div(F.sum("bads").over(run), total_b).alias("cum_bads_pct"),
                       (F.sum("n").over(run) / total_n).alias("cum_pop_pct"))

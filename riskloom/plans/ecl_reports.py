@@ -6,6 +6,8 @@ report as a DataFrame (lazy unless a step needs a small frozen statistic).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,3 +63,14 @@ def ecl_stage_summary(spark: SparkSession, base_dir: str, discount_rate: float =
 def ecl_portfolio_totals(spark: SparkSession, base_dir: str, discount_rate: float = 0.05) -> DataFrame:
     """Provision totals per stage and for the whole book."""
     return E.ecl_portfolio_totals(loan_ecl(spark, base_dir, discount_rate))
+
+
+def ecl_scenario_job(spark: SparkSession, base_dir: str, scenarios: dict[str, tuple[float, float]] = E.SCENARIOS) -> DataFrame:
+    """Provision per stage under several economic scenarios, and its probability-weighted total."""
+    return E.ecl_scenarios(E.staged_loans(tables.loan_book(spark, base_dir), tables.model_scores(spark, base_dir)), scenarios)
+
+
+def ecl_movement_job(spark: SparkSession, base_dir: str, opening: dt.date = dt.date(2025, 1, 31),
+                     closing: dt.date = dt.date(2025, 2, 28)) -> DataFrame:
+    """How loans and their provision moved between the stages from one reporting date to the next."""
+    return E.ecl_movement(tables.loan_book(spark, base_dir), tables.model_scores(spark, base_dir), opening, closing)

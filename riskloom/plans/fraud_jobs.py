@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
 from ..operators import anomaly as A
+from ..operators import drift as D
 from ..operators import features as FE
 from ..operators import metrics as M
 from ..operators import models as MD
@@ -118,31 +120,52 @@ def _fit_gbt(train: DataFrame, label: str, numeric, categories, trees: int, dept
     return model
 
 
-def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES, forest_trees: int = 200,
-                          days: int = 14, target_recall: float = 0.80, seed: int = 42,
-                          out_dir: str | None = None) -> DataFrame:
-    """Card fraud: boosted classifier with a recall-targeted threshold plus an anomaly forest,
-    evaluated as combined alerts on the last ``days`` of payments.
+@dataclass
+class FraudRun:
+    """A fitted card fraud model with its scored validation and holdout payments."""
 
-    Writes scored holdout payments, precision at fixed queue sizes, the classifier report and
-    confusion matrix at the threshold and the feature importances under ``out_dir``.
+    model: PipelineModel
+    validation: DataFrame
+    oot: DataFrame
+    threshold: float
+    anomaly_cut: float | None
+
+
+def fraud_run(txns: DataFrame, trees: int = TREES, forest_trees: int = 200, days: int = 14, target_recall: float = 0.80,
+              seed: int = 42) -> FraudRun:
+    """Fit the boosted classifier and the anomaly forest on the training payments and score the rest.
+
+    The threshold is the highest score that reaches ``target_recall`` on the validation payments; the
+    anomaly cut is the holdout's 99th percentile.
     """
-    out_dir = out_dir or output_dir(spark, "transaction_fraud_job")
-    feats = materialize(S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)),
-                                         "timestamp", days))
+    feats = materialize(S.oot_split_days(engineered_transactions(txns), "timestamp", days))
     oot = feats.where(F.col("split") == "oot").drop("split", "cutoff")
     dev = S.stratified_split(feats.where(F.col("split") == "dev").drop("split", "cutoff"), "transaction_id",
                              "is_fraud", 0.2, seed, test_name="validation", train_name="train")
     dev = materialize(dev)
     train = dev.where(F.col("split") == "train")
-    numeric = FOREST_INPUTS
-    model = _fit_gbt(train, "is_fraud", numeric, TXN_CATEGORIES, trees, 6, 5)
-    val = MD.positive_probability(model, dev.where(F.col("split") == "validation"), "score")
+    model = _fit_gbt(train, "is_fraud", FOREST_INPUTS, TXN_CATEGORIES, trees, 6, 5)
+    val = materialize(MD.positive_probability(model, dev.where(F.col("split") == "validation"), "score")
+                      .select("transaction_id", "is_fraud", "score"))
     threshold = _threshold(val, "is_fraud", target_recall)
     scored = MD.positive_probability(model, oot, "score").select("transaction_id", "is_fraud", "score")
     iso = forest_scores(train, oot, forest_trees, seed)
     both = materialize(scored.join(iso, on="transaction_id"))
-    cut = _quantile(both, "anomaly_score", 0.99)
+    return FraudRun(model, val, both, threshold, _quantile(both, "anomaly_score", 0.99))
+
+
+def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES, forest_trees: int = 200,
+                          days: int = 14, target_recall: float = 0.80, seed: int = 42,
+                          out_dir: str | None = None) -> DataFrame:
+    """Card fraud: boosted classifier with a recall-targeted threshold plus an anomaly forest,
+    evaluated as combined alerts on the last ``days`` of payments.
+
+    Writes scored holdout payments, precision at fixed queue sizes, the classifier report and
+    confusion matrix at the threshold and the feature importances under ``out_dir``.
+    """
+    out_dir = out_dir or output_dir(spark, "transaction_fraud_job")
+    run = fraud_run(tables.card_transactions(spark, base_dir), trees, forest_trees, days, target_recall, seed)
+    model, both, threshold, cut = run.model, run.oot, run.threshold, run.anomaly_cut
     alerts = alert_summary(both, F.col("score"), F.col("anomaly_score"), threshold, cut)
     ladder = M.score_ladder(both.select(F.lit("txn").alias("model_name"), "score",
                                         F.col("is_fraud").alias("label")))
@@ -160,6 +183,33 @@ def transaction_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES
                          F.lit(auc["auc_roc"]).cast("double").alias("auc_roc"))
 
 
+def transaction_fraud_report_job(spark: SparkSession, base_dir: str, trees: int = TREES, forest_trees: int = 200) -> DataFrame:
+    """Ranking, calibration and threshold metrics of the fraud classifier and the anomaly forest on held-out payments."""
+    run = fraud_run(tables.card_transactions(spark, base_dir), trees, forest_trees)
+
+    def report(rows: DataFrame, model: str, split: str, score: str, threshold: float) -> DataFrame:
+        labelled = rows.select(F.lit(model).alias("model"), F.lit(split).alias("split"), F.col(score).alias("score"),
+                               F.col("is_fraud").alias("label"))
+        return M.classifier_report(M.score_ladder(labelled, ["model", "split"]), threshold, ["model", "split"])
+
+    return (report(run.validation, "boosted", "validation", "score", run.threshold)
+            .unionByName(report(run.oot, "boosted", "oot", "score", run.threshold))
+            .unionByName(report(run.oot, "isolation", "oot", "anomaly_score", run.anomaly_cut or 0.0)))
+
+
+MONITORED_NUMBERS = ["amount", "hour_of_day", "txn_count_1h", "txn_count_24h", "amount_sum_24h", "velocity_score"]
+
+
+def fraud_monitoring_job(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
+    """Drift of every fraud-model input on each of the last ``days`` days against the payments before them."""
+    rows = S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)), "timestamp", days)
+    day = F.ceil(F.expr("timestampdiff(MICROSECOND, cutoff, timestamp)") / FE.MICROS_PER_DAY)
+    rows = materialize(rows.select(*MONITORED_NUMBERS, *TXN_CATEGORIES, F.greatest(day, F.lit(0)).cast("int").alias("day")))
+    found = D.psi_by_period(rows, "day", days, MONITORED_NUMBERS, list(TXN_CATEGORIES))
+    return found.select(F.col("period").alias("day"), "feature", "n", "psi",
+                        F.when(F.col("psi").isNotNull(), D.psi_band(F.col("psi"))).alias("status"))
+
+
 def application_fraud_job(spark: SparkSession, base_dir: str, trees: int = TREES, days: int = 60,
                           target_recall: float = 0.90, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Application fraud: identity features, boosted classifier, threshold at the target

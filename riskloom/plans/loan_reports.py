@@ -103,6 +103,11 @@ def velocity_features(spark: SparkSession, base_dir: str) -> DataFrame:
                                              "amount_sum_24h", "velocity_score")
 
 
+def card_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment against its card's whole history: time since the last one, amount, merchant and past fraud."""
+    return FE.card_history(distinct_transactions(tables.card_transactions(spark, base_dir)))
+
+
 def sample_profile(spark: SparkSession, base_dir: str, months: int = 6) -> DataFrame:
     """Size, default rate, date range and exposure overall and per out-of-time split."""
     split = S.oot_split_months(_loans(spark, base_dir), "origination_date", months)

@@ -7,11 +7,12 @@ settings as defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,6 +216,18 @@ def _pd_splits(loans: DataFrame, seed: int = 42) -> DataFrame:
     return materialize(dev.unionByName(oot.withColumn("split", F.lit("oot"))))
 
 
+def _fit_both(train: DataFrame, trees: int) -> tuple[PipelineModel, PipelineModel]:
+    return fit_logistic_pd(train, C=0.5), fit_boosted_pd(train, trees)
+
+
+def _scored_by_both(logit: PipelineModel, boost: PipelineModel, data: DataFrame) -> DataFrame:
+    """(loan_id, split, default_flag, model, score) of every loan under both models."""
+    logistic, boosted = (MD.positive_probability(model, data, "score").select(
+        "loan_id", "split", "default_flag", F.lit(name).alias("model"), "score")
+        for name, model in (("logistic", logit), ("boosted", boost)))
+    return materialize(logistic.unionByName(boosted))
+
+
 def pd_model_job(spark: SparkSession, base_dir: str, trees: int = PD_TREES, out_dir: str | None = None) -> DataFrame:
     """Time-split PD modelling: logistic and boosted models validated on train, validation and oot.
 
@@ -223,14 +236,8 @@ def pd_model_job(spark: SparkSession, base_dir: str, trees: int = PD_TREES, out_
     """
     out_dir = out_dir or output_dir(spark, "pd_model_job")
     data = _pd_splits(tables.loan_book(spark, base_dir))
-    train = data.where(F.col("split") == "train")
-    logit = fit_logistic_pd(train, C=0.5)
-    boost = fit_boosted_pd(train, trees)
-    scored = materialize(
-        MD.positive_probability(logit, data, "score").select("loan_id", "split", "default_flag",
-                                                              F.lit("logistic").alias("model"), "score")
-        .unionByName(MD.positive_probability(boost, data, "score").select(
-            "loan_id", "split", "default_flag", F.lit("boosted").alias("model"), "score")))
+    logit, boost = _fit_both(data.where(F.col("split") == "train"), trees)
+    scored = _scored_by_both(logit, boost, data)
     ladder = M.score_ladder(scored.withColumnRenamed("default_flag", "label"), ["model", "split"])
     summary = M.ranking_summary(ladder, ["model", "split"])
     drift_rows = scored.where(F.col("split").isin("train", "oot")).withColumn(
@@ -254,6 +261,60 @@ def pd_model_job(spark: SparkSession, base_dir: str, trees: int = PD_TREES, out_
     return report
 
 
+def pd_validation_report_job(spark: SparkSession, base_dir: str, trees: int = PD_TREES) -> DataFrame:
+    """Calibration and lift of both PD models on the out-of-time loans, riskiest decile first."""
+    data = _pd_splits(tables.loan_book(spark, base_dir))
+    logit, boost = _fit_both(data.where(F.col("split") == "train"), trees)
+    oot = _scored_by_both(logit, boost, data.where(F.col("split") == "oot")).withColumnRenamed("default_flag", "label")
+    # Loans that all have one score have no bins; they are decile 0.
+    return M.decile_report(oot, group_cols=["model"]).select(
+        "model", F.coalesce("decile", F.lit(0)).alias("decile"), "n", "bads", F.col("bad_rate").alias("actual_rate"),
+        "predicted_rate", F.abs(F.col("bad_rate") - F.col("predicted_rate")).alias("abs_error"), "lift", "cum_bads_pct",
+        "cum_pop_pct")
+
+
+def with_input_ranges(model: PipelineModel, train: DataFrame, version: str) -> PipelineModel:
+    """``model`` with a first stage that adds ``model_version`` and ``n_out_of_range``: how many numeric
+    inputs lie outside the range of the training rows."""
+    known = {c: F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in NUMERIC_LOAN_FEATURES}
+    seen = train.agg(*[f(x).alias(f"{name}_{c}") for c, x in known.items() for name, f in (("min", F.min), ("max", F.max))]).first()
+    outside = [f"CAST(coalesce(nanvl(CAST({c} AS DOUBLE), NULL) NOT BETWEEN {seen[f'min_{c}']!r} AND {seen[f'max_{c}']!r}, false) AS INT)"
+               for c in NUMERIC_LOAN_FEATURES if seen[f"min_{c}"] is not None]
+    first = SQLTransformer(statement=f"SELECT *, '{version}' AS model_version, {' + '.join(['0', *outside])} AS n_out_of_range "
+                                     "FROM __THIS__")
+    return PipelineModel([first, *model.stages])
+
+
+def score_month(model: PipelineModel, loans: DataFrame, month: dt.date, table: str) -> None:
+    """Score the loans of one origination month into its partition of the score table.
+
+    A repeated run replaces its own partition, so it adds nothing and touches no other month.
+    """
+    date = F.col("origination_date")
+    own = loans.where((date >= F.lit(month)) & (date < F.add_months(F.lit(month), 1)))
+    MD.positive_probability(model, own).select("loan_id", "model_version", "pd", "n_out_of_range").write.mode(
+        "overwrite").parquet(f"{table}/run_month={month}")
+
+
+def scheduled_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score each new month of loans in its own run with a saved PD model.
+
+    The logistic model is fitted on the loans before the holdout and saved with all that prepares its
+    inputs; the runs use only the saved copy. Returns the score table after all runs.
+    """
+    out_dir = out_dir or output_dir(spark, "scheduled_scoring_job")
+    loans = tables.loan_book(spark, base_dir)
+    cutoff = S.month_cutoff(loans, "origination_date")
+    train = loans.where(F.col("origination_date") <= F.lit(cutoff))
+    new = loans.where(F.col("origination_date") > F.lit(cutoff))
+    model = _saved(with_input_ranges(fit_logistic_pd(train), train, f"logistic-{cutoff}"), f"{out_dir}/model")
+    months = collect_small(new.select(F.trunc("origination_date", "month").alias("month")).distinct().orderBy("month"), 1200)
+    for row in months:
+        score_month(model, new, row["month"], f"{out_dir}/scores")
+    scores = spark.read.schema("loan_id string, model_version string, pd double, n_out_of_range int, run_month date")
+    return scores.parquet(f"{out_dir}/scores").select("loan_id", "run_month", "model_version", "pd", "n_out_of_range")
+
+
 def lgd_job(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TREES, seed: int = 42,
             out_dir: str | None = None) -> DataFrame:
     """Two-stage LGD: cure logistic and severity trees, evaluated on train and test.

@@ -16,6 +16,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 DEPENDS = {
     "ecl_stage_summary": ["loan_ecl"],
     "ecl_portfolio_totals": ["loan_ecl"],
+    "ecl_scenario_job": ["loan_ecl"],
     "score_ladder": ["labelled_scores"],
     "auc_gini": ["labelled_scores"],
     "ks_statistic": ["score_ladder"],
