@@ -15,7 +15,7 @@ from riskloom.llm.storage import written
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in an identifiable language."""
+    """Documents in an identifiable language; where no document has a known ``lang``, all that have a letter."""
     return language.identified(docs, language.fit(docs))
 
 

@@ -180,12 +180,19 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def identified(docs: DataFrame, model: dict) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language; ``und`` texts go."""
+    """The rows of ``docs`` whose text is in a language; ``und`` texts go.
+
+    A model without labels can't tell languages apart; then every text with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = label_all(batch["text"].to_pylist(), shared.value)
-            yield batch.filter(pa.array([lang != "und" for lang, _ in found], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            if shared.value["labels"]:
+                kept = [lang != "und" for lang, _ in label_all(texts, shared.value)]
+            else:
+                kept = [bool(LETTERS.search(t or "")) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskloom.llm import (contamination, language, licenses, packing, pages, quality, repeats, simhash, suffixes,
                           token_counts, toxicity)
 
@@ -145,6 +146,13 @@ def test_language_of_each_text(spark, odd_docs):
     assert language.identified(odd_docs, model).count() == odd_docs.count() - 3
 
 
+def test_documents_without_any_known_language_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.in_a_language(spark, unlabelled, "")
+    assert left.columns == odd_docs.columns
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 0, 1, 2, 2, 7, 8, 2**60 + 1]
+
+
 def test_chances_match_all_paths():
     draw = np.random.default_rng(1)
     scores, moves = draw.normal(size=(4, 2)), draw.normal(size=(2, 2))
