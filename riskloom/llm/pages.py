@@ -27,9 +27,24 @@ BLOCKS = set("""address article aside blockquote body br caption center dd detai
     table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ASIDE = set("nav footer aside form menu head button dialog".split())
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent
-                       |cookies?|disqus|footer|gdpr|masthead|menu|modal|nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*
-                       |related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I | re.X)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that a name can mark as no main text; articles, headings and paragraphs are text whatever they are called.
+NAMEABLE = BLOCKS - HEADINGS - {"article", "main", "p"}
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+NAME = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal
+                      |nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*
+                      |subscribe|widget""", re.X)
+
+
+def names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role: ``class="post no-sidebar"`` has [post] and [no, sidebar]."""
+    return [re.split("[-_]+", token) for key, *values in ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id", "role")
+            for token in "".join(values).lower().split()]
+
+
+def is_aside(attributes: str) -> bool:
+    """Whether a class, id or role as a whole names a menu, an advert or the like, as ``ad-2`` and ``cookie-notice`` do."""
+    return any(NAME.fullmatch(words[0]) and all(w.isdigit() or NAME.fullmatch(w) for w in words[1:]) for words in names(attributes))
 
 
 def lines(page: str) -> list[tuple[str, bool]]:
@@ -63,10 +78,10 @@ def lines(page: str) -> list[tuple[str, bool]]:
                     break
             continue
         outer = bool(open_) and open_[-1][1]
-        if name in ("body", "main", "article") and not NAMED.search(token[4]):
-            outer = False  # an element before it was never closed
+        if name in ("body", "main", "article") and not any(NAME.fullmatch(words[0]) for words in names(token[4])):
+            outer = False  # an element before it was never closed; a "comment-body" belongs to the comments around it
         inside = any(n in ("article", "main") for n, _ in open_)
-        aside = name in ASIDE or name == "header" and not inside or name in BLOCKS and bool(NAMED.search(token[4]))
+        aside = name in ASIDE or name == "header" and not inside or name in NAMEABLE and is_aside(token[4])
         if name != "body":
             open_.append((name, outer or aside))
         elif open_:

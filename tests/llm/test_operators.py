@@ -193,6 +193,14 @@ def test_main_text_of_pages(spark):
     assert found == {1: want, 2: "", 3: "", 4: "Cut of<", None: "", 6: "Long enough text. " * 9 + "Tail"}
 
 
+def test_only_whole_names_leave_text_out():
+    kept = ('<article class="post no-sidebar"><h2 id="related-work">Related work</h2><p class="notice">One.</p>'
+            '<div id="share-of-votes">Two.</div>')
+    gone = ('<div class="box cookie-notice">Cookies</div><div id=ad-2>Buy</div><section class="comments"><article class="comment-body">'
+            "Nice</article></section>")
+    assert pages.main_text(kept + gone + "</article>") == "Related work One. Two."
+
+
 def test_license_phrases_and_notices(spark, odd_docs):
     rows = [(1, "Released under the MIT-License. Apache   license"), (2, "So: Licensed under CC BY-NC 4.0."), (3, "permit license"),
             (4, None), (5, "GNU General Public License and general public LICENSE")]
