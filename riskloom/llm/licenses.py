@@ -26,15 +26,29 @@ NOTICES = [
             "documentation files", "permission is hereby granted"),
     ("apache", "licensed under the apache license version 2 0", "apache license"),
     ("gpl", "this work is licensed under the gnu general public license version 3", "general public license"),
+    ("gpl", "under the terms of the gnu general public license as published by the free software foundation",
+     "gnu general public license"),
     ("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     "lesser general public license"),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation",
+     "library general public license"),
     ("agpl", "licensed under the gnu affero general public license", "affero general public license"),
+    ("agpl", "under the terms of the gnu affero general public license as published by the free software foundation",
+     "affero general public license"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl", "the contents of this file are subject to the mozilla public license version 1 1", "mozilla public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      "redistribution and use"),
+    ("bsd", "use of this source code is governed by a bsd style license that can be found in the license file", "bsd style license"),
     ("cc-by", "licensed under cc by 4 0", "cc by 4"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial"),
 ]
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything in ASCII but letters and digits separates words.

@@ -212,6 +212,25 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert licenses.license_labels(odd_docs).count() == odd_docs.count()
 
 
+def test_standard_notice_of_each_license(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public "
+           "License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        ("gpl", gnu.format("")), ("lgpl", gnu.format("Lesser ")), ("lgpl", gnu.format("Library ")), ("agpl", gnu.format("Affero ")),
+        ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                'documentation files (the "Software"), to deal in the Software without restriction'),
+        ("apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'),
+        ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not"),
+        ("mpl", "The contents of this file are subject to the Mozilla Public License Version\n * 1.1 (the \"License\"); you may not"),
+        ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("bsd", "Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."),
+        ("cc-by", commons.format("")), ("cc-by-sa", commons.format("-ShareAlike")), ("cc-by-nc", commons.format("-NonCommercial"))]
+    docs = spark.createDataFrame([(i, f"/* {text} */") for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    found = {r["doc_id"]: {n["label"] for n in r["notices"]} for r in licenses.license_labels(docs).collect()}
+    assert found == {i: {label} for i, (label, _) in enumerate(notices)}
+
+
 def test_toxic_passages(spark, odd_docs):
     hits = [(2, 5.0), (4, 5.0), (900, 3.0)]
     assert toxicity.segments(hits, -0.1) == [(2, 4, pytest.approx(9.9)), (900, 900, pytest.approx(3.0))]
