@@ -7,8 +7,9 @@ four to eight letters of longer words, so inflections that no labelled document
 
 ``score`` finds all maximal scoring segments of a text in linear time (Ruzzo and Tompa, 1999). As the
 scores are log-likelihood ratios, a clean text of n tokens has K * n * exp(-S) segments that reach S by
-chance (Karlin and Altschul, 1990). A document's score is the chance that none as good as its best
-segment, or as several together, would arise.
+chance (Karlin and Altschul, 1990). Several segments count together by their sum statistic (1993): each
+gives its score less ln(K * n), so that scattered hits of a long text don't add up. A document's score is
+the chance that none as good as its best segment, or as several together, would arise.
 
 Null and empty texts, and texts without a toxic term, score 0.
 """
@@ -79,7 +80,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 3.0
         for batch in batches:
             found = [toxic_segments(t, ratios, {}) for t in batch["text"]]
             yield pd.DataFrame({"toxic": batch["toxic"], "excess": [
-                math.log(n) - sum(s for _, _, s in own) if own else math.inf for n, own in found]})
+                math.log(n) - largest_size([s for _, _, s in own], -math.log(0.7)) if own else math.inf for n, own in found]})
 
     rest = collect_small(known.where("pmod(draw, 3) = 0").mapInPandas(weigh, "toxic int, excess double"), sample)
     right, best, cut = 0, 0, -math.inf
@@ -88,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 3.0
         right += 1 if toxic else -1
         if right > best and later > excess:
             best, cut = right, min((excess + later) / 2, excess + 1)
-    return ratios | {"K": -math.log(0.7) * math.exp(-cut) if best else 1.0}
+    return ratios | {"K": math.exp(-cut) if best else 1.0}
 
 
 def segments(hits: list[tuple[int, float]], background: float) -> list[tuple[int, int, float]]:
@@ -114,6 +115,37 @@ def segments(hits: list[tuple[int, float]], background: float) -> list[tuple[int
     return [(first, last, right - left) for first, last, left, right in found]
 
 
+def expected_by_chance(scores: list[float], log_size: float) -> float:
+    """How many sets of segments as good as the best of these a clean text has; its size is K times its tokens.
+
+    The r best segments have the sum x of their scores, each less ``log_size``. By chance r segments reach x with
+    a probability of at most exp(-x) * (1 + x + ... + x^(r-1) / (r-1)!) / r!. As every r is tried, each has a
+    share of 2^-r in the error.
+    """
+    least, x = math.inf, 0.0
+    for r, s in enumerate(sorted(scores, reverse=True), 1):
+        x += s - log_size
+        if x <= 0 and r > 1:
+            break  # the segments to come are weaker still
+        powers = x if r > 1 else 0.0  # the logarithm of the sum in brackets, bounded by two closed forms
+        if r > 1 and x > r - 1:
+            powers = min(x, (r - 1) * math.log(x) - math.lgamma(r) - math.log1p(-(r - 1) / x))
+        least = min(least, powers - x - math.lgamma(r + 1) + r * math.log(2))
+    return math.exp(least) if least < 700 else math.inf
+
+
+def largest_size(scores: list[float], expected: float) -> float:
+    """The logarithm of the largest size for which ``expected_by_chance`` is at most ``expected``."""
+    low, high = -50.0, max(scores) + 50.0
+    for _ in range(40):
+        middle = (low + high) / 2
+        if expected_by_chance(scores, middle) <= expected:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
 def toxic_segments(text: str | None, ratios: dict[str, float], known: dict[str, float]) -> tuple[int, list]:
     """The number of tokens, and the maximal segments of a text. ``known`` keeps the scores of words."""
     hits, n = [], 0
@@ -135,8 +167,7 @@ def score(docs: DataFrame, ratios: dict[str, float]) -> DataFrame:
         rows = []
         for text in texts:
             n, found = toxic_segments(text, ratios, known)
-            # Passages add up: together they are as unlikely as one with the sum of their scores.
-            expected = k * n * math.exp(-sum(s for _, _, s in found)) if found else math.inf
+            expected = expected_by_chance([s for _, _, s in found], math.log(k * n)) if found else math.inf
             rows.append((math.exp(-expected), [{"first": first, "last": last, "score": s, "expected": k * n * math.exp(-s)}
                                                for first, last, s in found]))
         return rows

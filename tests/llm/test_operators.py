@@ -243,6 +243,19 @@ def test_toxic_passages(spark, odd_docs):
     assert {r["score"] for r in toxicity.score(odd_docs, ratios).collect()} == {0.0}
 
 
+def test_scattered_hits_of_long_texts_are_no_toxic_passage(spark):
+    # Made up: "vile" and "base" stand for toxic words.
+    ratios = {"vile": 7.6, "base": 7.6, "": -0.02, "K": 1.0}
+    long_text = prose(5, 20_000).split()
+    few = " ".join([*long_text[:4000], "vile", *long_text[4000:11_000], "base", *long_text[11_000:18_000], "vile", *long_text[18_000:]])
+    dense = " ".join([*long_text[:4000], "vile base vile", *long_text[4000:]])
+    short = " ".join([*long_text[:40], "vile", *long_text[40:500], "base", *long_text[500:540]])
+    docs = spark.createDataFrame([(1, few), (2, dense), (3, short)], "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in toxicity.score(docs, ratios).collect()}
+    assert found[1] < 0.01 and found[2] > 0.99 and found[3] > 0.5
+    assert toxicity.expected_by_chance([7.6], math.log(1000)) == pytest.approx(2 * 1000 * math.exp(-7.6))
+
+
 def test_benchmark_items_are_found_in_any_order(spark, odd_docs):
     item = "one two three four five six seven eight nine ten eleven twelve".split()
     moved = " ".join(item[6:] + ["and"] + item[:6])
