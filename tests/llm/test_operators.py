@@ -212,6 +212,18 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert licenses.license_labels(odd_docs).count() == odd_docs.count()
 
 
+def test_main_text_follows_the_text_of_the_page():
+    long_text = "<p>" + "Some words of a long text. " * 12 + "</p>"
+    advert = "<div class=ad>Buy</div>"
+    menu = "<div><a href=/>Home</a></div><div><a href=/n>News</a></div><div>Contact</div>"
+    body = f"<h1>Title</h1>{advert}<p>Short one.</p>{advert}{long_text}<ul><li><a href=/x>Source</a></li></ul>{long_text}<p>End.</p>"
+    want = " ".join(["Title Short one.", *["Some words of a long text."] * 12, "Source", *["Some words of a long text."] * 12, "End."])
+    assert pages.main_text(f"<body>{menu}<div>{body}</div>{menu}") == want
+    assert pages.main_text(f"<body>{menu}<article>{body}</article>{menu}") == want
+    teasers = "<div><article><a href=/1>Other news</a></article><article><a href=/2>More news</a></article></div>"
+    assert pages.main_text(f"<body><div>{body}</div>{teasers}") == want
+
+
 def test_standard_notice_of_each_license(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public "
            "License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
