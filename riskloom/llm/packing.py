@@ -1,8 +1,10 @@
 """Pack tokenised documents into fixed windows, each filled with lexical neighbours of its seed.
 
 Documents are tokenised once into a shared table. Whole windows of a long document stay on their own;
-what remains of each document goes to the pool of its index shard, a block of about ``shard_tokens``
-tokens of the table. A shard has a BM25 inverted index over its pool, with document frequencies
+what remains of each document goes to the pool of its index shard. Documents with similar words share a
+shard of about ``shard_tokens`` tokens, wherever they stand in the table: each goes to the nearest of a set
+of centres learnt from a sample, and centres with more text than a shard holds are dealt over several.
+A shard has a BM25 inverted index over its pool, with document frequencies
 counted over the whole corpus. The longest unused piece seeds a window; its weightiest terms are looked
 up, and the unused neighbours fill the window in the order of their scores. The first one that no longer
 fits in whole is cut to fill the window, and its rest goes back to the pool. So only the last window of a
@@ -14,6 +16,7 @@ Null and empty texts are one end token. Each row is packed on its own, repeated
 from __future__ import annotations
 
 import base64
+import math
 import os
 import zlib
 from collections.abc import Iterator
@@ -22,7 +25,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from .storage import written
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The vocabulary's special token and its id; it counts as one token where a text spells it out.
 SPECIAL = {"<|endoftext|>": 50256}
+SLOTS = 2048
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,6 +66,54 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return found
 
 
+def directions(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
+    """Each text's weighted words, hashed to ``SLOTS`` places, as a vector of length 1."""
+    found = np.zeros((len(texts), SLOTS), np.float32)
+    for row, text in zip(found, texts):
+        ids = np.frombuffer(text, "<u2")
+        row[:] = np.sqrt(np.bincount(ids % SLOTS, idf[ids], SLOTS))
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+
+def centres(vectors: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
+    """``k`` directions by spherical k-means, fewer if there are fewer vectors."""
+    found = vectors[np.random.default_rng(1).permutation(len(vectors))[:k]]
+    for _ in range(steps):
+        nearest = (vectors @ found.T).argmax(axis=1)
+        for i in np.unique(nearest):
+            mean = vectors[nearest == i].sum(axis=0)
+            found[i] = mean / max(np.linalg.norm(mean), 1e-9)
+    return found
+
+
+def placed(tokens: DataFrame, idf: np.ndarray, shard_tokens: int, sample: int = 5000, most: int = 512) -> DataFrame:
+    """``tokens`` (doc_id, ids) with the ``shard`` of each row; rows with similar words share one."""
+    size = F.octet_length("ids") / 2
+    n, total = tokens.agg(F.count(F.lit(1)), F.sum(size)).first()
+    if (total or 0) <= shard_tokens:
+        return tokens.withColumn("shard", F.lit(0))
+    # The first words of a text are enough to learn the centres; texts are placed by all their words.
+    drawn = tokens.where(F.rand(1) < sample / n).select(F.substring("ids", 1, 8192).alias("ids")).limit(2 * sample)
+    learnt = directions([bytes(r["ids"]) for r in drawn.collect()] or [b""], idf)
+    shared = tokens.sparkSession.sparkContext.broadcast(centres(learnt, min(most, 2 * math.ceil(total / shard_tokens))))
+
+    def nearest(texts: list[bytes]) -> list[tuple]:
+        return [(text, int(i)) for at in range(0, len(texts), 500) for part in [texts[at:at + 500]]
+                for text, i in zip(part, (directions(part, idf) @ shared.value.T).argmax(axis=1))]
+
+    # Written, so that a repeated task finds every row in the same shard.
+    near = written(computed(tokens, "ids", "ids binary, centre int", nearest).withColumn("draw", F.rand(2)), "placed")
+    first, used, layout = 0, 0, []
+    for row in near.groupBy("centre").agg(F.sum(size).alias("size")).orderBy("centre").collect():  # at most ``most`` rows
+        parts = math.ceil(row["size"] / shard_tokens)
+        if used and used + row["size"] > shard_tokens:
+            first, used = first + 1, 0
+        layout += [F.lit(row["centre"]), F.struct(F.lit(first).alias("first"), F.lit(parts).alias("parts"))]
+        first, used = (first + parts, 0) if parts > 1 else (first, used + row["size"])
+    own = F.create_map(*layout)[F.col("centre")]
+    return near.select("doc_id", "ids", (own["first"] + F.floor(F.col("draw") * own["parts"])).cast("int").alias("shard"))
+
+
 class Index:
     """BM25 inverted index over the pieces of one shard."""
 
@@ -145,35 +196,19 @@ def packed(docs: DataFrame, ranks: bytes, window: int = 2048, query_terms: int =
     total = max(1, int(frequency.max()))  # the end token is in every document
     idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 40
-
-        def close(names: list, texts: list[np.ndarray]) -> pa.RecordBatch:
-            nonlocal number
-            rows = []
-            for sequence in pack_shard(texts, idf, window, query_terms):
-                offset = 0
-                for i, start, length in sequence:
-                    crc = zlib.crc32(texts[i][start:start + length].astype("<u4").tobytes())
-                    rows.append((names[i], start, length, crc, len(texts[i]), number, offset))
-                    offset += length
-                number += 1
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                              [c.split()[0] for c in PIECES.split(", ")])
-
-        names, texts, size = [], [], 0
-        for batch in batches:
-            for name, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-                names.append(name)
-                texts.append(np.frombuffer(ids, "<u2"))
-                size += len(texts[-1])
-                if size >= shard_tokens:
-                    yield close(names, texts)
-                    names, texts, size = [], [], 0
-        if texts:
-            yield close(names, texts)
-
-    return tokens.mapInArrow(run, PIECES)
+    def pack(shard: pa.Table) -> pa.Table:
+        names = shard["doc_id"].to_pylist()
+        texts = [np.frombuffer(ids, "<u2") for ids in shard["ids"].to_pylist()]
+        rows = []
+        for number, sequence in enumerate(pack_shard(texts, idf, window, query_terms), shard["shard"][0].as_py() << 40):
+            offset = 0
+            for i, start, length in sequence:
+                crc = zlib.crc32(texts[i][start:start + length].astype("<u4").tobytes())
+                rows.append((names[i], start, length, crc, len(texts[i]), number, offset))
+                offset += length
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], [c.split()[0] for c in PIECES.split(", ")])
+
+    return placed(tokens, idf, shard_tokens).groupBy("shard").applyInArrow(pack, PIECES)
 
 
 def vocabulary(folder: str | None = None) -> bytes:

@@ -135,6 +135,22 @@ def test_packing_holds_every_token_once(odd_docs):
     assert max(ends.values()) <= 2048
 
 
+def test_neighbours_share_a_shard(spark):
+    draw, topics = random.Random(4), 12
+    texts = []
+    for i in range(480):  # topics take turns, so that neighbours are far apart in the table
+        own = range(1000 + i % topics * 200, 1000 + i % topics * 200 + 200)
+        texts.append(np.array(draw.choices(own, k=60) + draw.choices(range(100, 1000), k=40), "<u2"))
+    tokens = spark.createDataFrame([(i, t.tobytes()) for i, t in enumerate(texts)], "doc_id long, ids binary").repartition(4)
+    frequency = packing.document_frequencies(tokens)
+    idf = np.log1p((480 - frequency + 0.5) / (frequency + 0.5))
+    shards = {r["doc_id"]: r["shard"] for r in packing.placed(tokens, idf, 8000).collect()}
+    assert len(shards) == 480 and max(Counter(shards.values()).values()) <= 120
+    everything = packing.Index(texts, idf, 16)
+    best = [(i, j) for i in range(480) for j in [j for j in everything.neighbours(i).tolist() if j != i][:5]]
+    assert sum(shards[i] == shards[j] for i, j in best) / len(best) > 0.8
+
+
 def test_language_of_each_text(spark, odd_docs):
     rows = [(i, prose(i, 60, lang), lang, 0, "") for i in range(80) for lang in [("en", "de")[i % 2]]]
     docs = spark.createDataFrame(rows, DOCS)
