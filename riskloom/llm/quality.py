@@ -2,7 +2,8 @@
 
 Each rule rejects a document whose value is above a cutoff. Cutoffs are chosen on labelled documents, for
 each stratum on its own. A cutoff is allowed when an exact binomial test shows that it rejects at most
-``risk`` of the good documents, at level ``error`` divided by the number of tests made (Bonferroni). Of the
+``risk`` of the good documents. A rule's cutoffs are tested from the loosest to the strictest, up to the first
+that fails; so only the number of rules and strata divides the level ``error``, not that of cutoffs. Of the
 allowed cutoffs the one that rejects the most bad and the fewest good labelled documents is taken; where
 none helps, the rule is off. So a stratum with few labels keeps its documents.
 
@@ -83,12 +84,15 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, risk: float = 0.05, e
     above = [F.count_if((F.col(rule) > cut) & (F.col("quality") == label)).alias(f"{rule} {i} {label}")
              for rule in RULES for i, cut in enumerate(CUTOFFS) for label in (0, 1)]
     strata = collect_small(known.groupBy("stratum").agg(F.count_if(F.col("quality") == 1).alias("good"), *above), 100_000)
-    tests = len(strata) * len(RULES) * len(CUTOFFS)
+    level = error / max(len(strata) * len(RULES), 1)
     chosen: dict = {}
     for row in strata:
         for rule in RULES:
-            gains = [(row[f"{rule} {i} 0"] - row[f"{rule} {i} 1"], cut) for i, cut in enumerate(CUTOFFS)
-                     if binomial_tail(row[f"{rule} {i} 1"], row["good"], risk / len(RULES)) <= error / max(tests, 1)]
+            gains = []
+            for i, cut in reversed(list(enumerate(CUTOFFS))):
+                if binomial_tail(row[f"{rule} {i} 1"], row["good"], risk / len(RULES)) > level:
+                    break
+                gains.append((row[f"{rule} {i} 0"] - row[f"{rule} {i} 1"], cut))
             gain, cut = max(gains, default=(0, 0.0))
             if gain > 0:
                 chosen.setdefault(row["stratum"], {})[rule] = cut

@@ -192,6 +192,7 @@ def test_quality_cutoffs_keep_good_documents(spark, odd_docs):
     measures = quality.measured(docs, "lang")
     kept = {r["doc_id"]: r["kept"] for r in quality.judged(measures, quality.choose_cutoffs(measures, labels)).collect()}
     assert all(kept[i] == (i % 5 > 0) for i in kept)
+    assert "symbols_per_word" in quality.choose_cutoffs(measures.where("doc_id < 900"), labels)["en"]  # 720 good ones
     few = quality.choose_cutoffs(measures.where("doc_id < 50"), labels)
     assert few == {}  # too few labels for any guarantee
     odd = {r["doc_id"]: r["base_failed"] for r in quality.judged(quality.measured(odd_docs, "lang"), {}).collect()}
