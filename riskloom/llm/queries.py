@@ -8,7 +8,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, language, licenses, packing, pages, quality, token_counts, toxicity
+from . import contamination, language, licenses, packing, pages, quality, reputation, token_counts, toxicity
 from .repeats import repeats_removed
 from .simhash import near_duplicates
 from .storage import written
@@ -97,3 +97,14 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())
               if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
     return token_counts.token_counts(spark.read.parquet(f"{tables}/documents.parquet"), pieces)
+
+
+#: Rulings of the address list: the pages of a host and its subdomains below a path.
+ADDRESS_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+                 ("block", "net/fr/"))
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each web page is kept, by the address list or else by the reputation of its host."""
+    addresses = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url")
+    return reputation.judged(addresses, ADDRESS_RULES).select("page_id", "host", "path", "rule", "verdict", "share")
