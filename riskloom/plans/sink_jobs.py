@@ -202,6 +202,13 @@ def export_transactions_csv(spark: SparkSession, base_dir: str, out_dir: str | N
     return ranked.select("pos", *[f.name for f in tables.CARD_TRANSACTIONS.fields])
 
 
+def csv_scan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The loan book exported as headered CSV files and read back with its declared types."""
+    path = f"{out_dir or output_dir(spark, 'csv_scan')}/loan_book_csv"
+    tables.write_csv_table(tables.loan_book(spark, base_dir), path)
+    return tables.read_csv_table(spark, path, "loan_book")
+
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("total_loans", T.LongType()), T.StructField("total_exposure", T.DoubleType()),
     T.StructField("total_ecl", T.DoubleType()), T.StructField("coverage", T.DoubleType()),
