@@ -23,24 +23,33 @@ from pyspark.sql import functions as F
 from ..session import collect_small
 from .columns import computed
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and ① that a word pattern takes for letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 BITS = 17
 SLOTS = 1 << BITS
 LETTERS_USED = 20
 _MIX = np.random.default_rng(3).integers(1 << 62, 1 << 63, LETTERS_USED + 3, dtype=np.uint64) | np.uint64(1)
 
 
-def feature_table(words: list[str]) -> np.ndarray:
-    """The hashed features of lower-case words, one row of slots for each; slot 0 is empty.
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case.
 
-    Words of more than ``LETTERS_USED`` letters count by both ends.
+    Text without spaces is one long run. A run of more than ``LETTERS_USED`` letters is read in pieces
+    that overlap by two letters, so that each of its trigrams lies in one of them.
     """
-    half = LETTERS_USED // 2
-    cut = [w if len(w) <= LETTERS_USED else w[:half] + w[-half:] for w in words]
-    size = np.array([len(w) for w in cut])
-    codes = np.zeros((len(cut), LETTERS_USED + 2), np.uint64)
-    codes[:, 1:-1] = np.array(cut, f"<U{LETTERS_USED}").view(np.uint32).reshape(len(cut), -1)
-    rows = np.arange(len(cut))
+    found = LETTERS.findall((text or "").lower())
+    if max(map(len, found), default=0) <= LETTERS_USED:
+        return found
+    return [w[at:at + LETTERS_USED] for w in found for at in range(0, max(len(w) - 2, 1), LETTERS_USED - 2)]
+
+
+def feature_table(words: list[str]) -> np.ndarray:
+    """The hashed features of words from ``words_of``, one row of slots for each; slot 0 is empty."""
+    size = np.array([len(w) for w in words])
+    codes = np.zeros((len(words), LETTERS_USED + 2), np.uint64)
+    codes[:, 1:-1] = np.array(words, f"<U{LETTERS_USED}").view(np.uint32).reshape(len(words), -1)
+    rows = np.arange(len(words))
     codes[:, 0], codes[rows, size + 1] = 1, 2  # marks of the word's start and end
 
     def slot(*parts: np.ndarray) -> np.ndarray:
@@ -114,7 +123,7 @@ def fit(docs: DataFrame, per_language: int = 120, rounds: int = 20, piece: int =
     ids: dict[str, int] = {}
     words, truth, lengths = [], [], []
     for row in sorted(sample, key=lambda r: (r["lang"], r["doc_id"])):
-        own = [ids.setdefault(w, len(ids)) for w in LETTERS.findall(row["text"].lower())]
+        own = [ids.setdefault(w, len(ids)) for w in words_of(row["text"])]
         words += own
         truth += [labels.index(row["lang"])] * len(own)
         lengths += [min(piece, len(own) - at) for at in range(0, len(own), piece)]
@@ -163,7 +172,7 @@ def label_all(texts: Iterable[str | None], model: dict, words_at_once: int = 1_0
     """``label`` for whole texts, as many at a time as hold about ``words_at_once`` words."""
     found, block, n = [], [], 0
     for text in texts:
-        block.append(LETTERS.findall((text or "").lower()))
+        block.append(words_of(text))
         n += len(block[-1])
         if n > words_at_once:
             found += label(block, model)

@@ -5,9 +5,6 @@ become empty lines. The text lengths of ``WINDOW`` neighbouring lines are summed
 main text is where the sum surges to half of the page's typical sum, up to where it dives below a quarter.
 Short headings, paragraphs and lines of the same element beside it belong to it.
 
-Where a page's own ``article`` or ``main`` elements hold most of that text, they are the main text, as a whole.
-Otherwise they only mark teasers or the like, and the lines found on the whole page count.
-
 Null and empty pages, and pages without text, give an empty text. Broken markup is read as far as it goes.
 """
 
@@ -40,6 +37,11 @@ NAME = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cooki
                       |nav(?:bar|igation)?|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*
                       |subscribe|widget""", re.X)
 
+#: Words beside those: ``ad-slot`` and ``user-comments`` are no main text, ``related-work`` and ``no-sidebar`` may be.
+FRAME = re.compile(r"""area|articles|bar|block|bottom|box|buttons?|container|count|form|global|group|header|icons?|inner|items?|left
+                       |links?|list|main|message|overlay|page|panel|posts|primary|reader|reply|right|secondary|section|signup|site
+                       |slot|stories|thread|top|unit|user|wrap(?:per)?|\d+""", re.X)
+
 
 def names(attributes: str) -> list[list[str]]:
     """The words of each class, id and role: ``class="post no-sidebar"`` has [post] and [no, sidebar]."""
@@ -49,13 +51,13 @@ def names(attributes: str) -> list[list[str]]:
 
 def is_aside(attributes: str) -> bool:
     """Whether a class, id or role as a whole names a menu, an advert or the like, as ``ad-2`` and ``cookie-notice`` do."""
-    return any(NAME.fullmatch(words[0]) and all(w.isdigit() or NAME.fullmatch(w) for w in words[1:]) for words in names(attributes))
+    return any(any(map(NAME.fullmatch, words)) and all(NAME.fullmatch(w) or FRAME.fullmatch(w) for w in words)
+               for words in names(attributes))
 
 
 class Line(NamedTuple):
     text: str = ""
     size: int = 0  # of the text outside links
-    inside: bool = False  # an article or main element
     prose: bool = False  # a heading or paragraph
     holder: int = -1  # where the element that holds the text starts
 
@@ -79,8 +81,7 @@ def lines(page: str) -> list[Line]:
         if text:
             own = next((name for name, _, _ in reversed(open_) if name in BLOCKS), "")
             holder = next((start for name, _, start in reversed(open_) if name in BLOCKS - WITHIN), -1)
-            found.append(Line(text, max(len(text) - len(links), 0), any(name in ("article", "main") for name, _, _ in open_),
-                              own == "p" or own in HEADINGS, holder))
+            found.append(Line(text, max(len(text) - len(links), 0), own == "p" or own in HEADINGS, holder))
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -152,12 +153,7 @@ def surging(found: list[Line]) -> list[Line]:
 
 def main_text(page: str | None) -> str:
     """The main text of one page, its blocks joined by a space."""
-    found = lines(page or "")
-    main = surging(found)
-    inside = [line for line in found if line.inside]
-    if inside and 2 * sum(len(line.text) for line in main if line.inside) >= sum(len(line.text) for line in main):
-        main = inside
-    return " ".join(line.text for line in main)
+    return " ".join(line.text for line in surging(lines(page or "")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:

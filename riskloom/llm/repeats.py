@@ -120,7 +120,8 @@ def repeated_strings(bodies: DataFrame, length: int, shard_bytes: int) -> DataFr
     """
     size = F.sum(F.length("body"))
     shards = max(1, (bodies.agg(size).first()[0] or 0) // shard_bytes)
-    split = (bodies.groupBy("name").agg(F.ceil(size / shard_bytes).alias("pieces")).where("pieces > 1"))
+    # Written before the join, so that Spark can split the partition of a name with very many stretches.
+    split = written(bodies.groupBy("name").agg(F.ceil(size / shard_bytes).alias("pieces")).where("pieces > 1"), "split")
     dealt = (bodies.join(split, "name", "left").fillna(1, ["pieces"])
              .withColumn("piece", F.expr("pmod(content, pieces)"))
              .withColumn("shard", F.when(F.col("pieces") == 1, F.pmod(F.xxhash64("name"), F.lit(shards)))

@@ -38,17 +38,19 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 3.0, prior: float = 500.0,
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 2.0, prior: float | None = None,
         least: float = 3.0) -> dict[str, float]:
     """Log-likelihood ratios of toxic terms; ``""`` has that of all other tokens, ``"K"`` the constant K.
 
     ``labels`` has (doc_id, toxic). At most ``sample`` labelled documents are used, chosen by a hash
-    of their ``doc_id``. Two thirds give the terms: those with a significant ratio of ``least`` or more.
+    of their ``doc_id``; one labelled both ways counts as toxic. Two thirds give the terms: those with a
+    significant ratio of ``least`` or more. The Dirichlet prior weighs ``prior`` documents, by default as many
+    as are toxic, so that few labels still show the most telling terms.
     The others, which those terms haven't seen, set K so that a score of 0.7 parts the labels best.
     """
     draw = F.xxhash64("doc_id")
-    chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic", draw.alias("draw"))
-              .dropDuplicates(["doc_id"]).orderBy("draw", "doc_id").limit(sample))
+    chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id", draw.alias("draw"))
+              .agg(F.max("toxic").alias("toxic")).orderBy("draw", "doc_id").limit(sample))
     known = written(docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,6 +70,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 12_000, z: float = 3.0
     if total is None or not total["good"]:
         return {"": 0.0, "K": 1.0}
     bad, good = total["bad"], total["good"]
+    prior = float(bad) if prior is None else prior
     alpha = prior * (F.col("bad") + F.col("good")) / (bad + good)
     odds = (F.log((F.col("bad") + alpha) / (bad + prior - F.col("bad") - alpha + 1))
             - F.log((F.col("good") + alpha) / (good + prior - F.col("good") - alpha + 1)))

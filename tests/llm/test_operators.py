@@ -322,3 +322,33 @@ def test_empty_tables(spark):
                    licenses.license_labels(docs), toxicity.score(docs, toxicity.fit(docs, labels)),
                    token_counts.token_counts(docs, ["a"]), quality.judged(measures, quality.choose_cutoffs(measures, labels))):
         assert result.isEmpty()
+
+
+def test_text_without_spaces_is_read_whole():
+    text = "".join(chr(0x4E00 + i) for i in range(75))
+    grams = {text[i:i + 3] for i in range(73)}
+    words = language.words_of(f"½ ² {text}")
+    assert {w[i:i + 3] for w in words for i in range(len(w) - 2)} == grams and max(map(len, words)) <= 20
+    assert language.words_of("½ ① 12_") == language.words_of(None) == []
+
+
+def test_names_of_page_parts():
+    asides = """related-posts share-buttons ad-container ad-slot comment-list comments-area user-comments newsletter-signup
+        site-footer main-menu widget-area social-links promo-box""".split()
+    assert all(pages.is_aside(f'class="{n}"') for n in asides)
+    assert not any(pages.is_aside(f'class="{n}"') for n in ["no-sidebar", "related-work", "share-of-votes", "main-content"])
+
+
+def test_pipeline_over_whole_tables(spark, small_dir):
+    packed = corpus_pipeline.run(spark, small_dir).toPandas()
+    assert len(packed) and packed.groupby("sequence_id")["length"].sum().max() <= 2048
+    assert packed.groupby("doc_id")["length"].sum().eq(packed.groupby("doc_id")["doc_tokens"].first()).all()
+
+
+def test_pipeline_stage_cuts_passages_of_fifty_words(spark):
+    passage = prose(50, 50)
+    texts = [prose(60 + i, 40) + " " + passage + " " + prose(70 + i, 40) for i in range(2)] + [prose(80, 90), None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_text(spark, docs, "").collect()}
+    assert passage not in kept[0] + kept[1] and len(kept[0]) < len(texts[0]) - 200
+    assert [kept[i] for i in (2, 3, 4)] == texts[2:]
