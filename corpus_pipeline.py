@@ -20,22 +20,27 @@ def in_a_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; documents without words (null and empty texts) are one group."""
     return simhash.one_of_each(docs)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without passages of 400 bytes or more that also occur elsewhere."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without passages of 200 bytes or more that also occur elsewhere; null and empty texts stay as they are.
+
+    Fifty words of prose have 230 bytes or more in 99 of 100 places. ``n_chars``, where there is one, is counted anew.
+    """
+    kept = repeats.without_repeats(docs, 200)
+    counts = {f.name: F.length("text").cast(f.dataType) for f in docs.schema if f.name == "n_chars"}
+    return kept.withColumns(counts) if counts else kept
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; those with a null or empty text stay."""
     return contamination.decontaminated(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents' tokens in sequences of 2048."""
+    """The documents' tokens in sequences of 2048; a null or empty text is one closing token."""
     return packing.packed(docs, packing.vocabulary())
 
 
