@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.quantiles import exact_quantiles
 from ..operators import drift as D
 from ..operators import ecl as E
+from ..operators import explanations as X
 from ..operators import metrics as M
 from ..operators import models as MD
 from ..operators import splits as S
@@ -110,6 +111,20 @@ def feature_importance(spark: SparkSession, base_dir: str, trees: int = PD_TREES
                                  "rank int, feature string, importance double")
 
 
+def pd_explanations(spark: SparkSession, base_dir: str, trees: int = PD_TREES) -> DataFrame:
+    """How much each input raises or lowers the log-odds of every loan's boosted PD.
+
+    The indicators of a category count together as that category.
+    """
+    loans = _dev_loans(tables.loan_book(spark, base_dir))
+    train = loans.where(F.col("split") == "dev")
+    model = fit_boosted_pd(train, trees)
+    names = [next((c for c in LOAN_CATEGORIES if n.startswith(f"{c}_")), n) for n in model.feature_names]
+    # A category with one level has no indicator, yet it is an input of the loan.
+    missing = [c for c in LOAN_CATEGORIES if c not in names]
+    return X.explained(model, train, loans, names, "loan_id", also=missing)
+
+
 def _defaults(loans: DataFrame) -> DataFrame:
     return loans.where((F.col("default_flag") == 1) & F.col("loss_given_default").isNotNull()
                        & ~F.isnan("loss_given_default"))
