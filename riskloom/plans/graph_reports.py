@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as G
+from ..operators.communities import communities
 from ..session import collect_small, freeze, materialize, output_dir, scalar
 from ..sources import tables
 
@@ -112,6 +113,26 @@ def fraud_ring_job(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return out
 
 
+def account_community_job(spark: SparkSession, base_dir: str, resolution: float = 0.3, out_dir: str | None = None) -> DataFrame:
+    """Each account's community within its linked group, for groups too large to investigate as one.
+
+    A community has more than about ``resolution`` of its pairs linked. Writes the community table (group, size,
+    frauds and fraud rate) under ``out_dir``.
+    """
+    out_dir = out_dir or output_dir(spark, "account_community_job")
+    g = _graph(spark, base_dir)
+    found = communities(g.edges, resolution)
+    own = materialize(g.accounts.select("account_id", "is_fraud").join(found, "account_id", "left")
+                      .join(g.components.select("account_id", F.col("component_id").alias("group_id")), "account_id")
+                      .withColumn("community_id", F.coalesce("community_id", "account_id")))
+    table = own.groupBy("group_id", "community_id").agg(
+        F.count(F.lit(1)).alias("community_size"), F.sum("is_fraud").cast("long").alias("n_fraud"), F.avg("is_fraud").alias("fraud_rate"))
+    path = f"{out_dir}/communities"
+    table.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path).select("community_id", "community_size", "fraud_rate")
+    return own.join(written, "community_id").select("account_id", "group_id", "community_id", "community_size", "fraud_rate")
+
+
 GRAPH_HISTOGRAM_FEATURES = ["degree", "weighted_degree", "component_size"]
 
 

@@ -6,8 +6,8 @@ Two rules keep every job safe at cluster scale:
   at most ``max_rows`` rows and raises otherwise, then hands the rows back as a small
   relation that callers join with an explicit broadcast (its row count is checked).
 * Long lineages are cut with a reliable ``checkpoint()`` into the shared folder the
-  cluster names in ``spark.checkpoint.dir``. When no checkpoint folder is set the
-  result is persisted instead, which survives executor loss by recomputation.
+  cluster names in ``spark.checkpoint.dir``. Without one, local mode uses a temporary
+  folder, and a cluster raises an error.
 """
 
 from __future__ import annotations
@@ -44,6 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table below the checkpoint folder and read again.
+
+    For loops of many rounds: a checkpoint keeps what the optimizer concluded about its columns, and
+    planning slows down with every round that adds to it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TooLargeToFreeze(ValueError):
     """Raised when a result that should be small is not."""
 
