@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.prefix import row_ranks
 from ..operators import graph as G
 from ..operators.communities import communities
-from ..session import collect_small, freeze, materialize, output_dir, scalar
+from ..operators.growing_groups import no_groups, taken_in
+from ..session import collect_small, freeze, materialize, output_dir, scalar, stored
 from ..sources import tables
 
 
@@ -133,6 +137,30 @@ def account_community_job(spark: SparkSession, base_dir: str, resolution: float
     return own.join(written, "community_id").select("account_id", "group_id", "community_id", "community_size", "fraud_rate")
 
 
+def ring_alert_job(spark: SparkSession, base_dir: str, batches: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Suspicious groups that gained accounts, batch by batch in the order of account ids.
+
+    The tables of accounts with their groups and of attribute values are written under ``out_dir`` after every batch.
+    """
+    out_dir = out_dir or output_dir(spark, "ring_alert_job")
+    columns = ["account_id", *G.LINK_ATTRIBUTES, "is_fraud"]
+    arriving = stored(row_ranks(tables.account_identities(spark, base_dir).select(*columns), [], [("account_id", True)], "place", "n")
+                      .select(*columns, F.ceil(batches * F.col("place") / F.col("n")).cast("int").alias("batch")))
+    accounts, values = no_groups(arriving.drop("batch"))
+    alerts = []
+    for batch in range(1, batches + 1):
+        *grown, new = taken_in(accounts, values, arriving.where(F.col("batch") == batch).drop("batch"))
+        for name, table in zip(("accounts", "values"), grown):
+            table.write.mode("overwrite").parquet(f"{out_dir}/after_batch_{batch}/{name}")
+        accounts, values = (spark.read.schema(table.schema).parquet(f"{out_dir}/after_batch_{batch}/{name}")
+                            for name, table in zip(("accounts", "values"), grown))
+        groups = accounts.join(new.withColumn("new", F.lit(1)), "account_id", "left").groupBy("component_id").agg(
+            F.count(F.lit(1)).alias("size"), F.count("new").alias("n_new"), F.sum("is_fraud").cast("long").alias("n_fraud"),
+            F.avg("is_fraud").alias("fraud_rate"))
+        alerts.append(G.suspicious(groups).where("n_new > 0").select(F.lit(batch).alias("batch"), *groups.columns))
+    return reduce(DataFrame.unionByName, alerts)
+
+
 GRAPH_HISTOGRAM_FEATURES = ["degree", "weighted_degree", "component_size"]
 
 
