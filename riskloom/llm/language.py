@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 from ..session import collect_small
 from .columns import computed
 
-#: Signs such as ½, ² and ① that a word pattern takes for letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 BITS = 17
 SLOTS = 1 << BITS
 LETTERS_USED = 20
@@ -39,6 +37,8 @@ def words_of(text: str | None) -> list[str]:
     that overlap by two letters, so that each of its trigrams lies in one of them.
     """
     found = LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):  # the pattern takes signs such as ½, ² and ① for letters
+        found = [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
     if max(map(len, found), default=0) <= LETTERS_USED:
         return found
     return [w[at:at + LETTERS_USED] for w in found for at in range(0, max(len(w) - 2, 1), LETTERS_USED - 2)]
@@ -201,7 +201,7 @@ def identified(docs: DataFrame, model: dict) -> DataFrame:
             if shared.value["labels"]:
                 kept = [lang != "und" for lang, _ in label_all(texts, shared.value)]
             else:
-                kept = [bool(LETTERS.search(t or "")) for t in texts]
+                kept = [bool(words_of(t)) for t in texts]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
