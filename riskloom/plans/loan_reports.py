@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import approx_quantiles, exact_quantiles
+from ..operators.monotone_bins import monotone_woe_bins as merge_bins
 from ..operators import drift as D
 from ..operators import features as FE
 from ..operators import splits as S
@@ -198,6 +199,11 @@ def woe_numeric(spark: SparkSession, base_dir: str, q: int = 10) -> DataFrame:
     return W.woe_numeric(_loans(spark, base_dir), "loan_id", "default_flag", NUMERIC_LOAN_FEATURES, q)
 
 
+def monotone_woe_bins(spark: SparkSession, base_dir: str, q: int = 20) -> DataFrame:
+    """Merged quantile bins of the numeric loan inputs whose default rate only rises or only falls."""
+    return merge_bins(woe_numeric(spark, base_dir, q))
+
+
 def woe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     """WoE and IV per stored level of the loan categories."""
     return W.woe_categorical(_loans(spark, base_dir), "loan_id", "default_flag", CATEGORICAL_LOAN_FEATURES)
