@@ -86,7 +86,7 @@ def one_hot_columns(features: dict[str, Column], levels: dict[str, list[str]],
 def transaction_features(txns: DataFrame) -> DataFrame:
     """Distinct transactions with is_night, high_amount (amount above the exact p95), amount_log, p95."""
     distinct = distinct_transactions(txns)
-    qs = collect_small(exact_quantiles(distinct, "amount", [0.95]), 1)
+    qs = collect_small(exact_quantiles(materialize(distinct.select("amount")), "amount", [0.95]), 1)
     p95 = qs[0]["quantile"] if qs else None
     return distinct.select(
         "*",

@@ -247,38 +247,31 @@ def rank_lift(labelled: DataFrame, groups: int = 10, group_cols: Sequence[str] =
     return agg.select(*group_cols, "group", "n", "bad_rate", _div(F.col("bad_rate"), overall).alias("lift"))
 
 
-def top_k_yield(labelled: DataFrame, ks: Sequence[int], model: str, id_col: str = "entity_id") -> list:
-    """[(model, k, hits, precision, recall)] for the k highest scores of one model, ties by id.
-
-    A top-k report: Spark keeps only the best max(ks) rows per partition before merging,
-    so at most max(ks) labels reach the Spark driver.
-    """
-    rows = labelled.where(F.col("model_name") == model)
-    stats = collect_small(rows.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("P")), 1)[0]
-    n, P = stats["n"], stats["P"] or 0
-    top = (rows.orderBy(F.col("score").desc(), F.col(id_col).asc()).limit(max(ks))
-           .select("label").collect())
-    labels = [r["label"] for r in top]
-    out = []
-    for k in ks:
-        m = min(k, n)
-        hits = int(sum(labels[:m]))
-        out.append((model, int(k), hits, (hits / m) if m > 0 else None, hits / max(P, 1)))
-    return out
-
-
 TOP_K_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("k", T.IntegerType()),
     T.StructField("hits", T.LongType()), T.StructField("precision", T.DoubleType()),
     T.StructField("recall", T.DoubleType())])
 
 
-def precision_at_k(labelled: DataFrame, models: Sequence[str], ks: Sequence[int]) -> DataFrame:
-    """(model_name, k, hits, precision, recall) for each model and queue size."""
-    rows = []
+def precision_at_k(labelled: DataFrame, models: Sequence[str], ks: Sequence[int], id_col: str = "entity_id") -> DataFrame:
+    """(model_name, k, hits, precision, recall) for each model and queue size, ties by id.
+
+    A top-k report: the bound on the row number lets Spark keep only the best max(ks) rows of each
+    model and partition before the shuffle, and at most max(ks) labels a model reach the driver.
+    """
+    rows = materialize(labelled.where(F.col("model_name").isin(*models)).select("model_name", "score", id_col, "label"))
+    totals = {r["model_name"]: r for r in rows.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits")).collect()}
+    best = Window.partitionBy("model_name").orderBy(F.col("score").desc(), F.col(id_col).asc())
+    top = collect_small(rows.withColumn("place", F.row_number().over(best)).where(F.col("place") <= max(ks))
+                        .select("model_name", "place", "label"), max(ks) * len(models))
+    out = []
     for m in models:
-        rows += top_k_yield(labelled, ks, m)
-    return labelled.sparkSession.createDataFrame(rows, TOP_K_SCHEMA)
+        n, every = (totals[m]["n"], totals[m]["hits"] or 0) if m in totals else (0, 0)
+        for k in ks:
+            hits = sum(r["label"] or 0 for r in top if r["model_name"] == m and r["place"] <= k)
+            out.append((m, int(k), int(hits), hits / min(k, n) if min(k, n) > 0 else None, hits / max(every, 1)))
+    return labelled.sparkSession.createDataFrame(out, TOP_K_SCHEMA)
 
 
 def review_queue(labelled: DataFrame, pcts: Sequence[float], group_cols: Sequence[str] = GROUP,

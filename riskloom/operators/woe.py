@@ -3,19 +3,20 @@
 All features are processed in one pass: inputs are unpivoted to (key, feature,
 value) rows, edges for every feature come from one exact-quantile job, and every
 bin count is a single ``groupBy(feature, bin)``. Fitted tables (edges and WoE
-per bin) are small and frozen, so encoding new rows is a broadcast lookup with
-no shuffle.
+per bin) are small and frozen, so encoding new rows is a projection with no
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import quantile_edges, right_closed_bin
-from ..session import collect_small, freeze, materialize
+from ..session import collect_small, freeze
 
 STRENGTH_BANDS = [(0.02, "useless"), (0.10, "weak"), (0.30, "medium"), (0.50, "strong")]
 
@@ -47,24 +48,9 @@ def categorical_long(df: DataFrame, key_col: str, label_col: str, features: Sequ
     return out.where(F.col("level").isNotNull())
 
 
-def value_counts(long_numeric: DataFrame) -> DataFrame:
-    """Materialized (feature, value, n, n_bad, n_good): rows and bads per distinct value.
-
-    Quantile edges, binning and the bin totals all read these counts, so the long
-    input is scanned once; the table has one row per distinct value, never more rows
-    than the input.
-    """
-    has_label = "label" in long_numeric.columns
-    aggs = [F.count(F.lit(1)).cast("long").alias("n")]
-    if has_label:
-        aggs += [F.sum("label").cast("long").alias("n_bad"), F.sum(1 - F.col("label")).cast("long").alias("n_good")]
-    return materialize(long_numeric.groupBy("feature", "value").agg(*aggs))
-
-
-def feature_edges(counts: DataFrame, q: int) -> DataFrame:
-    """Frozen (feature, edges, n): de-duplicated interpolated quantile edges per feature,
-    from the per-value counts of ``value_counts``."""
-    return quantile_edges(counts, "value", q, ["feature"], count_col="n")
+def feature_edges(long_numeric: DataFrame, q: int) -> DataFrame:
+    """Frozen (feature, edges, n): de-duplicated interpolated quantile edges per feature."""
+    return quantile_edges(long_numeric, "value", q, ["feature"])
 
 
 def binned(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -79,10 +65,10 @@ def binned(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 def quantile_bin_counts(long_numeric: DataFrame, q: int = 10) -> DataFrame:
     """(feature, bin, lower, upper, n) for the non-empty bins of every feature."""
-    counts = value_counts(long_numeric.select("feature", "value"))
-    b = binned(counts, feature_edges(counts, q)).where(F.col("bin").isNotNull())
+    values = long_numeric.select("feature", "value")
+    b = binned(values, feature_edges(values, q)).where(F.col("bin").isNotNull())
     return b.groupBy("feature", "bin").agg(F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                                           F.sum("n").cast("long").alias("n"))
+                                           F.count(F.lit(1)).alias("n"))
 
 
 def _woe_columns(counts: DataFrame, group: str = "feature") -> DataFrame:
@@ -106,16 +92,12 @@ def _class_counts():
 
 
 def woe_numeric(df: DataFrame, key_col: str, label_col: str, features: Sequence[str], q: int = 10,
-                edges: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
+                edges: DataFrame | None = None) -> DataFrame:
     """(feature, bin, lower, upper, n, n_bad, n_good, dist_good, dist_bad, woe, iv_bin)."""
-    if counts is None:
-        counts = value_counts(numeric_long(df, key_col, label_col, features).withColumnRenamed(label_col, "label"))
-    edges = edges if edges is not None else feature_edges(counts, q)
-    b = binned(counts, edges).where(F.col("bin").isNotNull())
+    long = numeric_long(df, key_col, label_col, features).withColumnRenamed(label_col, "label")
+    b = binned(long, edges if edges is not None else feature_edges(long, q)).where(F.col("bin").isNotNull())
     counts = b.groupBy("feature", "bin").agg(F.first("lower").alias("lower"), F.first("upper").alias("upper"),
-                                             F.sum("n").cast("long").alias("n"),
-                                             F.sum("n_bad").cast("long").alias("n_bad"),
-                                             F.sum("n_good").cast("long").alias("n_good"))
+                                             *_class_counts())
     return _woe_columns(counts).select("feature", F.col("bin").cast("int"), "lower", "upper", "n", "n_bad",
                                        "n_good", "dist_good", "dist_bad", "woe", "iv_bin")
 
@@ -135,9 +117,8 @@ def woe_tables(df: DataFrame, key_col: str, label_col: str, numeric: Sequence[st
     The bin table has feature, kind, bin_label, lower, upper, n, n_bad, woe, iv_bin; numeric
     bin labels are the bin numbers as text, categorical ones the levels.
     """
-    counts = value_counts(numeric_long(df, key_col, label_col, numeric).withColumnRenamed(label_col, "label"))
-    edges = feature_edges(counts, q)
-    num = woe_numeric(df, key_col, label_col, numeric, q, edges=edges, counts=counts).select(
+    edges = feature_edges(numeric_long(df, key_col, label_col, numeric), q)
+    num = woe_numeric(df, key_col, label_col, numeric, q, edges=edges).select(
         "feature", F.lit("numeric").alias("kind"), F.col("bin").cast("string").alias("bin_label"),
         "lower", "upper", "n", "n_bad", "woe", "iv_bin")
     cat = woe_categorical(df, key_col, label_col, categorical).select(
@@ -162,22 +143,46 @@ def iv_table(bins: DataFrame, features: dict[str, str]) -> DataFrame:
     return df.select("feature", "iv", "type", strength_label(F.col("iv")).alias("strength"), "rank")
 
 
+@dataclass
+class WoeEncoder:
+    """Frozen WoE lookups of the scorecard features."""
+
+    edges: dict[str, list[float]]
+    woe: dict[str, dict[str, float]]
+    kinds: dict[str, str]
+
+    @classmethod
+    def from_tables(cls, bins: DataFrame, edges: DataFrame, features: list[str]) -> "WoeEncoder":
+        e = {r["feature"]: list(r["edges"]) for r in collect_small(edges, 100_000)}
+        w: dict[str, dict[str, float]] = {}
+        kinds: dict[str, str] = {}
+        for r in collect_small(bins, 1_000_000):
+            if r["feature"] in features:
+                w.setdefault(r["feature"], {})[r["bin_label"]] = float(r["woe"])
+                kinds[r["feature"]] = r["kind"]
+        return cls(e, w, kinds)
+
+    def column(self, feature: str) -> Column:
+        """WoE of ``feature`` per row; unseen, NULL and out-of-range values give 0."""
+        table = self.woe.get(feature, {})
+        if not table:
+            return F.lit(0.0)
+        lookup = F.create_map(*[x for k, v in sorted(table.items()) for x in (F.lit(k), F.lit(v))])
+        if self.kinds.get(feature) == "numeric":
+            edges = F.array(*[F.lit(float(x)) for x in self.edges.get(feature, [])])
+            key = right_closed_bin(F.col(feature).cast("double"), edges).cast("string")
+        else:
+            key = F.col(feature).cast("string")
+        return F.coalesce(F.try_element_at(lookup, key), F.lit(0.0))
+
+
 def woe_encode(df: DataFrame, key_col: str, bins: DataFrame, edges: DataFrame,
                numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """(key, feature, woe) for every feature of the bin table; unseen, NULL and out-of-range give 0.
 
-    Both lookups are broadcast joins against the frozen tables: no shuffle of ``df``.
+    A projection per row: the fitted tables are small and become expressions.
     """
-    parts = [F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("x"),
-                      F.lit(None).cast("string").alias("lvl")) for f in numeric]
-    parts += [F.struct(F.lit(f).alias("f"), F.lit(None).cast("double").alias("x"),
-                       F.col(f).cast("string").alias("lvl")) for f in categorical]
-    long = (df.select(key_col, F.explode(F.array(*parts)).alias("p"))
-            .select(key_col, F.col("p.f").alias("feature"), F.col("p.x").alias("x"), F.col("p.lvl").alias("lvl")))
-    with_edges = long.join(F.broadcast(edges.select("feature", "edges")), on="feature", how="left")
-    label = F.when(F.col("edges").isNotNull(),
-                   right_closed_bin(F.col("x"), F.col("edges")).cast("string")).otherwise(F.col("lvl"))
-    keyed = with_edges.select(key_col, "feature", label.alias("bin_label"))
-    table = F.broadcast(bins.select("feature", "bin_label", "woe"))
-    j = keyed.join(table, on=["feature", "bin_label"], how="left")
-    return j.select(key_col, "feature", F.coalesce(F.col("woe"), F.lit(0.0)).alias("woe"))
+    features = [*numeric, *categorical]
+    encoder = WoeEncoder.from_tables(bins, edges, features)
+    pairs = [F.struct(F.lit(f).alias("feature"), encoder.column(f).alias("woe")) for f in features]
+    return df.select(key_col, F.explode(F.array(*pairs)).alias("p")).select(key_col, "p.*")

@@ -15,7 +15,7 @@ from ..operators import drift as D
 from ..operators import features as FE
 from ..operators import splits as S
 from ..operators import woe as W
-from ..session import collect_small, freeze
+from ..session import collect_small, freeze, materialize
 from ..sources import tables
 from ..sources.scores import PD_MODELS, current_scores
 from ..sources.tables import CATEGORICAL_LOAN_FEATURES, NUMERIC_LOAN_FEATURES, distinct_transactions
@@ -270,7 +270,7 @@ def psi(spark: SparkSession, base_dir: str, q: int = 10) -> DataFrame:
     cur = current_scores(tables.model_scores(spark, base_dir), PD_MODELS).select(
         "model_name", F.col("entity_id").alias("loan_id"), "score")
     j = cur.join(loans.select("loan_id", "origination_date"), on="loan_id", how="inner")
-    tagged = j.withColumn("side", _year_sides(loans)).where(F.col("side").isNotNull())
+    tagged = materialize(j.select("model_name", "score", _year_sides(loans).alias("side")).where(F.col("side").isNotNull()))
     out = D.psi(tagged, "score", "side", ["model_name"], q)
     return out.select("model_name", F.col("n_baseline").cast("long"), F.col("n_current").cast("long"), "psi",
                       D.psi_band(F.col("psi")).alias("status"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.prefix import running_totals
 from ..operators import metrics as M
+from ..session import materialize
 from ..sources import tables
 from ..sources.scores import BINARY_MODELS, PROBABILITY_MODELS, current_scores, labelled_scores
 
@@ -135,7 +136,7 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lgd_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against realised LGD in ten prediction-quantile bins."""
-    out = M.value_calibration(_lgd_predictions(spark, base_dir), "pred", "actual")
+    out = M.value_calibration(materialize(_lgd_predictions(spark, base_dir)), "pred", "actual")
     return out.select("decile", "n", F.col("actual").alias("actual_lgd"),
                       F.col("predicted").alias("predicted_lgd"), "abs_error")
 

@@ -16,9 +16,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import right_closed_bin
 from ..operators import metrics as M
 from ..operators import splits as S
+from ..operators.woe import WoeEncoder
 from ..session import collect_small, materialize, output_dir
 from ..sources import tables
 from . import loan_reports as LR
@@ -38,39 +38,6 @@ def scaling(base_score: float = BASE_SCORE, base_odds: float = BASE_ODDS, pdo: f
     return factor, base_score - factor * math.log(base_odds)
 
 
-@dataclass
-class WoeEncoder:
-    """Frozen WoE lookups of the scorecard features."""
-
-    edges: dict[str, list[float]]
-    woe: dict[str, dict[str, float]]
-    kinds: dict[str, str]
-
-    @classmethod
-    def from_tables(cls, bins: DataFrame, edges: DataFrame, features: list[str]) -> "WoeEncoder":
-        e = {r["feature"]: list(r["edges"]) for r in collect_small(edges, 100_000)}
-        w: dict[str, dict[str, float]] = {}
-        kinds: dict[str, str] = {}
-        for r in collect_small(bins, 1_000_000):
-            if r["feature"] in features:
-                w.setdefault(r["feature"], {})[r["bin_label"]] = float(r["woe"])
-                kinds[r["feature"]] = r["kind"]
-        return cls(e, w, kinds)
-
-    def column(self, feature: str) -> Column:
-        """WoE of ``feature`` per row; unseen, NULL and out-of-range values give 0."""
-        table = self.woe.get(feature, {})
-        if not table:
-            return F.lit(0.0)
-        lookup = F.create_map(*[x for k, v in sorted(table.items()) for x in (F.lit(k), F.lit(v))])
-        if self.kinds.get(feature) == "numeric":
-            edges = F.array(*[F.lit(float(x)) for x in self.edges.get(feature, [])])
-            key = right_closed_bin(F.col(feature).cast("double"), edges).cast("string")
-        else:
-            key = F.col(feature).cast("string")
-        return F.coalesce(F.try_element_at(lookup, key), F.lit(0.0))
-
-
 @dataclass
 class Scorecard:
     features: list[str]
