@@ -75,6 +75,10 @@ class Design:
                 parts.append(f"coalesce(CAST({src} = {_quote(lvl)} AS DOUBLE), 0.0) AS `x_{f}_{lvl}`")
         return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
+    def transform(self, df: DataFrame) -> DataFrame:
+        """``df`` with the prepared columns added."""
+        return SQLTransformer(statement=self.statement()).transform(df)
+
 
 def fit_design(train: DataFrame, numeric: Sequence[str], categorical: dict[str, str] | None = None,
                scale: bool = True) -> Design:

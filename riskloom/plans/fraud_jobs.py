@@ -15,6 +15,7 @@ from ..operators import drift as D
 from ..operators import features as FE
 from ..operators import metrics as M
 from ..operators import models as MD
+from ..operators.merchants import compromised_merchants
 from ..operators import splits as S
 from ..session import collect_small, materialize, output_dir, scalar
 from ..sources import tables
@@ -200,6 +201,11 @@ def transaction_fraud_report_job(spark: SparkSession, base_dir: str, trees: int
 MONITORED_NUMBERS = ["amount", "hour_of_day", "txn_count_1h", "txn_count_24h", "amount_sum_24h", "velocity_score"]
 
 
+def compromised_merchant_job(spark: SparkSession, base_dir: str, hours: int = 720) -> DataFrame:
+    """Merchants ranked by how many more of their customers than usual suffer fraud elsewhere afterwards."""
+    return compromised_merchants(distinct_transactions(tables.card_transactions(spark, base_dir)), hours)
+
+
 def fraud_monitoring_job(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
     """Drift of every fraud-model input on each of the last ``days`` days against the payments before them."""
     rows = S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)), "timestamp", days)

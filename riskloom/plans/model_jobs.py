@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.quantiles import exact_quantiles
+from ..operators import beta_regression as B
 from ..operators import drift as D
 from ..operators import ecl as E
 from ..operators import explanations as X
@@ -148,6 +149,53 @@ def severity_model(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TRE
     return MD.regression_prediction(model, d, "severity").select("loan_id", "severity")
 
 
+def _severity_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Defaulted, non-cured loans with their out-of-time split."""
+    loans = _dev_loans(tables.loan_book(spark, base_dir))
+    return _defaults(loans).where(F.col("loss_given_default") > CURE_THRESHOLD)
+
+
+def fit_beta_severity(train: DataFrame) -> tuple[MD.Design, B.BetaFit]:
+    """Beta regression of severity on standardised numerics and indicators.
+
+    Severities are drawn slightly towards one half, since a beta distribution has no 0 and no 1.
+    """
+    design = MD.fit_design(train, LGD_NUMERIC, LOAN_CATEGORIES, scale=True)
+    n = train.count()
+    share = (F.col("loss_given_default") * (n - 1) + 0.5) / max(n, 1)
+    return design, B.fit_beta(train, design, share)
+
+
+def beta_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each loan input adds to or takes from the expected loss severity, with standard errors."""
+    design, fit = fit_beta_severity(_severity_rows(spark, base_dir).where(F.col("split") == "dev"))
+    terms = zip(["intercept", *design.feature_names, "log_phi"], [*fit.coefficients, fit.log_phi], [*fit.errors, fit.log_phi_error])
+    return spark.createDataFrame(list(terms), "term string, coefficient double, std_error double")
+
+
+def lgd_benchmark_job(spark: SparkSession, base_dir: str, trees: int = SEVERITY_TREES, out_dir: str | None = None) -> DataFrame:
+    """Accuracy of beta regression, boosted trees and the plain mean as severity models.
+
+    All are fitted on the loans before the holdout and compared there and on the later ones. Every
+    model's prediction for each loan is written under ``out_dir``.
+    """
+    out_dir = out_dir or output_dir(spark, "lgd_benchmark_job")
+    rows = materialize(_severity_rows(spark, base_dir))
+    train = rows.where(F.col("split") == "dev")
+    design, fit = fit_beta_severity(train)
+    mean = train.agg(F.avg("loss_given_default")).first()[0]
+    boosted = MD.regression_prediction(fit_severity(train, trees), rows, "boosted")
+    clipped = F.least(F.greatest(F.col("boosted"), F.lit(0.0)), F.lit(1.0))
+    predictions = F.explode(F.create_map(F.lit("beta"), fit.mean(), F.lit("boosted"), clipped, F.lit("mean"), F.lit(mean)))
+    each = design.transform(boosted).select("loan_id", "split", F.col("loss_given_default").alias("actual"),
+                                            predictions.alias("model", "predicted"))
+    each.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    written = spark.read.schema(each.schema).parquet(f"{out_dir}/predictions")
+    means = written.groupBy("model", "split").agg(F.avg("actual").alias("mean_actual"), F.avg("predicted").alias("mean_predicted"))
+    return M.regression_metrics(written, "predicted", "actual", ["model", "split"]).join(means, ["model", "split"]).select(
+        "model", "split", "n", "mean_actual", "mean_predicted", "mae", "rmse", "r2")
+
+
 def _two_stage(d: DataFrame, cure: PipelineModel, sev: PipelineModel) -> DataFrame:
     with_cure = MD.positive_probability(cure, d.withColumn("cured", (F.col("loss_given_default") <= CURE_THRESHOLD)
                                                           .cast("int")), "p_cure")
