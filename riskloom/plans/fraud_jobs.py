@@ -15,6 +15,7 @@ from ..operators import drift as D
 from ..operators import features as FE
 from ..operators import metrics as M
 from ..operators import models as MD
+from ..operators.decisions import payment_decisions
 from ..operators.merchants import compromised_merchants
 from ..operators import splits as S
 from ..session import collect_small, materialize, output_dir, scalar
@@ -206,6 +207,14 @@ def compromised_merchant_job(spark: SparkSession, base_dir: str, hours: int = 72
     return compromised_merchants(distinct_transactions(tables.card_transactions(spark, base_dir)), hours)
 
 
+def payment_decision_job(spark: SparkSession, base_dir: str, limit: float = 5.0, hours: int = 168) -> DataFrame:
+    """Backtest of declining payments by expected fraud loss, with raw and with calibrated scores."""
+    payments = distinct_transactions(tables.card_transactions(spark, base_dir)).select(
+        F.col("transaction_id").alias("entity_id"), "timestamp", "amount", "is_fraud")
+    scores = current_scores(tables.model_scores(spark, base_dir), ["txn_boosted"]).select("entity_id", "score")
+    return payment_decisions(materialize(payments.join(scores, "entity_id")), limit, hours)
+
+
 def fraud_monitoring_job(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
     """Drift of every fraud-model input on each of the last ``days`` days against the payments before them."""
     rows = S.oot_split_days(engineered_transactions(tables.card_transactions(spark, base_dir)), "timestamp", days)

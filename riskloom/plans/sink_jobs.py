@@ -2,7 +2,8 @@
 
 Every job writes under an output folder it is given (or a fresh run folder on the
 session's shared storage) and returns what it wrote, read back. Writes replace the
-target in full, so a rerun after a stop leaves exactly the same table.
+target in full, so a rerun after a stop leaves exactly the same table; only the table of
+current scores is merged in place.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ..operators import ecl as E
 from ..operators.features import WHITE_SPACE, clean_ownership
 from ..session import collect_small, freeze, output_dir
 from ..sources import tables
-from ..sources.scores import current_scores
+from ..sources.score_table import ScoreTable
 
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
@@ -154,40 +155,15 @@ def ingest_account_identities(spark: SparkSession, base_dir: str, out_dir: str |
     return spark.read.schema(tables.ACCOUNT_IDENTITIES).parquet(f"{out_dir}/accounts")
 
 
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("model_name", T.StringType()), T.StructField("entity_id", T.StringType()),
-    T.StructField("score_id", T.LongType()), T.StructField("score", T.DoubleType()),
-    T.StructField("baseline_score", T.DoubleType()), T.StructField("scored_at", T.TimestampNTZType())])
-
-
-def merge_scores(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Target after merging a batch of score-log rows: per (model_name, entity_id) the row with
-    the latest scored_at, ties to the larger score_id.
-
-    The merge is a keyed max, so it is idempotent and independent of batch order.
-    """
-    rows = batch.select(*[f.name for f in CURRENT_SCHEMA.fields])
-    if target is not None:
-        rows = target.select(*[f.name for f in CURRENT_SCHEMA.fields]).unionByName(rows)
-    return current_scores(rows).select(*[f.name for f in CURRENT_SCHEMA.fields])
-
-
 def upsert_current_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the score log year by year into a keyed current-score table."""
+    """Merge the score log year by year into a stored table of current scores."""
     out_dir = out_dir or output_dir(spark, "upsert_current_scores")
-    log = tables.model_scores(spark, base_dir).withColumn("__m", F.year("scored_at"))
-    months = sorted(r["__m"] for r in collect_small(log.select("__m").distinct(), 10_000) if r["__m"] is not None)
-    target = None
-    version = 0
-    for m in months:
-        merged = merge_scores(target, log.where(F.col("__m") == F.lit(m)))
-        path = f"{out_dir}/current/v{version:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        target = spark.read.schema(CURRENT_SCHEMA).parquet(path)
-        version += 1
-    if target is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return target
+    log = tables.model_scores(spark, base_dir)
+    year = F.year("scored_at")
+    table = ScoreTable.create(spark, f"{out_dir}/current")
+    for row in collect_small(log.select(year.alias("year")).distinct().orderBy("year"), 10_000):
+        table.merge(log.where(year == row["year"]))
+    return table.read()
 
 
 def export_transactions_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

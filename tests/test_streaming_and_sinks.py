@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.plans import loan_reports, oracle, sink_jobs
 from riskloom.sources import tables
+from riskloom.sources.score_table import ScoreTable
 from riskloom.streaming import card_stream, scoring
 
 from .helpers import assert_frames_match, duck
@@ -99,15 +100,18 @@ def test_csv_round_trip(spark, mid_dir, scratch_dir):
     assert_frames_match(back.drop("pos"), src.toPandas(), ["transaction_id"])
 
 
-def test_score_merge_is_order_free_and_idempotent(spark, mid_dir):
+def test_score_merge_is_order_free_and_idempotent(spark, mid_dir, scratch_dir):
     log = tables.model_scores(spark, mid_dir)
-    a, b = log.where(F.col("score_id") % 2 == 0), log.where(F.col("score_id") % 2 == 1)
-    one = sink_jobs.merge_scores(sink_jobs.merge_scores(None, a), b)
-    two = sink_jobs.merge_scores(sink_jobs.merge_scores(None, b), a)
-    twice = sink_jobs.merge_scores(one, a)
-    p1 = one.toPandas()
-    assert_frames_match(two, p1, ["model_name", "entity_id"])
-    assert_frames_match(twice, p1, ["model_name", "entity_id"])
+    halves = [log.where(F.col("score_id") % 2 == i) for i in (0, 1)]
+    results = {}
+    for name, order in (("one", halves), ("two", halves[::-1]), ("twice", [*halves, halves[0]])):
+        table = ScoreTable.create(spark, f"{scratch_dir}/{name}", 8)
+        for half in order:
+            table.merge(half)
+        results[name] = table.read()
+    expected = results["one"].toPandas()
+    assert_frames_match(results["two"], expected, ["model_name", "entity_id"])
+    assert_frames_match(results["twice"], expected, ["model_name", "entity_id"])
 
 
 def test_run_summary_round_trip(spark, mid_dir, scratch_dir):
