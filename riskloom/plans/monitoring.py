@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ..operators import drift as D
 from ..operators import metrics as M
 from ..operators import splits as S
-from ..session import collect_small, materialize
+from ..operators.sketched_drift import sketch_psi, sketched
+from ..session import collect_small, materialize, output_dir
 from ..sources import tables
 from ..sources.scores import PD_MODELS, current_scores
+from ..sources.tables import NUMERIC_LOAN_FEATURES
 
 
 def _pd_rows(spark: SparkSession, base_dir: str, models=PD_MODELS, months: int = 6) -> DataFrame:
@@ -75,3 +77,23 @@ def vintage_monitoring(spark: SparkSession, base_dir: str, model: str = "pd_boos
     psi_col = F.when(F.col("vintage") == F.lit(first), F.lit(0.0)).otherwise(F.col("psi"))
     return out.select("vintage", "n", "default_rate", "mean_pd", "auc_roc", psi_col.alias("psi"),
                       D.psi_band(psi_col).alias("status"))
+
+
+def monthly_input_drift(spark: SparkSession, base_dir: str, baseline_months: int = 12, out_dir: str | None = None) -> DataFrame:
+    """Drift of every numeric loan input in each month after the first ``baseline_months``, from stored sketches.
+
+    Every month is sketched in a run of its own that reads only its loans; a repeated run replaces its
+    month. The drift is computed from the sketches alone.
+    """
+    out_dir = out_dir or output_dir(spark, "monthly_input_drift")
+    loans = tables.loan_book(spark, base_dir)
+    date = F.col("origination_date")
+    months = [r[0] for r in collect_small(loans.select(F.trunc(date, "month").alias("month")).distinct().orderBy("month"), 1200)]
+    for month in months:
+        own = loans.where((date >= F.lit(month)) & (date < F.add_months(F.lit(month), 1)))
+        sketched(own, NUMERIC_LOAN_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/sketches/month={month}")
+    schema = "feature string, n long, sketch binary, month date"
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/sketches") if months else spark.createDataFrame([], schema)
+    first = F.add_months(F.lit(months[0] if months else None).cast("date"), baseline_months)
+    return sketch_psi(stored, F.col("month") < first, "month").select(
+        "month", "feature", "n", "psi", F.when(F.col("psi").isNotNull(), D.psi_band(F.col("psi"))).alias("band"))
