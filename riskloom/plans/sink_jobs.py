@@ -166,15 +166,24 @@ def upsert_current_scores(spark: SparkSession, base_dir: str, out_dir: str | Non
     return table.read()
 
 
+#: Payments that one task of the export sorts and writes.
+EXPORT_ROWS = 250_000
+
+
 def export_transactions_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write distinct transactions as headered CSV in event-time order and read them back with positions."""
+    """Write distinct transactions as headered CSV in event-time order and read them back with positions.
+
+    The number of files follows the number of rows, so that no task's share grows with the table.
+    """
     out_dir = out_dir or output_dir(spark, "export_transactions_csv")
-    txns = tables.distinct_transactions(tables.card_transactions(spark, base_dir)).where(
-        F.col("timestamp").isNotNull())
+    raw = tables.card_transactions(spark, base_dir)
+    parts = raw.count() // EXPORT_ROWS + 1
+    txns = tables.distinct_transactions(raw.repartition(parts, "transaction_id")).where(F.col("timestamp").isNotNull())
     path = f"{out_dir}/transactions_csv"
-    tables.write_csv_table(txns.orderBy("timestamp", "transaction_id"), path)
+    order = ["timestamp", "transaction_id"]
+    tables.write_csv_table(txns.repartitionByRange(parts, *order).sortWithinPartitions(*order), path)
     back = tables.read_csv_table(spark, path, "card_transactions")
-    ranked = row_ranks(back, [], [("timestamp", True), ("transaction_id", True)], rank_col="pos")
+    ranked = row_ranks(back, [], [(c, True) for c in order], rank_col="pos", partitions=parts)
     return ranked.select("pos", *[f.name for f in tables.CARD_TRANSACTIONS.fields])
 
 

@@ -100,6 +100,18 @@ def test_csv_round_trip(spark, mid_dir, scratch_dir):
     assert_frames_match(back.drop("pos"), src.toPandas(), ["transaction_id"])
 
 
+def test_export_bounds_the_rows_of_each_file(spark, mid_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sink_jobs, "EXPORT_ROWS", 500, raising=False)
+    back = sink_jobs.export_transactions_csv(spark, mid_dir, out_dir=scratch_dir)
+    name = F.col("_metadata.file_name")
+    files = (tables.read_csv_table(spark, f"{scratch_dir}/transactions_csv", "card_transactions").groupBy(name.alias("file"))
+             .agg(F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).orderBy("file").collect())
+    assert sum(f["n"] for f in files) == back.count()
+    assert max(f["n"] for f in files) <= 1500
+    assert all(a["last"] <= b["first"] for a, b in zip(files, files[1:]))
+    assert sorted(r["pos"] for r in back.select("pos").collect()) == list(range(1, back.count() + 1))
+
+
 def test_score_merge_is_order_free_and_idempotent(spark, mid_dir, scratch_dir):
     log = tables.model_scores(spark, mid_dir)
     halves = [log.where(F.col("score_id") % 2 == i) for i in (0, 1)]
