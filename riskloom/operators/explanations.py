@@ -6,8 +6,9 @@ input 1 or 0 (whether the row's value leads there), for an unknown one the share
 branches. The Shapley weights depend on the number of known inputs alone, so the coalitions are summed by
 the coefficients of a polynomial with one factor for each input, in time polynomial in a tree's depth.
 
-The forest is small (trees times leaves) and goes to every task; rows are explained where they are, in
-Arrow batches, without a shuffle.
+Neighbouring leaves ask few questions in all, so their sums are tabled once for every combination of answers,
+and a row only looks its own up. The forest is small (trees times leaves) and goes to every task; rows are
+explained where they are, in Arrow batches, without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import factorial
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import collect_small
 
-#: Up to this many inputs on a leaf's path, the parts of every combination of held inputs are tabled.
+#: Up to this many inputs on a leaf's path, or questions of a group of leaves, every combination is tabled; 8 at most.
 TABLED = 8
 
 
@@ -62,6 +64,78 @@ class Leaf:
             found[:, i] = (held[:, i] - self.shares[i]) * (terms @ weights)
         return found * self.value
 
+    def values(self, held: np.ndarray) -> np.ndarray:
+        """``parts``, looked up where they are tabled."""
+        return self.parts(held) if self.table is None else self.table[held @ (1 << np.arange(held.shape[1]))]
+
+
+class Group:
+    """Leaves ``first`` and following, whose paths ask at most ``TABLED`` questions in all.
+
+    A row's answers to the questions (is the input at most the cut?) are the bits of its code.
+    """
+
+    def __init__(self, first: int, leaves: list[Leaf]):
+        self.first, self.leaves = first, leaves
+        self.bits = {question: bit for bit, question in enumerate(sorted(set().union(*map(questions, leaves))))}
+        self.parts: dict[int, np.ndarray] = {}
+
+    def codes(self, columns: np.ndarray) -> np.ndarray:
+        found = np.zeros(columns.shape[1], np.uint8)
+        for (name, cut), bit in self.bits.items():
+            found |= (columns[name] <= cut).view(np.uint8) << bit
+        return found.astype(np.intp)
+
+    def held(self, leaf: Leaf) -> np.ndarray:
+        """``Leaf.held`` for every code."""
+        codes = np.arange(2**len(self.bits))
+        found = np.ones((len(codes), len(leaf.inputs)), bool)
+        for i, (name, low, high) in enumerate(zip(leaf.inputs.tolist(), leaf.low, leaf.high)):
+            if low > -np.inf:
+                found[:, i] &= (codes >> self.bits[name, low] & 1) == 0
+            if high < np.inf:
+                found[:, i] &= (codes >> self.bits[name, high] & 1) == 1
+        return found
+
+    def rows_by_leaf(self, columns: np.ndarray) -> list[int]:
+        rows = np.bincount(self.codes(columns), minlength=2**len(self.bits))
+        return [rows[own].sum() for own in self.reached]
+
+    @cached_property
+    def reached(self) -> list[np.ndarray]:
+        """For each leaf, the codes that lead to it."""
+        return [self.held(leaf).all(axis=1) for leaf in self.leaves]
+
+    def fill(self) -> None:
+        """Table the leaves' Shapley values by input and code."""
+        for leaf in self.leaves:
+            for name, parts in zip(leaf.inputs.tolist(), leaf.values(self.held(leaf)).T):
+                self.parts[name] = self.parts.get(name, 0.0) + parts
+
+
+def questions(leaf: Leaf) -> set[tuple[int, float]]:
+    """The (input, cut) pairs that decide whether a row reaches the leaf."""
+    return {(int(i), float(cut)) for cuts in (leaf.low, leaf.high) for i, cut in zip(leaf.inputs, cuts) if np.isfinite(cut)}
+
+
+def grouped(leaves: list[Leaf]) -> tuple[list[Group], list[int]]:
+    """The leaves in groups of neighbours, and the places of those that ask too many questions on their own."""
+    groups, alone, start, asked = [], [], 0, set()
+    for i, leaf in enumerate(leaves):
+        own = questions(leaf)
+        if len(asked | own) > TABLED:
+            if start < i:
+                groups.append(Group(start, leaves[start:i]))
+            start, asked = i, set()
+        if len(own) > TABLED:
+            alone.append(i)
+            start = i + 1
+        else:
+            asked |= own
+    if start < len(leaves):
+        groups.append(Group(start, leaves[start:]))
+    return groups, alone
+
 
 def read_tree(text: str, weight: float) -> tuple[list[Leaf], list[list[tuple]]]:
     """The leaves of a tree from its printed form, and each one's steps (input, parent, child).
@@ -101,6 +175,7 @@ class Forest:
         """``model`` is the last stage of the pipeline that gave ``train`` its ``features``."""
         trees = [read_tree(t.toDebugString, scale * w) for t, w in zip(model.trees, model.treeWeights)]
         self.leaves = [leaf for leaves, _ in trees for leaf in leaves]
+        self.groups, self.alone = grouped(self.leaves)
         counts = self._rows_by_leaf(train)
         self.base, first = 0.0, 0
         for leaves, steps in trees:
@@ -116,15 +191,21 @@ class Forest:
                 if 0 < m <= TABLED:
                     leaf.table = leaf.parts((np.arange(2**m)[:, None] >> np.arange(m) & 1).astype(bool))
                 self.base += leaf.value * float(np.prod(leaf.shares))
+        for group in self.groups:
+            group.fill()
 
     def _rows_by_leaf(self, train: DataFrame) -> np.ndarray:
-        leaves = self.leaves
+        leaves, groups, alone = self.leaves, self.groups, self.alone
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = np.zeros(len(leaves), np.int64)
             for batch in batches:
                 rows = np.array(batch["x"].tolist(), float)
-                found += [np.count_nonzero(leaf.held(rows).all(axis=1)) for leaf in leaves]
+                columns = np.ascontiguousarray(rows.T)
+                for group in groups if len(rows) else []:
+                    found[group.first:group.first + len(group.leaves)] += group.rows_by_leaf(columns)
+                for i in alone:
+                    found[i] += np.count_nonzero(leaves[i].held(rows).all(axis=1))
             yield pd.DataFrame({"leaf": np.arange(len(leaves)), "n": found})
 
         counted = (train.select(vector_to_array("features").alias("x")).mapInPandas(count, "leaf int, n long")
@@ -136,13 +217,16 @@ class Forest:
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """The Shapley value of every input for every row; with ``base`` they add up to the score."""
-        found = np.zeros(rows.shape)
-        for leaf in self.leaves:
-            if len(leaf.inputs):
-                held = leaf.held(rows)
-                found[:, leaf.inputs] += (leaf.parts(held) if leaf.table is None
-                                          else leaf.table[held @ (1 << np.arange(held.shape[1]))])
-        return found
+        columns = np.ascontiguousarray(rows.T)
+        found = np.zeros(columns.shape)
+        for group in self.groups:
+            codes = group.codes(columns)
+            for name, parts in group.parts.items():
+                found[name] += parts.take(codes)
+        for i in self.alone:
+            leaf = self.leaves[i]
+            found[leaf.inputs] += leaf.values(leaf.held(rows)).T
+        return found.T
 
 
 def explained(model: PipelineModel, train: DataFrame, rows: DataFrame, names: Sequence[str], key: str,

@@ -69,3 +69,19 @@ def test_unused_inputs_contribute_nothing(spark, small_dir):
     rows = X.explained(model, loans, loans, model.feature_names, "loan_id", also=["loan_purpose"])
     assert rows.where("feature IN ('age', 'loan_purpose') AND contribution != 0").isEmpty()
     assert rows.where("feature = 'loan_purpose'").count() == loans.count()
+
+
+def test_rows_look_up_groups_of_leaves(spark):
+    """Explaining a row costs a few look-ups for each tree, not a visit to every leaf."""
+    draw = np.random.default_rng(5)
+    data = draw.normal(size=(2000, 6))
+    label = (data[:, 0] * data[:, 1] + data[:, 2] * data[:, 3] + data[:, 4] > 0).astype(float)
+    table = spark.createDataFrame([(*map(float, x), float(y)) for x, y in zip(data, label)], "a double, b double, c double, d double, e double, f double, label double")
+    table = VectorAssembler(inputCols=list("abcdef"), outputCol="features").transform(table)
+    forest = X.Forest(GBTClassifier(maxIter=4, maxDepth=4, seed=1).fit(table), table)
+    assert not forest.alone and 4 * len(forest.groups) <= len(forest.leaves)
+    data[0, 2] = np.nan
+    one_by_one = np.zeros(data.shape)
+    for leaf in forest.leaves:
+        one_by_one[:, leaf.inputs] += leaf.parts(leaf.held(data))
+    assert np.allclose(forest.contributions(data), one_by_one, atol=1e-12)
